@@ -76,3 +76,55 @@ def _same_key(a: tuple, b: tuple) -> bool:
 def sort_key_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Project only what a fold needs, so the shuffle before it stays narrow."""
     return df.select(*[F.col(c) for c in cols])
+
+
+Finish = Callable[[tuple, object], dict]
+
+
+def keyed_fold_summary(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    step: Step,
+    finish: Finish,
+    schema: StructType | str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Fold each key's rows in order and emit one row per key from its final state.
+
+    ``step`` returns ``(ignored, state)``; ``finish(key, state)`` returns the output row as a
+    dict.  A key's row is emitted when the next key starts or the partition ends.
+    """
+    keys, order = list(keys), list(order)
+    parts = (
+        df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
+    ).sortWithinPartitions(*keys, *order)
+    names = [f.name for f in (schema.fields if isinstance(schema, StructType) else [])]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current_key, state, done = None, None, []
+        for batch in batches:
+            if batch.empty:
+                continue
+            key_frame = batch[keys]
+            change = (key_frame != key_frame.shift()).any(axis=1)
+            cuts = [i for i, c in enumerate(change.to_numpy()) if c] or [0]
+            if cuts[0] != 0:
+                cuts = [0] + cuts
+            cuts.append(len(batch))
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                chunk = batch.iloc[a:b].reset_index(drop=True)
+                key = tuple(chunk.iloc[0][k] for k in keys)
+                if current_key is not None and not _same_key(key, current_key):
+                    done.append(finish(current_key, state))
+                    state = None
+                if current_key is None or not _same_key(key, current_key):
+                    current_key = key
+                _, state = step(key, chunk, state)
+            if done:
+                yield pd.DataFrame(done, columns=names or None)
+                done = []
+        if current_key is not None:
+            yield pd.DataFrame([finish(current_key, state)], columns=names or None)
+
+    return parts.mapInPandas(run, schema=schema)

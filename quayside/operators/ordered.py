@@ -170,3 +170,27 @@ def top_n(
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(out, fn().over(w)).where(F.col(out) <= n)
+
+
+def exact_percentile(df: DataFrame, value: str, p: float, out: str = "value") -> DataFrame:
+    """Exact continuous percentile of ``value`` (nulls ignored) as a one-row frame.
+
+    Instead of gathering every distinct value into one aggregation buffer, the values are
+    numbered in a distributed sort and only the one or two rows at ranks
+    ``floor((n-1)p)`` and ``ceil((n-1)p)`` are read back and interpolated linearly.
+    """
+    vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
+    ranked = global_positions(vals, ["_v"], out="_pos")
+    stats = ranked.agg(F.max("_pos").alias("_n")).select(
+        F.col("_n"),
+        (F.floor((F.col("_n") - 1) * F.lit(p)) + 1).alias("_lo"),
+        (F.ceil((F.col("_n") - 1) * F.lit(p)) + 1).alias("_hi"),
+        ((F.col("_n") - 1) * F.lit(p) - F.floor((F.col("_n") - 1) * F.lit(p))).alias("_frac"),
+    )
+    picked = ranked.join(F.broadcast(stats), (F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi")))
+    agg = picked.agg(
+        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_pos") == F.col("_hi"), F.col("_v"))).alias("_b"),
+        F.max("_frac").alias("_f"),
+    )
+    return agg.select((F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f")).alias(out))
