@@ -43,17 +43,23 @@ def effective_segments(
     scope: Sequence[str],
     valid_from: str,
     valid_to: str,
-    precedence: Sequence[Column],
+    precedence: Sequence[tuple[str, bool]],
     value_cols: Sequence[str],
 ) -> DataFrame:
     """Disjoint ``[seg_from, seg_to)`` segments per scope with the winning rule of each.
 
-    Rules may overlap; on any day the rule in force with the best ``precedence`` wins.  Every
+    Rules may overlap; on any day the rule in force that sorts first by ``precedence``
+    (pairs of a value column and ascending or not) wins.  Every
     rule endpoint starts a segment, so each rule either covers a whole segment or none of it.
     Segments where no rule is in force are left out.
     """
     scope = list(scope)
-    r = rules.select(*scope, valid_from, valid_to, *value_cols, *[p for p in precedence])
+    r = rules.select(
+        *[F.col(c).alias(f"r_{c}") for c in scope],
+        F.col(valid_from).alias("r_from"),
+        F.col(valid_to).alias("r_to"),
+        *[F.col(c).alias(f"r_{c}") for c in value_cols],
+    )
     points = (
         rules.select(*scope, F.col(valid_from).alias("p"))
         .unionByName(rules.where(F.col(valid_to).isNotNull()).select(*scope, F.col(valid_to).alias("p")))
@@ -61,14 +67,15 @@ def effective_segments(
     )
     w = Window.partitionBy(*scope).orderBy("p")
     segs = points.select(*scope, F.col("p").alias("seg_from"), F.lead("p").over(w).alias("seg_to"))
-    cond = [segs[c].eqNullSafe(r[c]) for c in scope] + [
-        r[valid_from] <= segs["seg_from"],
-        r[valid_to].isNull() | (segs["seg_from"] < r[valid_to]),
+    cond = [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in scope] + [
+        F.col("r_from") <= F.col("seg_from"),
+        F.col("r_to").isNull() | (F.col("seg_from") < F.col("r_to")),
     ]
-    joined = segs.join(r, on=cond).select(
-        *[segs[c] for c in scope], "seg_from", "seg_to", *[r[c] for c in value_cols], *precedence
+    joined = segs.join(r, on=_and(cond)).select(
+        *scope, "seg_from", "seg_to", *[F.col(f"r_{c}").alias(c) for c in value_cols]
     )
-    wr = Window.partitionBy(*scope, "seg_from").orderBy(*precedence)
+    order = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in precedence]
+    wr = Window.partitionBy(*scope, "seg_from").orderBy(*order)
     return (
         joined.withColumn("_qs_rn", F.row_number().over(wr))
         .where("_qs_rn = 1")
@@ -76,5 +83,12 @@ def effective_segments(
     )
 
 
+def _and(conds):
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def in_segment(point: Column, seg_from: Column, seg_to: Column) -> Column:
     return (seg_from <= point) & (seg_to.isNull() | (point < seg_to))

@@ -194,3 +194,50 @@ def exact_percentile(df: DataFrame, value: str, p: float, out: str = "value") ->
         F.max("_frac").alias("_f"),
     )
     return agg.select((F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f")).alias(out))
+
+
+def prefix_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    bucket: Column,
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the running maximum of ``value`` (nulls skipped) per key in ``order``.
+
+    With ``value`` a struct led by a time, this is an as-of lookup: each row sees the latest
+    earlier entry of its key.  Buckets keep a hot key spread over many tasks.
+    """
+    keys = _names(keys)
+    d = df.withColumn(_B, bucket).withColumn("_qs_v", value)
+    wi = (
+        Window.partitionBy(*keys, _B)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    d = d.withColumn("_qs_in", F.max("_qs_v").over(wi))
+    tops = d.groupBy(*keys, _B).agg(F.max("_qs_v").alias("_qs_bt"))
+    w2 = (Window.orderBy(_B) if not keys else Window.partitionBy(*keys).orderBy(_B)).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    tops = tops.withColumn("_qs_before", F.max("_qs_bt").over(w2)).drop("_qs_bt")
+    d = d.join(tops, on=[*keys, _B], how="left")
+    return d.select(*[F.col(c) for c in df.columns], F.greatest("_qs_before", "_qs_in").alias(out))
+
+
+def rank_in_group(df: DataFrame, keys: Sequence[str], value: str, tie: str, out: str = "rnk") -> DataFrame:
+    """``rank()`` of ``value`` ascending within ``keys`` (gaps after ties), skew-safe.
+
+    Rows are numbered in one global (keys, value, tie) order from a range-partitioned sort,
+    which splits a hot group across tasks; a row's rank is the position of the first row
+    with its value minus the position of its group's first row, plus one.
+    """
+    keys = _names(keys)
+    pos = global_positions(df, [*keys, value, tie], out="_qs_pos")
+    group_start = pos.groupBy(*keys).agg(F.min("_qs_pos").alias("_qs_g"))
+    value_start = pos.groupBy(*keys, value).agg(F.min("_qs_pos").alias("_qs_s"))
+    ranked = pos.join(value_start, [*keys, value]).join(group_start, keys)
+    return ranked.select(
+        *[F.col(c) for c in df.columns], (F.col("_qs_s") - F.col("_qs_g") + 1).cast("int").alias(out)
+    )
