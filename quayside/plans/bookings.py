@@ -396,3 +396,124 @@ def booking_request_replays(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     return keyed_fold(rows, ["request_key"], ["created_at", "booking_id"], _replay_step, schema)
+
+
+# --- reference SQL (DuckDB) over the landed tables, used to test the jobs above -------------
+
+NTH_HIGHEST_BOOKING_TOTAL_SQL = """
+SELECT booking_id, origin, total, CAST(r AS INTEGER) AS r
+FROM (SELECT booking_id, origin, total,
+             DENSE_RANK() OVER (PARTITION BY origin ORDER BY total DESC NULLS FIRST) AS r
+      FROM bookings)
+WHERE r = 2
+"""
+
+TOP_BOOKINGS_PER_ORIGIN_SQL = """
+SELECT origin, CAST(r AS INTEGER) AS r, booking_id, total
+FROM (SELECT origin, booking_id, total,
+             ROW_NUMBER() OVER (PARTITION BY origin ORDER BY total DESC NULLS FIRST, booking_id) AS r
+      FROM bookings)
+WHERE r <= 3
+"""
+
+BOOKING_RUNNING_TOTAL_SQL = """
+SELECT booking_id, booking_date,
+       CAST(SUM(total) OVER (ORDER BY booking_date, booking_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS running
+FROM bookings
+"""
+
+DAILY_BOOKING_TOTALS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM generate_series(DATE '2025-12-01', DATE '2025-12-31', INTERVAL 1 DAY) AS t(d)
+), sums AS (
+  SELECT booking_date AS day, SUM(total) AS s FROM bookings GROUP BY booking_date
+)
+SELECT days.day, CAST(COALESCE(sums.s, 0) AS DECIMAL(28,2)) AS total
+FROM days LEFT JOIN sums ON days.day = sums.day
+"""
+
+BOOKINGS_ABOVE_LANE_AVERAGE_SQL = """
+WITH lanes AS (
+  SELECT origin, dest, SUM(total) AS s, COUNT(total) AS c
+  FROM bookings WHERE origin IS NOT NULL AND dest IS NOT NULL GROUP BY origin, dest
+)
+SELECT b.booking_id, b.origin, b.dest, b.total, CAST(l.s AS DOUBLE) / l.c AS lane_avg
+FROM bookings b JOIN lanes l ON b.origin = l.origin AND b.dest = l.dest
+WHERE l.c > 0 AND b.total * l.c > l.s
+"""
+
+MONTHLY_REVENUE_BY_ORIGIN_SQL = """
+SELECT origin,
+  CAST(SUM(total) FILTER (WHERE booking_date >= DATE '2025-10-01' AND booking_date < DATE '2025-11-01') AS DECIMAL(28,2)) AS oct,
+  CAST(SUM(total) FILTER (WHERE booking_date >= DATE '2025-11-01' AND booking_date < DATE '2025-12-01') AS DECIMAL(28,2)) AS nov,
+  CAST(SUM(total) FILTER (WHERE booking_date >= DATE '2025-12-01' AND booking_date < DATE '2026-01-01') AS DECIMAL(28,2)) AS "dec"
+FROM bookings GROUP BY origin
+"""
+
+MEDIAN_BOOKING_TOTAL_SQL = """
+SELECT CAST(quantile_cont(CAST(total AS DOUBLE), 0.5) AS DOUBLE) AS median FROM bookings
+"""
+
+CUSTOMER_VALUE_DECILES_SQL = """
+WITH v AS (
+  SELECT customer_id, CAST(SUM(total) AS DECIMAL(28,2)) AS value
+  FROM bookings GROUP BY customer_id HAVING SUM(total) IS NOT NULL
+)
+SELECT customer_id, value, CAST(NTILE(10) OVER (ORDER BY value DESC, customer_id) AS INTEGER) AS decile FROM v
+"""
+
+BUSIEST_LANES_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n DESC, origin, dest) AS INTEGER) AS rank, origin, dest, n AS bookings
+FROM (SELECT origin, dest, COUNT(*) AS n FROM bookings GROUP BY origin, dest)
+QUALIFY rank <= 10
+"""
+
+DUPLICATE_CUSTOMER_EMAILS_SQL = """
+SELECT customer_email, COUNT(*) AS n FROM bookings GROUP BY customer_email HAVING COUNT(*) > 1
+"""
+
+CUSTOMER_BOOKING_LISTS_SQL = """
+SELECT customer_id, COALESCE(status = 'CONFIRMED', false) AS confirmed,
+       list(booking_id ORDER BY booking_id) AS booking_ids
+FROM bookings GROUP BY customer_id, COALESCE(status = 'CONFIRMED', false)
+"""
+
+BOOKING_LINE_ROWS_SQL = """
+SELECT booking_id, customer_id, status, l.line_id, l.container_type, l.qty, l.weight_kg
+FROM (SELECT booking_id, customer_id, status, UNNEST(lines) AS l FROM bookings)
+"""
+
+BOOKING_AMENDMENT_LEVELS_SQL = """
+WITH RECURSIVE walk(booking_id, parent_booking_id, level) AS (
+  SELECT booking_id, parent_booking_id, 1 FROM bookings WHERE parent_booking_id IS NULL
+  UNION ALL
+  SELECT b.booking_id, b.parent_booking_id, w.level + 1
+  FROM bookings b JOIN walk w ON b.parent_booking_id = w.booking_id
+)
+SELECT booking_id, parent_booking_id, CAST(level AS INTEGER) AS level FROM walk
+"""
+
+RECENT_LANES_PER_CUSTOMER_SQL = """
+WITH access AS (
+  SELECT customer_id, origin || '-' || dest AS lane, created_at AS touched FROM bookings
+  UNION ALL
+  SELECT customer_id, origin || '-' || dest AS lane, requested_at AS touched FROM quote_log
+), latest AS (
+  SELECT customer_id, lane, MAX(touched) AS last_used FROM access GROUP BY customer_id, lane
+)
+SELECT customer_id, CAST(r AS INTEGER) AS r, lane, last_used AT TIME ZONE 'UTC' AS last_used
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY last_used DESC, lane) AS r FROM latest)
+WHERE r <= 3
+"""
+
+DEDUP_BOOKINGS_BY_REQUEST_SQL = """
+SELECT b.booking_id, b.request_key, b.customer_id FROM bookings b
+WHERE NOT EXISTS (SELECT 1 FROM bookings o
+                  WHERE o.request_key = b.request_key AND o.booking_id < b.booking_id)
+"""
+
+ACTIVE_BOOKING_INDEX_SQL = """
+SELECT customer_id, booking_id, status, total FROM bookings WHERE status = 'CONFIRMED'
+"""

@@ -609,3 +609,225 @@ def merged_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = pos.unionByName(bk)
     return global_positions(both, ["ts", "kind", "entity"], out="seq").select("seq", "kind", "entity", "ts")
+
+
+# --- reference SQL (DuckDB) over the landed tables, used to test the jobs above -------------
+
+_RECORDS_CTE = """
+records AS (
+  SELECT * FROM event_log
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY topic, "partition", "offset" ORDER BY ts) = 1
+)"""
+
+_INT = "('BIGINT', 'UBIGINT')"
+
+_BOOKING_EVENTS_CTE = f"""
+{_RECORDS_CTE}, decoded AS (
+  SELECT "partition", "offset",
+         CAST(json_extract(value, '$.eventId') AS BIGINT) AS event_id,
+         CAST(json_extract(value, '$.bookingId') AS BIGINT) AS booking_id,
+         json_extract_string(value, '$.type') AS type,
+         TRY_CAST(json_extract_string(value, '$.ts') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ts
+  FROM records
+  WHERE topic = 'booking-events' AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.eventId') IN {_INT} AND json_type(value, '$.bookingId') IN {_INT}
+    AND json_type(value, '$.type') = 'VARCHAR'
+    AND json_extract_string(value, '$.type') IN
+        ('CREATED', 'INVENTORY_RESERVED', 'PAID', 'BOL_ISSUED', 'CONFIRMED', 'FAILED', 'COMPENSATING', 'CANCELLED')
+), events AS (
+  SELECT * FROM decoded QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY "partition", "offset") = 1
+)"""
+
+BOOKING_STATUS_AUDIT_SQL = f"""
+WITH {_BOOKING_EVENTS_CTE}, prev AS (
+  SELECT *, LAG(type) OVER (PARTITION BY booking_id ORDER BY ts NULLS FIRST, event_id) AS from_state FROM events
+)
+SELECT booking_id, event_id, from_state, type AS to_state, ts FROM prev
+WHERE from_state IS DISTINCT FROM type
+"""
+
+BOOKING_STATUS_PERIODS_SQL = f"""
+WITH {_BOOKING_EVENTS_CTE}, marked AS (
+  SELECT *,
+    ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY ts NULLS FIRST, event_id)
+  - ROW_NUMBER() OVER (PARTITION BY booking_id, type ORDER BY ts NULLS FIRST, event_id) AS grp
+  FROM events
+)
+SELECT booking_id, arg_min(event_id, (ts, event_id)) AS start_event_id, type AS state,
+       MIN(ts) AS start_ts, MAX(ts) AS end_ts, COUNT(*) AS n_events
+FROM marked GROUP BY booking_id, type, grp
+"""
+
+EVENT_SCHEMA_UPGRADE_SQL = f"""
+WITH {_RECORDS_CTE}
+SELECT "partition", "offset",
+  CASE WHEN json_type(value, '$.eventId') IN {_INT} THEN CAST(json_extract(value, '$.eventId') AS BIGINT) END AS event_id,
+  CASE WHEN json_type(value, '$.bookingId') IN {_INT} THEN CAST(json_extract(value, '$.bookingId') AS BIGINT) END AS booking_id,
+  CASE WHEN json_type(value, '$.type') = 'VARCHAR' THEN json_extract_string(value, '$.type') END AS type,
+  CASE WHEN json_type(value, '$.reason') = 'VARCHAR' THEN json_extract_string(value, '$.reason') END AS reason,
+  CASE WHEN json_type(value, '$.schemaVersion') IN {_INT} THEN CAST(json_extract(value, '$.schemaVersion') AS INTEGER) END AS schema_version,
+  CASE WHEN json_type(value, '$.source') IS NULL THEN 'unknown'
+       WHEN json_type(value, '$.source') = 'VARCHAR' THEN json_extract_string(value, '$.source') END AS source
+FROM records
+WHERE topic = 'booking-events' AND json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+CUSTOMER_ERASURE_SQL = f"""
+WITH {_RECORDS_CTE}, req AS (
+  SELECT DISTINCT CAST(json_extract(value, '$.customerId') AS BIGINT) AS customer_id FROM records
+  WHERE topic = 'erasure-requests' AND json_valid(value) AND json_type(value, '$.customerId') IN {_INT}
+)
+SELECT b.booking_id, b.customer_id,
+       CASE WHEN r.customer_id IS NULL THEN b.customer_name END AS customer_name,
+       CASE WHEN r.customer_id IS NULL THEN b.customer_email END AS customer_email,
+       b.total, r.customer_id IS NOT NULL AS erased
+FROM bookings b LEFT JOIN req r ON b.customer_id = r.customer_id
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_RECORDS_CTE}, commits AS (
+  SELECT topic, "partition",
+         COALESCE(MAX("offset") FILTER (WHERE ts < TIMESTAMPTZ '2025-12-31 23:00:00+00') + 1, MIN("offset")) AS next_offset
+  FROM records GROUP BY topic, "partition"
+), lag AS (
+  SELECT c.topic, c."partition", c.next_offset,
+         COUNT(*) FILTER (WHERE r."offset" >= c.next_offset) AS unread,
+         MIN(r.ts) FILTER (WHERE r."offset" >= c.next_offset) AS oldest
+  FROM commits c JOIN records r ON r.topic = c.topic AND r."partition" = c."partition"
+  GROUP BY c.topic, c."partition", c.next_offset
+)
+SELECT topic, "partition", next_offset, unread,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(oldest)) / 1000000) AS BIGINT) AS oldest_unread_age_s,
+       COALESCE(floor((epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00') - epoch_us(oldest)) / 1000000) > 60, false) AS lagging
+FROM lag
+"""
+
+LOG_RETENTION_SQL = f"""
+WITH {_RECORDS_CTE}, sized AS (
+  SELECT topic, "partition", "offset", ts,
+         CAST(COALESCE(octet_length(encode(key)), 0) + COALESCE(octet_length(encode(value)), 0) AS BIGINT) AS bytes
+  FROM records
+), running AS (
+  SELECT *, SUM(bytes) OVER (PARTITION BY topic, "partition" ORDER BY "offset" DESC
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM sized
+)
+SELECT topic, "partition", "offset", bytes FROM running
+WHERE ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 365 DAY AND run <= 50000
+"""
+
+LOG_COMPACTION_SQL = """
+SELECT topic, "partition", key, "offset", value, ts AT TIME ZONE 'UTC' AS ts FROM event_log
+WHERE key IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1 AND value IS NOT NULL
+"""
+
+LOG_REPLAY_FROM_TIME_SQL = f"""
+WITH {_RECORDS_CTE}, starts AS (
+  SELECT "partition", MIN("offset") AS s FROM records
+  WHERE topic = 'booking-events' AND ts >= TIMESTAMPTZ '2025-12-01 00:00:00+00' GROUP BY "partition"
+)
+SELECT r."partition", r."offset", r.key, r.value, r.ts AT TIME ZONE 'UTC' AS ts
+FROM records r JOIN starts s ON r."partition" = s."partition"
+WHERE r.topic = 'booking-events' AND r."offset" >= s.s
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT a.topic, a."partition", a."offset" + 1 AS gap_start FROM event_log a
+WHERE NOT EXISTS (SELECT 1 FROM event_log b
+                  WHERE b.topic = a.topic AND b."partition" = a."partition" AND b."offset" = a."offset" + 1)
+"""
+
+_TS = "TRY_CAST(json_extract_string(value, '{p}') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'"
+
+EVENT_LOG_DECODE_SQL = f"""
+WITH {_RECORDS_CTE}, d AS (
+  SELECT *, COALESCE(jv IS NOT NULL AND json_type(jv) = 'OBJECT', false) AS ok,
+    CASE topic WHEN 'booking-events' THEN '$.eventId' WHEN 'order-events' THEN '$.eventId'
+               WHEN 'booking-commands' THEN '$.commandId' WHEN 'erasure-requests' THEN '$.requestId' END AS id_path,
+    CASE topic WHEN 'booking-events' THEN '$.bookingId' WHEN 'order-events' THEN '$.orderId'
+               WHEN 'booking-commands' THEN '$.bookingId' WHEN 'erasure-requests' THEN '$.customerId' END AS entity_path,
+    CASE topic WHEN 'booking-events' THEN '$.type' WHEN 'order-events' THEN '$.type'
+               WHEN 'booking-commands' THEN '$.newStatus' END AS type_path,
+    CASE topic WHEN 'booking-events' THEN '$.ts' WHEN 'order-events' THEN '$.createdAt'
+               WHEN 'booking-commands' THEN '$.requestedAt' WHEN 'erasure-requests' THEN '$.requestedAt' END AS ts_path
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM records)
+)
+SELECT topic, "partition", "offset", key, ts AT TIME ZONE 'UTC' AS ts,
+  CASE WHEN ok AND json_type(jv, id_path) IN {_INT} THEN CAST(json_extract(jv, id_path) AS BIGINT) END AS event_id,
+  CASE WHEN ok AND json_type(jv, entity_path) IN {_INT} THEN CAST(json_extract(jv, entity_path) AS BIGINT) END AS entity_id,
+  CASE WHEN ok AND json_type(jv, type_path) = 'VARCHAR' THEN json_extract_string(jv, type_path) END AS type,
+  CASE WHEN ok AND json_type(jv, ts_path) = 'VARCHAR'
+       THEN TRY_CAST(json_extract_string(jv, ts_path) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_ts,
+  ok AS decode_ok
+FROM d
+"""
+
+_ORDERS_CTE = f"""
+{_RECORDS_CTE}, orders AS (
+  SELECT "partition", "offset", key, value, ts, jv,
+    CASE
+      WHEN value IS NULL THEN 'NULL_VALUE'
+      WHEN jv IS NULL OR json_type(jv) <> 'OBJECT' THEN 'BAD_JSON'
+      WHEN json_type(jv, '$.eventId') IS NULL OR json_type(jv, '$.eventId') = 'NULL'
+        OR json_type(jv, '$.orderId') IS NULL OR json_type(jv, '$.orderId') = 'NULL'
+        OR json_type(jv, '$.amount') IS NULL OR json_type(jv, '$.amount') = 'NULL'
+        OR json_type(jv, '$.currency') IS NULL OR json_type(jv, '$.currency') = 'NULL' THEN 'MISSING_FIELD'
+      WHEN json_type(jv, '$.amount') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        OR CAST(json_extract(jv, '$.amount') AS DOUBLE) < 0 THEN 'BAD_AMOUNT'
+      WHEN json_type(jv, '$.eventId') NOT IN {_INT} OR json_type(jv, '$.orderId') NOT IN {_INT} THEN 'BAD_ID'
+    END AS error
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM records WHERE topic = 'order-events')
+)"""
+
+ORDER_DEAD_LETTERS_SQL = f"""
+WITH {_ORDERS_CTE}
+SELECT 'order-events.DLT' AS topic, "partition", "offset" AS source_offset, key, value, error
+FROM orders WHERE error IS NOT NULL
+"""
+
+ORDER_EVENT_CONSUMER_SQL = f"""
+WITH {_ORDERS_CTE}, valid AS (
+  SELECT "partition", "offset", ts,
+         CAST(json_extract(jv, '$.eventId') AS BIGINT) AS event_id,
+         CAST(json_extract(jv, '$.orderId') AS BIGINT) AS order_id,
+         CASE WHEN json_type(jv, '$.customerId') IN {_INT} THEN CAST(json_extract(jv, '$.customerId') AS BIGINT) END AS customer_id,
+         CAST(ROUND(CAST(json_extract_string(jv, '$.amount') AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS amount,
+         json_extract_string(jv, '$.currency') AS currency
+  FROM orders WHERE error IS NULL AND json_type(jv, '$.currency') = 'VARCHAR'
+)
+SELECT event_id, order_id, customer_id, amount, currency, "partition", "offset" FROM valid
+QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY ts, "partition", "offset") = 1
+"""
+
+ORDER_EVENT_DEDUP_SQL = f"""
+WITH {_RECORDS_CTE}, ids AS (
+  SELECT CAST(json_extract(value, '$.eventId') AS BIGINT) AS event_id, "partition", "offset", ts
+  FROM records
+  WHERE topic = 'order-events' AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.eventId') IN {_INT}
+)
+SELECT event_id, "partition", "offset", ts AT TIME ZONE 'UTC' AS ts,
+       COUNT(*) OVER (PARTITION BY event_id) - 1 AS dropped
+FROM ids
+QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY ts, "partition", "offset") = 1
+"""
+
+MERGED_EVENT_TIMELINE_SQL = f"""
+WITH {_RECORDS_CTE}, history AS (
+  SELECT container_id, ts AT TIME ZONE 'UTC' AS ts FROM position_events
+  WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+    AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY container_id, ts ORDER BY received_at, "partition", "offset") = 1
+), timeline AS (
+  SELECT 'POSITION' AS kind, container_id AS entity, ts FROM history
+  UNION ALL
+  SELECT 'BOOKING', CAST(CAST(json_extract(value, '$.bookingId') AS BIGINT) AS VARCHAR),
+         TRY_CAST(json_extract_string(value, '$.ts') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+  FROM records
+  WHERE topic = 'booking-events' AND json_valid(value) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.bookingId') IN {_INT}
+    AND TRY_CAST(json_extract_string(value, '$.ts') AS TIMESTAMPTZ) IS NOT NULL
+)
+SELECT ROW_NUMBER() OVER (ORDER BY ts, kind, entity) AS seq, kind, entity, ts FROM timeline
+"""

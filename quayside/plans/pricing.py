@@ -312,3 +312,33 @@ def quote_rank_in_lane(spark: SparkSession, data_dir: str) -> DataFrame:
         "quote_id",
     )
     return ranked.select("quote_id", "origin", "dest", "container_type", "total_usd", "rnk")
+
+
+def _port(c: str) -> F.Column:
+    return F.upper(F.trim(F.col(c)))
+
+
+def sailings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures known from bookings: lane (port codes normalised) and departure time."""
+    b = read_table(spark, data_dir, "bookings", ["origin", "dest", "etd"])
+    return b.groupBy(_port("origin").alias("origin"), _port("dest").alias("dest"), F.col("etd")).agg(
+        F.count(F.lit(1)).alias("booked")
+    )
+
+
+def sailing_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every quote request, the sailings on its lane departing on the requested date.
+
+    Many searches are answered by one equi-join on (origin, dest, date), not by one scan per
+    request.
+    """
+    s = sailings(spark, data_dir).withColumn("sailing_date", F.to_date("etd"))
+    q = quotes(spark, data_dir, ["quote_id", "origin", "dest", "sailing_date"]).select(
+        "quote_id",
+        F.upper(F.trim(F.col("origin"))).alias("origin"),
+        F.upper(F.trim(F.col("dest"))).alias("dest"),
+        "sailing_date",
+    )
+    return q.join(s, ["origin", "dest", "sailing_date"]).select(
+        "quote_id", "origin", "dest", "sailing_date", "etd", "booked"
+    )

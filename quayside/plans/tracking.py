@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -771,4 +770,256 @@ def mark_idle_and_store(spark: SparkSession, data_dir: str, out_path: str) -> in
     ).count()
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["LongType"]
+
+# --- caller-supplied transforms ----------------------------------------------------------
+
+
+def user_defined_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-container movement summary built from caller-style Python functions.
+
+    The filter keeps events with a known status, the mapper normalises the status text, the
+    flat-map emits one (container, status, 1) row per event, and the reduce sums the counts
+    per (container, status): the same plumbing a caller uses for their own functions.
+    """
+    from quayside.operators.udf import user_flat_map, user_map_filter, user_reduce
+
+    ev = log_positions(position_events(spark, data_dir, ["partition", "offset", "container_id", "status"]))
+    kept = user_map_filter(
+        ev,
+        predicate=lambda s: s.notna(),
+        predicate_col="status",
+        mapper=lambda s: s.str.strip().str.upper(),
+        mapper_col="status",
+        out="clean_status",
+        out_type="string",
+    )
+
+    def explode_events(b: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"container_id": b["container_id"], "status": b["clean_status"], "events": 1})
+
+    rows = user_flat_map(kept, explode_events, "container_id string, status string, events long")
+    return user_reduce(
+        rows,
+        ["container_id", "status"],
+        ["events"],
+        lambda g: g.sum(),
+        "container_id string, status string, events long",
+    )
+
+
+# --- reference SQL (DuckDB) over the landed tables, used to test the jobs above -------------
+
+# Accepted, deduplicated history with times as UTC wall-clock timestamps.
+_HISTORY_CTE = """
+history AS (
+  SELECT container_id, ts AT TIME ZONE 'UTC' AS ts, lat, lon, upper(trim(status)) AS status, vessel_id,
+         event_id, received_at AT TIME ZONE 'UTC' AS received_at,
+         CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM position_events
+  WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+    AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY container_id, ts ORDER BY received_at, "partition", "offset") = 1
+)"""
+
+_POSITIONS_CTE = """
+positions AS (
+  SELECT * FROM position_events
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY "partition", "offset" ORDER BY event_id) = 1
+)"""
+
+TRACKING_INGEST_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT container_id, ts, lat, lon, status, vessel_id, event_id, received_at, month FROM history
+"""
+
+_REASON = """
+  CASE WHEN ts IS NULL THEN 'NULL_TS'
+       WHEN lat IS NULL OR lon IS NULL THEN 'NULL_POSITION'
+       WHEN lat < -90 OR lat > 90 THEN 'LAT_RANGE'
+       WHEN lon < -180 OR lon > 180 THEN 'LON_RANGE'
+       WHEN status IS NULL OR upper(trim(status)) NOT IN
+            ('GATE_IN', 'LOADED', 'IN_TRANSIT', 'DISCHARGED', 'GATE_OUT', 'EMPTY_RETURN') THEN 'BAD_STATUS'
+       WHEN received_at - ts > INTERVAL 1 HOUR THEN 'STALE'
+       ELSE 'OK' END"""
+
+POSITION_VALIDATION_SQL = f"""
+WITH {_POSITIONS_CTE}
+SELECT "partition", "offset", event_id, container_id, {_REASON} AS reason FROM positions
+"""
+
+INGEST_WINDOW_METRICS_SQL = f"""
+WITH {_POSITIONS_CTE}, r AS (
+  SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS window_start, ts, received_at, {_REASON} AS reason
+  FROM positions
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE reason IN ('NULL_TS', 'NULL_POSITION', 'LAT_RANGE', 'LON_RANGE')) AS rejects,
+       rejects / COUNT(*) AS reject_rate,
+       AVG((epoch_us(received_at) - epoch_us(ts)) / 1e6) AS mean_delay_s,
+       rejects / COUNT(*) > 0.01 AS alert
+FROM r GROUP BY window_start
+"""
+
+SKEWED_KEYS_REPORT_SQL = f"""
+WITH {_POSITIONS_CTE}, n AS (SELECT COUNT(*) AS n FROM positions), k AS (
+  SELECT 'container' AS kind, container_id AS key, COUNT(*) AS rows FROM positions GROUP BY container_id
+  UNION ALL
+  SELECT 'vessel', vessel_id, COUNT(*) FROM positions WHERE vessel_id IS NOT NULL GROUP BY vessel_id
+)
+SELECT kind, key, rows, rows / n.n AS share FROM k, n WHERE rows / n.n > 0.01
+"""
+
+DUPLICATE_POSITION_KEYS_SQL = f"""
+WITH {_POSITIONS_CTE}
+SELECT container_id, ts AT TIME ZONE 'UTC' AS ts, COUNT(*) AS n FROM positions
+GROUP BY container_id, ts HAVING COUNT(*) > 1
+"""
+
+CONTAINER_SNAPSHOT_STREAM_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT container_id, lat, lon, ts, status, vessel_id, received_at AS updated_at FROM history
+QUALIFY ROW_NUMBER() OVER (PARTITION BY container_id ORDER BY ts DESC) = 1
+"""
+
+VESSEL_MANIFEST_SQL = f"""
+WITH {_HISTORY_CTE}, snap AS (
+  SELECT * FROM history QUALIFY ROW_NUMBER() OVER (PARTITION BY container_id ORDER BY ts DESC) = 1
+)
+SELECT vessel_id, COUNT(*) AS container_count, list(container_id ORDER BY container_id) AS container_ids
+FROM snap WHERE vessel_id IS NOT NULL GROUP BY vessel_id
+"""
+
+IDLE_CONTAINERS_SQL = """
+SELECT container_id, MAX(ts) AT TIME ZONE 'UTC' AS last_ts FROM position_events WHERE ts IS NOT NULL
+GROUP BY container_id HAVING MAX(ts) < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 7 DAY
+"""
+
+RESTRICTED_ZONE_ALERTS_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT container_id, 'ENTERED_RESTRICTED' AS alert, ts FROM history
+WHERE lat BETWEEN -20 AND 30 AND lon BETWEEN 0 AND 120
+"""
+
+_FENCES_CTE = """
+fences AS (
+  SELECT container_id, f.fence_id, f.kind, f.min_lat, f.max_lat, f.min_lon, f.max_lon
+  FROM (SELECT container_id, UNNEST(fences) AS f FROM containers)
+)"""
+
+
+def _inside(lat: str, lon: str) -> str:
+    return f"""(min_lat <= {lat} AND {lat} <= max_lat AND
+      CASE WHEN min_lon <= max_lon THEN min_lon <= {lon} AND {lon} <= max_lon
+           ELSE {lon} >= min_lon OR {lon} <= max_lon END)"""
+
+
+GEOFENCE_MATCHES_SQL = f"""
+WITH {_HISTORY_CTE}, {_FENCES_CTE}
+SELECT h.container_id, h.ts, f.fence_id, f.kind, h.lat, h.lon
+FROM history h JOIN fences f ON h.container_id = f.container_id
+WHERE COALESCE({_inside("h.lat", "h.lon")}, false)
+"""
+
+GEOFENCE_ENTRIES_SQL = f"""
+WITH {_HISTORY_CTE}, {_FENCES_CTE}, prev AS (
+  SELECT container_id, ts, lat, lon,
+         LAG(lat) OVER (PARTITION BY container_id ORDER BY ts) AS plat,
+         LAG(lon) OVER (PARTITION BY container_id ORDER BY ts) AS plon,
+         LAG(ts) OVER (PARTITION BY container_id ORDER BY ts) AS pts
+  FROM history
+)
+SELECT p.container_id, f.fence_id, p.ts, p.lat, p.lon
+FROM prev p JOIN fences f ON p.container_id = f.container_id
+WHERE COALESCE({_inside("p.lat", "p.lon")}, false)
+  AND NOT (p.pts IS NOT NULL AND COALESCE({_inside("p.plat", "p.plon")}, false))
+"""
+
+_RUNS_CTE = f"""
+{_HISTORY_CTE}, marked AS (
+  SELECT container_id, ts, status,
+         ROW_NUMBER() OVER (PARTITION BY container_id ORDER BY ts)
+       - ROW_NUMBER() OVER (PARTITION BY container_id, status ORDER BY ts) AS grp
+  FROM history WHERE status IS NOT NULL
+), runs AS (
+  SELECT container_id, status, MIN(ts) AS start_ts, MAX(ts) AS end_ts, COUNT(*) AS n_events
+  FROM marked GROUP BY container_id, status, grp
+)"""
+
+CONTAINER_STATUS_RUNS_SQL = f"""
+WITH {_RUNS_CTE}
+SELECT container_id, status, start_ts, end_ts, n_events FROM runs
+"""
+
+DEMURRAGE_CHARGES_SQL = f"""
+WITH {_RUNS_CTE}, periods AS (
+  SELECT r.container_id,
+         CASE WHEN r.status = 'DISCHARGED' THEN 'DEMURRAGE' ELSE 'DETENTION' END AS kind,
+         r.start_ts,
+         (SELECT MIN(n.start_ts) FROM runs n
+          WHERE n.container_id = r.container_id AND n.start_ts > r.start_ts
+            AND n.status = CASE WHEN r.status = 'DISCHARGED' THEN 'GATE_OUT' ELSE 'EMPTY_RETURN' END) AS closing
+  FROM runs r WHERE r.status IN ('DISCHARGED', 'GATE_OUT')
+), days AS (
+  SELECT *, COALESCE(closing, TIMESTAMP '2026-01-01 00:00:00') AS end_ts,
+         CAST(floor((epoch_us(COALESCE(closing, TIMESTAMP '2026-01-01 00:00:00')) - epoch_us(start_ts)) / 86400000000) AS BIGINT) AS d
+  FROM periods
+)
+SELECT container_id, kind, start_ts, end_ts, closing IS NULL AS open,
+       CAST(greatest(d - CASE WHEN kind = 'DEMURRAGE' THEN 5 ELSE 4 END, 0) AS INTEGER) AS chargeable_days,
+       CAST(greatest(d - CASE WHEN kind = 'DEMURRAGE' THEN 5 ELSE 4 END, 0)
+            * CASE WHEN kind = 'DEMURRAGE' THEN 75.00 ELSE 50.00 END AS DECIMAL(18,2)) AS charge
+FROM days
+"""
+
+RECENT_POSITIONS_PER_CONTAINER_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT c.container_id, c.container_type, CAST(h.r AS INTEGER) AS r, h.ts, h.lat, h.lon
+FROM containers c JOIN (
+  SELECT container_id, ts, lat, lon, ROW_NUMBER() OVER (PARTITION BY container_id ORDER BY ts DESC) AS r FROM history
+) h ON c.container_id = h.container_id
+WHERE h.r <= 3
+"""
+
+POSITION_VESSEL_ENRICH_SQL = f"""
+WITH {_HISTORY_CTE}, v AS (
+  SELECT DISTINCT vessel_id, updated_at AT TIME ZONE 'UTC' AS updated_at, name, operator_code FROM vessels
+)
+SELECT h.container_id, h.ts, h.vessel_id,
+       (SELECT name FROM v WHERE v.vessel_id = h.vessel_id AND v.updated_at <= h.ts ORDER BY v.updated_at DESC LIMIT 1) AS vessel_name,
+       (SELECT operator_code FROM v WHERE v.vessel_id = h.vessel_id AND v.updated_at <= h.ts ORDER BY v.updated_at DESC LIMIT 1) AS operator_code
+FROM history h WHERE h.vessel_id IS NOT NULL
+"""
+
+CURRENT_VESSELS_SQL = """
+SELECT vessel_id, name, operator_code, capacity_teu, flag, updated_at AT TIME ZONE 'UTC' AS updated_at,
+       COUNT(*) OVER (PARTITION BY vessel_id) AS versions
+FROM vessels
+QUALIFY ROW_NUMBER() OVER (PARTITION BY vessel_id ORDER BY updated_at DESC) = 1
+"""
+
+DISTINCT_CONTAINERS_APPROX_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT vessel_id, CAST(ts AS DATE) AS day, COUNT(DISTINCT container_id) AS containers
+FROM history WHERE vessel_id IS NOT NULL GROUP BY vessel_id, CAST(ts AS DATE)
+"""
+
+MARK_IDLE_CONTAINERS_SQL = """
+SELECT container_id,
+       CASE WHEN last_seen < TIMESTAMPTZ '2025-12-25 00:00:00+00' THEN 'IDLE' ELSE status END AS status,
+       last_seen AT TIME ZONE 'UTC' AS last_seen,
+       COALESCE(last_seen < TIMESTAMPTZ '2025-12-25 00:00:00+00', false) AS matched
+FROM containers
+"""
+
+CONTAINER_HISTORY_RANGE_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT container_id, ts, lat, lon, status, vessel_id FROM history
+WHERE container_id = 'RJQU6249997' AND ts >= TIMESTAMP '2025-11-01' AND ts < TIMESTAMP '2025-12-01'
+"""
+
+HISTORY_PAGE_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT ts, lat, lon, status, vessel_id FROM history
+WHERE container_id = 'RJQU6249997' AND ts > TIMESTAMP '2025-11-15'
+ORDER BY ts LIMIT 50
+"""
