@@ -176,3 +176,71 @@ def document_flow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "p95_index_lag_s",
     )
 
+
+
+# --- reference SQL (DuckDB) over the landed tables, used to test the jobs above -------------
+
+DOCUMENT_CATALOG_SQL = """
+SELECT content_hash, arg_min(document_id, (uploaded_at, document_id)) AS document_id,
+       arg_min(object_key, (uploaded_at, document_id)) AS object_key,
+       arg_min(size_bytes, (uploaded_at, document_id)) AS size_bytes,
+       MIN(uploaded_at) AT TIME ZONE 'UTC' AS uploaded_at, COUNT(*) AS copies
+FROM bol_uploads WHERE size_bytes > 0 AND size_bytes <= 52428800 GROUP BY content_hash
+"""
+
+_TRIAGE = """
+  CASE WHEN scan_result = 'INFECTED' THEN 'QUARANTINE'
+       WHEN scan_result IS NULL THEN 'PENDING'
+       WHEN ocr_status IS NULL OR ocr_status IN ('FAILED', 'LOW_CONFIDENCE') THEN 'MANUAL_REVIEW'
+       ELSE 'READY' END"""
+
+DOCUMENT_TRIAGE_SQL = f"""
+SELECT document_id, booking_id, {_TRIAGE} AS outcome FROM bol_uploads
+"""
+
+DOCUMENT_PROCESSING_SQL = f"""
+WITH firsts AS (
+  SELECT content_hash, arg_min(document_id, (uploaded_at, document_id)) AS first_id
+  FROM bol_uploads WHERE size_bytes > 0 AND size_bytes <= 52428800 GROUP BY content_hash
+)
+SELECT u.document_id,
+  CASE WHEN u.size_bytes <= 0 OR u.size_bytes > 52428800 THEN 'REJECTED'
+       WHEN f.first_id <> u.document_id THEN 'DUPLICATE'
+       ELSE {_TRIAGE.replace("scan_result", "u.scan_result").replace("ocr_status", "u.ocr_status")} END AS stage,
+  CASE WHEN u.size_bytes > 0 AND u.size_bytes <= 52428800 AND f.first_id <> u.document_id THEN f.first_id END AS duplicate_of
+FROM bol_uploads u LEFT JOIN firsts f ON u.content_hash = f.content_hash
+"""
+
+OCR_WORD_FREQUENCY_SQL = """
+SELECT word, COUNT(*) AS n
+FROM (SELECT UNNEST(regexp_split_to_array(lower(ocr_text), '\\W+')) AS word FROM bol_uploads WHERE ocr_text IS NOT NULL)
+WHERE word <> '' GROUP BY word
+"""
+
+DOCUMENT_FLOW_METRICS_SQL = """
+SELECT CAST(uploaded_at AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS uploads, COUNT(indexed_at) AS indexed,
+       COUNT(indexed_at) / COUNT(*) AS success_rate,
+       COUNT(*) FILTER (WHERE scan_result = 'INFECTED') AS quarantined,
+       COUNT(*) FILTER (WHERE ocr_status = 'FAILED') AS ocr_failed,
+       quantile_cont((epoch_us(extracted_at) - epoch_us(scanned_at)) / 1e6, 0.5) AS p50_extract_s,
+       quantile_cont((epoch_us(indexed_at) - epoch_us(extracted_at)) / 1e6, 0.95) AS p95_index_lag_s
+FROM bol_uploads GROUP BY CAST(uploaded_at AT TIME ZONE 'UTC' AS DATE)
+"""
+
+DOCUMENT_TEXT_SEARCH_SQL = """
+WITH docs AS (SELECT document_id, ocr_text FROM bol_uploads WHERE ocr_text IS NOT NULL),
+n AS (SELECT COUNT(*) AS n FROM docs),
+toks AS (
+  SELECT document_id, t AS term
+  FROM (SELECT document_id, UNNEST(regexp_split_to_array(lower(ocr_text), '[^\\p{L}\\p{Nd}]+')) AS t FROM docs)
+  WHERE t IN ('frozen', 'machinery')
+),
+tf AS (SELECT document_id, term, COUNT(*) AS tf FROM toks GROUP BY document_id, term),
+df AS (SELECT term, COUNT(*) AS df FROM tf GROUP BY term),
+scored AS (
+  SELECT tf.document_id, SUM(tf.tf * ln(n.n / df.df)) AS score FROM tf JOIN df USING (term), n
+  GROUP BY tf.document_id HAVING SUM(tf.tf * ln(n.n / df.df)) > 0
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY score DESC, document_id) AS INTEGER) AS rank, document_id, score
+FROM scored QUALIFY rank <= 20
+"""

@@ -284,3 +284,55 @@ def channel_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("retries").cast("long").alias("retries"),
         (F.col("_dead") / F.col("notifications")).alias("dead_rate"),
     )
+
+
+# --- reference SQL (DuckDB) over the landed tables, used to test the jobs above -------------
+
+_ATTEMPTS_CTE = """
+att AS (SELECT * FROM delivery_attempts QUALIFY ROW_NUMBER() OVER (PARTITION BY attempt_id ORDER BY ts) = 1),
+latest AS (
+  SELECT * FROM att
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY notification_id, channel ORDER BY attempt_no DESC, ts DESC, attempt_id DESC) = 1
+),
+outcomes AS (
+  SELECT notification_id, channel, attempt_no AS attempts,
+    CASE WHEN status = 'PERMANENT_FAILURE' THEN 'DEAD'
+         WHEN status = 'TRANSIENT_FAILURE' AND attempt_no BETWEEN 1 AND 5 THEN 'RETRY'
+         WHEN status = 'TRANSIENT_FAILURE' THEN 'DEAD' END AS outcome,
+    CASE WHEN status = 'TRANSIENT_FAILURE' AND attempt_no BETWEEN 1 AND 5
+         THEN ts AT TIME ZONE 'UTC' + to_seconds([1, 5, 30, 300, 3600][attempt_no]) END AS next_due
+  FROM latest WHERE status <> 'SUCCESS'
+)"""
+
+NOTIFICATION_RETRY_SCHEDULE_SQL = f"""
+WITH {_ATTEMPTS_CTE}
+SELECT notification_id, channel, attempts, outcome, next_due FROM outcomes
+"""
+
+NOTIFICATION_ATTEMPT_HISTORY_SQL = """
+WITH att AS (SELECT * FROM delivery_attempts QUALIFY ROW_NUMBER() OVER (PARTITION BY attempt_id ORDER BY ts) = 1),
+n AS (SELECT DISTINCT notification_id, user_id FROM notifications),
+nested AS (
+  SELECT notification_id,
+         list({'attempt_no': attempt_no, 'channel': channel, 'status': status, 'ts': ts AT TIME ZONE 'UTC'}
+              ORDER BY ts, channel, attempt_no) AS attempts
+  FROM att GROUP BY notification_id
+)
+SELECT n.notification_id, n.user_id, COALESCE(nested.attempts, []) AS attempts
+FROM n LEFT JOIN nested ON n.notification_id = nested.notification_id
+"""
+
+CHANNEL_DELIVERY_METRICS_SQL = f"""
+WITH {_ATTEMPTS_CTE}, per AS (
+  SELECT channel, COUNT(*) AS attempts, COUNT(DISTINCT notification_id) AS notifications,
+         COUNT(DISTINCT notification_id) FILTER (WHERE status = 'SUCCESS') AS ok,
+         quantile_cont(latency_ms, 0.95) AS p95_latency_ms,
+         COUNT(*) FILTER (WHERE attempt_no > 1) AS retries
+  FROM att GROUP BY channel
+), dead AS (
+  SELECT channel, COUNT(*) AS d FROM outcomes WHERE outcome = 'DEAD' GROUP BY channel
+)
+SELECT per.channel, per.attempts, per.notifications, per.ok / per.notifications AS success_rate,
+       per.p95_latency_ms, per.retries, COALESCE(dead.d, 0) / per.notifications AS dead_rate
+FROM per LEFT JOIN dead ON per.channel = dead.channel
+"""

@@ -342,3 +342,102 @@ def sailing_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.join(s, ["origin", "dest", "sailing_date"]).select(
         "quote_id", "origin", "dest", "sailing_date", "etd", "booked"
     )
+
+
+# --- reference SQL (DuckDB) over the landed tables, used to test the jobs above -------------
+
+RULE_IN_FORCE_SQL = """
+SELECT q.quote_id, r.rule_id, r.version, r.amount AS base
+FROM quote_log q LEFT JOIN (
+  SELECT q2.quote_id, r2.rule_id, r2.version, r2.amount
+  FROM quote_log q2 JOIN rate_rules r2
+    ON r2.kind = 'BASE' AND r2.origin = q2.origin AND r2.dest = q2.dest AND r2.container_type = q2.container_type
+   AND r2.valid_from <= q2.sailing_date AND (r2.valid_to IS NULL OR q2.sailing_date < r2.valid_to)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY q2.quote_id ORDER BY r2.version DESC, r2.rule_id) = 1
+) r ON q.quote_id = r.quote_id
+"""
+
+QUOTE_FALLBACK_SQL = """
+SELECT e.quote_id, g.quote_id AS fallback_quote_id, g.total_usd, g.quote_id IS NOT NULL AS warning
+FROM quote_log e LEFT JOIN LATERAL (
+  SELECT quote_id, total_usd FROM quote_log o
+  WHERE o.status = 'OK' AND o.customer_id = e.customer_id AND o.origin = e.origin AND o.dest = e.dest
+    AND o.container_type = e.container_type AND o.requested_at < e.requested_at
+  ORDER BY o.requested_at DESC, o.quote_id DESC LIMIT 1
+) g ON true
+WHERE e.status = 'ERROR'
+"""
+
+QUOTE_AT_BOOKING_SQL = """
+SELECT b.booking_id,
+       CASE WHEN q.valid_until >= b.created_at THEN q.quote_id END AS quote_id,
+       CASE WHEN q.valid_until >= b.created_at THEN q.total_usd END AS total_usd
+FROM bookings b LEFT JOIN LATERAL (
+  SELECT quote_id, total_usd, valid_until FROM quote_log o
+  WHERE o.status IN ('OK', 'FALLBACK') AND o.customer_id = b.customer_id AND o.origin = b.origin
+    AND o.dest = b.dest AND o.requested_at <= b.created_at
+  ORDER BY o.requested_at DESC, o.quote_id DESC LIMIT 1
+) q ON true
+"""
+
+POPULAR_LANE_RATES_SQL = """
+WITH lanes AS (
+  SELECT origin, dest, COUNT(*) AS quotes FROM quote_log GROUP BY origin, dest
+  ORDER BY quotes DESC, origin, dest LIMIT 10
+)
+SELECT l.origin, l.dest, r.container_type, l.quotes, r.rule_id, r.amount AS base
+FROM lanes l JOIN rate_rules r ON r.kind = 'BASE' AND r.origin = l.origin AND r.dest = l.dest
+ AND r.valid_from <= DATE '2026-01-01' AND (r.valid_to IS NULL OR DATE '2026-01-01' < r.valid_to)
+QUALIFY ROW_NUMBER() OVER (PARTITION BY l.origin, l.dest, r.container_type ORDER BY r.version DESC, r.rule_id) = 1
+"""
+
+LANE_QUOTE_METRICS_SQL = """
+SELECT origin, dest, COUNT(*) AS quotes, COUNT(*) FILTER (WHERE status = 'ERROR') AS errors,
+       CASE WHEN COUNT(cache_hit) > 0 THEN (COUNT(*) FILTER (WHERE cache_hit)) / COUNT(cache_hit) END AS hit_rate,
+       (COUNT(*) FILTER (WHERE status = 'ERROR')) / COUNT(*) AS error_rate
+FROM quote_log GROUP BY origin, dest
+"""
+
+QUOTE_LATENCY_PROFILE_SQL = """
+SELECT status,
+  quantile_cont(latency_ms, 0.5) AS p50, quantile_cont(latency_ms, 0.95) AS p95, quantile_cont(latency_ms, 0.99) AS p99,
+  [COUNT(*) FILTER (WHERE latency_ms < 10),
+   COUNT(*) FILTER (WHERE latency_ms >= 10 AND latency_ms < 20),
+   COUNT(*) FILTER (WHERE latency_ms >= 20 AND latency_ms < 50),
+   COUNT(*) FILTER (WHERE latency_ms >= 50 AND latency_ms < 100),
+   COUNT(*) FILTER (WHERE latency_ms >= 100 AND latency_ms < 200),
+   COUNT(*) FILTER (WHERE latency_ms >= 200 AND latency_ms < 500),
+   COUNT(*) FILTER (WHERE latency_ms >= 500)] AS histogram
+FROM quote_log GROUP BY status
+"""
+
+QUOTE_RANK_IN_LANE_SQL = """
+SELECT quote_id, origin, dest, container_type, total_usd,
+       CAST(RANK() OVER (PARTITION BY origin, dest, container_type ORDER BY total_usd) AS INTEGER) AS rnk
+FROM quote_log WHERE status = 'OK' AND total_usd IS NOT NULL
+"""
+
+_BASE_ON = """
+  SELECT r.rule_id FROM rate_rules r
+  WHERE r.kind = 'BASE' AND r.origin = q.origin AND r.dest = q.dest AND r.container_type = q.container_type
+    AND r.valid_from <= {day} AND (r.valid_to IS NULL OR {day} < r.valid_to)
+  ORDER BY r.version DESC, r.rule_id LIMIT 1"""
+
+QUOTE_REVALIDATION_SQL = f"""
+SELECT q.quote_id, q.booking_id,
+  CASE WHEN q.valid_until IS NULL OR b.created_at > q.valid_until THEN 'EXPIRED'
+       WHEN ({_BASE_ON.format(day="CAST(q.requested_at AT TIME ZONE 'UTC' AS DATE)")}) IS DISTINCT FROM
+            ({_BASE_ON.format(day="CAST(b.created_at AT TIME ZONE 'UTC' AS DATE)")}) THEN 'RATE_CHANGED'
+       ELSE 'VALID' END AS outcome
+FROM quote_log q JOIN bookings b ON q.booking_id = b.booking_id
+"""
+
+SAILING_SEARCH_SQL = """
+WITH s AS (
+  SELECT upper(trim(origin)) AS origin, upper(trim(dest)) AS dest, etd, COUNT(*) AS booked
+  FROM bookings GROUP BY upper(trim(origin)), upper(trim(dest)), etd
+)
+SELECT q.quote_id, s.origin, s.dest, q.sailing_date, s.etd AT TIME ZONE 'UTC' AS etd, s.booked
+FROM quote_log q JOIN s ON upper(trim(q.origin)) = s.origin AND upper(trim(q.dest)) = s.dest
+ AND q.sailing_date = CAST(s.etd AT TIME ZONE 'UTC' AS DATE)
+"""
