@@ -705,9 +705,8 @@ def first_unique_step(key, rows: pd.DataFrame, state):
     return out, (once, many)
 
 
-def first_single_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vessel, after each report, the earliest container that has reported exactly once."""
-    hist = history(spark, data_dir).where(F.col("vessel_id").isNotNull()).select("vessel_id", "ts", "container_id")
+def first_unique(rows: DataFrame) -> DataFrame:
+    """After each (vessel_id, ts, container_id) row, the earliest container seen exactly once."""
     schema = StructType(
         [
             StructField("vessel_id", StringType()),
@@ -716,7 +715,13 @@ def first_single_report(spark: SparkSession, data_dir: str) -> DataFrame:
             StructField("first_unique", StringType()),
         ]
     )
-    return keyed_fold(hist, ["vessel_id"], ["ts", "container_id"], first_unique_step, schema)
+    return keyed_fold(rows, ["vessel_id"], ["ts", "container_id"], first_unique_step, schema)
+
+
+def first_single_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel, after each report, the earliest container that has reported exactly once."""
+    hist = history(spark, data_dir).where(F.col("vessel_id").isNotNull()).select("vessel_id", "ts", "container_id")
+    return first_unique(hist)
 
 
 # --- attention list ------------------------------------------------------------------------
