@@ -52,30 +52,32 @@ def user_reduce(
     df: DataFrame,
     keys: Sequence[str],
     value_cols: Sequence[str],
-    merge: Callable[[pd.DataFrame], pd.Series],
+    merge,
     schema: StructType | str,
 ) -> DataFrame:
-    """Reduce the rows of each key with ``merge`` (associative, applied to partials too).
+    """Reduce the rows of each key with an associative ``merge``.
 
-    ``merge`` gets the value columns of a group as a DataFrame and returns one value per
-    value column.  It runs once per key inside each input partition and once more over those
-    partial rows, so the final step sees at most one row per partition for a key.
+    ``merge`` is anything pandas ``GroupBy.agg`` accepts ("sum", "max", a function of a
+    Series, or a dict per column); it must give the same result when applied again to its own
+    partial results.  It first runs inside every input partition (a map-side combine), then
+    once more per key after a shuffle on the keys, so the final step sees at most one partial
+    row per input partition for any key, however hot.
     """
     keys, value_cols = list(keys), list(value_cols)
 
     def reduce_frame(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf.empty:
             return pdf[keys + value_cols]
-        grouped = pdf.groupby(keys, dropna=False, sort=False)[value_cols]
-        return grouped.apply(merge).reset_index()[keys + value_cols]
+        out = pdf.groupby(keys, dropna=False, sort=False)[value_cols].agg(merge)
+        return out.reset_index()[keys + value_cols]
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [reduce_frame(b) for b in batches if len(b)]
         if parts:
             yield reduce_frame(pd.concat(parts, ignore_index=True))
 
-    partials = df.select(*keys, *value_cols).mapInPandas(partial, schema=schema)
-    return partials.groupBy(*keys).applyInPandas(reduce_frame, schema=schema)
+    partials = df.select(*keys, *value_cols).mapInPandas(combine, schema=schema)
+    return partials.repartition(*keys).mapInPandas(combine, schema=schema)
 
 
 def column_names(cols: Sequence[Column | str]) -> list[str]:

@@ -807,7 +807,7 @@ def user_defined_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
         rows,
         ["container_id", "status"],
         ["events"],
-        lambda g: g.sum(),
+        "sum",
         "container_id string, status string, events long",
     )
 

@@ -228,3 +228,16 @@ def test_versioned_commands_match_brute_force(spark, data_root):
             want[c.command_id] = ("CONFLICT", versions[c.booking_id])
     got = {r.command_id: (r.outcome, r.version_after) for r in el.booking_versioned_changes(spark, data_dir).collect()}
     assert got == want
+
+
+def test_user_reduce_matches_plain_sum(spark):
+    from quayside.operators.udf import user_reduce
+
+    rng = random.Random(2)
+    rows = [("HOT" if rng.random() < 0.4 else f"k{rng.randint(0, 20)}", rng.choice(["A", None]), rng.randint(0, 5)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "k string, s string, v long").repartition(6)
+    got = {(r.k, r.s): r.v for r in user_reduce(df, ["k", "s"], ["v"], "sum", "k string, s string, v long").collect()}
+    want: dict = {}
+    for k, s, v in rows:
+        want[(k, s)] = want.get((k, s), 0) + v
+    assert got == want
