@@ -3,24 +3,22 @@
 A token bucket, the first-unique tracker or a saga state machine carries state from one row
 to the next.  :func:`keyed_fold` hash-partitions the rows by key, sorts each partition by
 (key, order) and streams the sorted rows through ``mapInPandas``.  The step function sees one
-chunk of one key at a time, with the state left by the previous chunk of that key, so a key
-with millions of rows never has to fit in memory at once.  The work of one key still runs in
-one task: that is inherent to a sequential recurrence.
-
-``step(key, rows, state) -> (out_rows, state)`` receives ``rows`` as a pandas DataFrame sorted
-by ``order`` and must return a pandas DataFrame matching ``schema``.
+sorted Arrow batch at a time with the state carried over from the previous batch, so a key with
+millions of rows never has to fit in memory at once.  The work of one key still runs in one
+task: that is inherent to a sequential recurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-Step = Callable[[tuple, pd.DataFrame, object], tuple[pd.DataFrame, object]]
+Step = Callable[[dict, np.ndarray, object], tuple[dict, object]]
 
 
 def keyed_fold(
@@ -31,35 +29,34 @@ def keyed_fold(
     schema: StructType | str,
     num_partitions: int | None = None,
 ) -> DataFrame:
+    """Stream each key's rows in ``order`` through ``step`` and return its output rows.
+
+    ``step(cols, new_key, state) -> (out_cols, state)`` gets one sorted Arrow batch as a dict
+    of numpy arrays, a boolean array marking rows that start a new key, and the state left by
+    the previous batch (whose last key may continue here).  It resets its state wherever
+    ``new_key`` is true and returns a dict of output columns for the rows it emits.
+    """
     keys, order = list(keys), list(order)
     parts = (
         df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
     ).sortWithinPartitions(*keys, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key = None
+        last_key = None
         state = None
         for batch in batches:
             if batch.empty:
                 continue
             key_frame = batch[keys]
-            # boundaries where the key changes inside this batch
-            change = (key_frame != key_frame.shift()).any(axis=1)
-            change = change | (key_frame.isna() != key_frame.shift().isna()).any(axis=1)
-            starts = list(change[change].index)
-            if not starts or starts[0] != batch.index[0]:
-                starts = [batch.index[0]] + starts
-            bounds = starts + [None]
-            positions = [batch.index.get_loc(s) for s in starts] + [len(batch)]
-            for i in range(len(starts)):
-                chunk = batch.iloc[positions[i] : positions[i + 1]]
-                key = tuple(chunk.iloc[0][k] for k in keys)
-                if current_key is None or not _same_key(key, current_key):
-                    current_key, state = key, None
-                out, state = step(key, chunk.reset_index(drop=True), state)
-                if out is not None and len(out):
-                    yield out
-            del bounds
+            new_key = (key_frame != key_frame.shift()).any(axis=1).to_numpy()
+            first = tuple(key_frame.iloc[0])
+            new_key[0] = last_key is None or not _same_key(first, last_key)
+            cols = {c: batch[c].to_numpy() for c in batch.columns}
+            out, state = step(cols, new_key, state)
+            last_key = tuple(key_frame.iloc[-1])
+            frame = pd.DataFrame(out)
+            if len(frame):
+                yield frame
 
     return parts.mapInPandas(run, schema=schema)
 
@@ -78,6 +75,7 @@ def sort_key_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c) for c in cols])
 
 
+Update = Callable[[object, tuple], object]
 Finish = Callable[[tuple, object], dict]
 
 
@@ -85,46 +83,40 @@ def keyed_fold_summary(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    step: Step,
+    value_cols: Sequence[str],
+    update: Update,
     finish: Finish,
     schema: StructType | str,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Fold each key's rows in order and emit one row per key from its final state.
 
-    ``step`` returns ``(ignored, state)``; ``finish(key, state)`` returns the output row as a
-    dict.  A key's row is emitted when the next key starts or the partition ends.
+    ``update(state, row)`` gets the state (None for a key's first row) and a tuple of
+    ``value_cols``; ``finish(key, state)`` returns the key's output row as a dict.
     """
-    keys, order = list(keys), list(order)
+    keys, order, value_cols = list(keys), list(order), list(value_cols)
     parts = (
         df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
     ).sortWithinPartitions(*keys, *order)
-    names = [f.name for f in (schema.fields if isinstance(schema, StructType) else [])]
+    names = [f.name for f in schema.fields] if isinstance(schema, StructType) else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key, state, done = None, None, []
+        current, state = None, None
         for batch in batches:
             if batch.empty:
                 continue
-            key_frame = batch[keys]
-            change = (key_frame != key_frame.shift()).any(axis=1)
-            cuts = [i for i, c in enumerate(change.to_numpy()) if c] or [0]
-            if cuts[0] != 0:
-                cuts = [0] + cuts
-            cuts.append(len(batch))
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                chunk = batch.iloc[a:b].reset_index(drop=True)
-                key = tuple(chunk.iloc[0][k] for k in keys)
-                if current_key is not None and not _same_key(key, current_key):
-                    done.append(finish(current_key, state))
-                    state = None
-                if current_key is None or not _same_key(key, current_key):
-                    current_key = key
-                _, state = step(key, chunk, state)
+            done = []
+            key_rows = zip(*[batch[k].tolist() for k in keys])
+            value_rows = zip(*[batch[c].tolist() for c in value_cols])
+            for key, row in zip(key_rows, value_rows):
+                if current is None or not _same_key(key, current):
+                    if current is not None:
+                        done.append(finish(current, state))
+                    current, state = key, None
+                state = update(state, row)
             if done:
-                yield pd.DataFrame(done, columns=names or None)
-                done = []
-        if current_key is not None:
-            yield pd.DataFrame([finish(current_key, state)], columns=names or None)
+                yield pd.DataFrame(done, columns=names)
+        if current is not None:
+            yield pd.DataFrame([finish(current, state)], columns=names)
 
     return parts.mapInPandas(run, schema=schema)

@@ -356,24 +356,21 @@ def outbox_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 REPLAY_TTL_US = 24 * 3600 * 1_000_000
 
 
-def _replay_step(key, rows: pd.DataFrame, state):
+def _replay_step(cols, new_key, state):
     stored_id, expiry = state if state is not None else (None, None)
     answered = []
-    for bid, at in zip(rows["booking_id"], rows["_us"]):
-        at = int(at)
-        if stored_id is not None and at <= expiry:
-            answered.append(stored_id)
-        else:
-            stored_id, expiry = int(bid), at + REPLAY_TTL_US
-            answered.append(stored_id)
-    out = pd.DataFrame(
-        {
-            "booking_id": rows["booking_id"].astype("int64"),
-            "request_key": rows["request_key"],
-            "answered_by": answered,
-        }
-    )
-    out["replay"] = out["answered_by"] != out["booking_id"]
+    for bid, at, fresh in zip(cols["booking_id"].tolist(), cols["_us"].tolist(), new_key.tolist()):
+        if fresh:
+            stored_id, expiry = None, None
+        if stored_id is None or at > expiry:
+            stored_id, expiry = bid, at + REPLAY_TTL_US
+        answered.append(stored_id)
+    out = {
+        "booking_id": cols["booking_id"],
+        "request_key": cols["request_key"],
+        "answered_by": answered,
+        "replay": [a != b for a, b in zip(answered, cols["booking_id"].tolist())],
+    }
     return out, (stored_id, expiry)
 
 

@@ -119,22 +119,24 @@ SAGA_SCHEMA = StructType(
 )
 
 
-def _saga_step(key, rows: pd.DataFrame, state):
+def _saga_update(state, row):
     cur, last_ts, reason, illegal = state if state is not None else (None, None, None, 0)
-    for typ, ts, why in zip(rows["type"], rows["ts"], rows["reason"]):
-        if typ in SAGA_MOVES.get(cur, set()):
-            cur, last_ts = typ, ts
-            if typ == "FAILED":
-                reason = None if pd.isna(why) else why
-        else:
-            illegal += 1
-    return None, (cur, last_ts, reason, illegal)
+    typ, ts, why = row
+    if typ in SAGA_MOVES.get(cur, set()):
+        cur, last_ts = typ, ts
+        if typ == "FAILED":
+            reason = None if pd.isna(why) else why
+    else:
+        illegal += 1
+    return cur, last_ts, reason, illegal
 
 
 def saga_fold(events: DataFrame) -> DataFrame:
     """Final saga state per booking from its events in (ts, event_id) order."""
     rows = events.select("booking_id", "ts", "event_id", "type", "reason")
-    return keyed_fold_summary(rows, ["booking_id"], ["ts", "event_id"], _saga_step, _saga_row, SAGA_SCHEMA)
+    return keyed_fold_summary(
+        rows, ["booking_id"], ["ts", "event_id"], ["type", "ts", "reason"], _saga_update, _saga_row, SAGA_SCHEMA
+    )
 
 
 def _saga_row(key, state) -> dict:
@@ -142,7 +144,7 @@ def _saga_row(key, state) -> dict:
     return {
         "booking_id": int(key[0]),
         "state": cur,
-        "last_event_ts": last_ts if cur is not None else None,
+        "last_event_ts": None if cur is None or pd.isna(last_ts) else last_ts,
         "failure_reason": reason,
         "illegal_events": int(illegal),
     }
@@ -273,25 +275,35 @@ COMMAND_SCHEMA = StructType(
 )
 
 
-def _command_step(key, rows: pd.DataFrame, state):
-    if state is None:
-        first = rows.iloc[0]
-        known = not pd.isna(first["stored_version"])
-        state = (known, int(first["stored_version"]) if known else None, first["stored_status"])
-    known, version, status = state
-    out = []
-    for cid, expected, new_status in zip(rows["command_id"], rows["expected_version"], rows["new_status"]):
+def _command_step(cols, new_key, state):
+    out = {k: [] for k in ["command_id", "booking_id", "outcome", "version_after", "status_after"]}
+    rows = zip(
+        cols["booking_id"].tolist(),
+        cols["command_id"].tolist(),
+        cols["expected_version"].tolist(),
+        cols["new_status"].tolist(),
+        cols["stored_version"].tolist(),
+        cols["stored_status"].tolist(),
+    )
+    for bid, cid, expected, new_status, stored_version, stored_status, fresh in (
+        (*r, f) for r, f in zip(rows, new_key.tolist())
+    ):
+        if fresh or state is None:
+            known = not pd.isna(stored_version)
+            state = (known, int(stored_version) if known else None, stored_status)
+        known, version, status = state
         if not known:
-            out.append((int(cid), int(key[0]), "UNKNOWN_BOOKING", None, None))
+            outcome, after, after_status = "UNKNOWN_BOOKING", None, None
         elif int(expected) == version:
-            version += 1
-            status = new_status
-            out.append((int(cid), int(key[0]), "APPLIED", version, status))
+            version, status = version + 1, new_status
+            outcome, after, after_status = "APPLIED", version, status
         else:
-            out.append((int(cid), int(key[0]), "CONFLICT", version, status))
-    frame = pd.DataFrame(out, columns=["command_id", "booking_id", "outcome", "version_after", "status_after"])
-    frame["version_after"] = frame["version_after"].astype("Int32")
-    return frame, (known, version, status)
+            outcome, after, after_status = "CONFLICT", version, status
+        state = (known, version, status)
+        for k, v in zip(out, [cid, bid, outcome, after, after_status]):
+            out[k].append(v)
+    out["version_after"] = pd.array(out["version_after"], dtype="Int32")
+    return out, state
 
 
 def apply_versioned_commands(commands: DataFrame, table: DataFrame) -> DataFrame:

@@ -645,12 +645,12 @@ def token_bucket_step(capacity: int, refill_s: float):
     one = int(round(refill_s * 1_000_000))
     full = capacity * one
 
-    def step(key, rows: pd.DataFrame, state):
+    def step(cols, new_key, state):
         tokens, last = state if state is not None else (full, None)
-        ts_us = rows["_us"].to_numpy()
         out = []
-        for t in ts_us:
-            t = int(t)
+        for t, fresh in zip(cols["_us"].tolist(), new_key.tolist()):
+            if fresh:
+                tokens, last = full, None
             if last is not None:
                 tokens = min(full, tokens + (t - last))
             last = t
@@ -659,8 +659,7 @@ def token_bucket_step(capacity: int, refill_s: float):
                 out.append(True)
             else:
                 out.append(False)
-        res = pd.DataFrame({"container_id": rows["container_id"], "ts": rows["ts"], "admitted": out})
-        return res, (tokens, last)
+        return {"container_id": cols["container_id"], "ts": cols["ts"], "admitted": out}, (tokens, last)
 
     return step
 
@@ -684,13 +683,13 @@ def device_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_bucket(history(spark, data_dir).select("container_id", "ts"))
 
 
-def first_unique_step(key, rows: pd.DataFrame, state):
+def first_unique_step(cols, new_key, state):
     """Fold step: after each arrival, the earliest item seen exactly once so far."""
-    if state is None:
-        state = (dict(), set())  # insertion-ordered items seen once, items seen more
-    once, many = state
+    once, many = state if state is not None else ({}, set())  # insertion-ordered once-seen items
     result = []
-    for item in rows["container_id"]:
+    for item, fresh in zip(cols["container_id"].tolist(), new_key.tolist()):
+        if fresh:
+            once, many = {}, set()
         if item in many:
             pass
         elif item in once:
@@ -699,9 +698,7 @@ def first_unique_step(key, rows: pd.DataFrame, state):
         else:
             once[item] = True
         result.append(next(iter(once)) if once else None)
-    out = pd.DataFrame(
-        {"vessel_id": rows["vessel_id"], "ts": rows["ts"], "container_id": rows["container_id"], "first_unique": result}
-    )
+    out = {"vessel_id": cols["vessel_id"], "ts": cols["ts"], "container_id": cols["container_id"], "first_unique": result}
     return out, (once, many)
 
 
