@@ -1,0 +1,55 @@
+"""Keyed state across micro-batches with ``applyInPandasWithState``.
+
+The per-container token bucket keeps ``(tokens, last_us)`` in Spark's state store, so a
+restart resumes with the bucket as it was after the last committed micro-batch.  Rows of a
+key reach the state function unordered, so each call sorts its rows by event time; rows
+older than the key's last processed time cannot be applied in order and are marked
+``late`` instead (the batch form handles any order).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from quayside.plans.tracking import RATE_LIMIT_CAPACITY, RATE_LIMIT_REFILL_S
+
+OUTPUT_SCHEMA = "container_id string, ts timestamp, admitted boolean, late boolean"
+STATE_SCHEMA = "tokens long, last_us long"
+
+
+def token_bucket_stream(events: DataFrame, capacity: int = RATE_LIMIT_CAPACITY, refill_s: float = RATE_LIMIT_REFILL_S) -> DataFrame:
+    """Admit or throttle each (container_id, ts) event of a stream with a per-container bucket."""
+    one = int(round(refill_s * 1_000_000))
+    full = capacity * one
+
+    def fold(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(frames), ignore_index=True).sort_values("_us", kind="stable")
+        tokens, last = state.get if state.exists else (full, None)
+        admitted, late = [], []
+        for t in rows["_us"].tolist():
+            if last is not None and t < last:
+                admitted.append(False)
+                late.append(True)
+                continue
+            if last is not None:
+                tokens = min(full, tokens + (t - last))
+            last = t
+            ok = tokens >= one
+            if ok:
+                tokens -= one
+            admitted.append(ok)
+            late.append(False)
+        state.update((int(tokens), int(last) if last is not None else None))
+        yield pd.DataFrame(
+            {"container_id": rows["container_id"], "ts": rows["ts"], "admitted": admitted, "late": late}
+        )
+
+    rows = events.select("container_id", "ts", F.unix_micros("ts").alias("_us"))
+    return rows.groupBy("container_id").applyInPandasWithState(
+        fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
