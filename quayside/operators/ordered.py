@@ -63,7 +63,8 @@ def neighbours(
     for c in next_cols:
         d = d.withColumn(f"_qs_lead_{c}", F.lead(c).over(w))
 
-    summary = df.withColumn(_B, bucket).groupBy(*keys, _B).agg(
+    # the windowed frame is already hash-partitioned on (keys, bucket): no new exchange here
+    summary = d.groupBy(*keys, _B).agg(
         F.max(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in prev_cols])).alias("_qs_lastrow"),
         F.min(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in next_cols])).alias("_qs_firstrow"),
     )
@@ -112,7 +113,7 @@ def prefix_sum(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     d = d.withColumn("_qs_in", F.sum("_qs_v").over(wi))
-    totals = d.groupBy(*keys, _B).agg(F.sum("_qs_v").alias("_qs_bt"))
+    totals = d.groupBy(*keys, _B).agg(F.sum("_qs_v").alias("_qs_bt"))  # reuses the window's partitioning
     w2 = Window.orderBy(_B) if not keys else Window.partitionBy(*keys).orderBy(_B)
     w2 = w2.rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_qs_before", F.sum("_qs_bt").over(w2)).drop("_qs_bt")
@@ -123,6 +124,54 @@ def prefix_sum(
     return d.select(*[F.col(c) for c in df.columns], running.alias(out))
 
 
+def run_ids(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    value: str,
+    out: str = "run",
+) -> DataFrame:
+    """Gaps and islands in one pass: ``out`` numbers the runs of equal ``value`` per key.
+
+    A row starts a run when its value differs (null-safe) from the previous row's.  Inside each
+    (key, bucket) window the starts are counted cumulatively; one small per-bucket summary
+    (first value, last value, starts after the first row) then tells each bucket whether its
+    first row starts a run and how many runs began in earlier buckets.
+    """
+    keys, order = _names(keys), _names(order)
+    d = df.withColumn(_B, bucket)
+    w = Window.partitionBy(*keys, _B).orderBy(*order)
+    prev = F.lag(value).over(w)
+    is_first = F.lag(F.lit(1)).over(w).isNull()
+    d = d.withColumn("_qs_first", is_first).withColumn(
+        "_qs_start", F.when(F.col("_qs_first"), F.lit(0)).otherwise((~F.col(value).eqNullSafe(prev)).cast("long"))
+    )
+    d = d.withColumn(
+        "_qs_in", F.sum("_qs_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    summary = d.groupBy(*keys, _B).agg(  # reuses the window's partitioning
+        F.min(F.struct(*order, F.col(value).alias("v"))).alias("_qs_f"),
+        F.max(F.struct(*order, F.col(value).alias("v"))).alias("_qs_l"),
+        F.sum("_qs_start").alias("_qs_n"),
+    )
+    w2 = Window.partitionBy(*keys).orderBy(_B)
+    first_starts = (
+        F.lag("_qs_l").over(w2).isNull() | ~F.col("_qs_f.v").eqNullSafe(F.lag("_qs_l").over(w2)["v"])
+    ).cast("long")
+    summary = summary.withColumn("_qs_fs", first_starts).withColumn(
+        "_qs_before",
+        F.coalesce(
+            F.sum(F.col("_qs_n") + F.col("_qs_fs")).over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    ).select(*keys, _B, "_qs_fs", "_qs_before")
+    d = d.join(summary, [*keys, _B], "left")
+    return d.select(
+        *[F.col(c) for c in df.columns],
+        (F.col("_qs_before") + F.col("_qs_fs") + F.col("_qs_in")).alias(out),
+    )
+
+
 def global_positions(df: DataFrame, order: Sequence[Column | str], out: str = "pos") -> DataFrame:
     """Number all rows 1..N in one global ``order`` without a single-partition window.
 

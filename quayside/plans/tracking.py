@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from quayside.functions.geo import haversine_km, in_box
 from quayside.operators.asof import maybe_broadcast, version_intervals
 from quayside.operators.fold import keyed_fold
-from quayside.operators.ordered import neighbours, prefix_sum, top_n
+from quayside.operators.ordered import neighbours, run_ids, top_n
 from quayside.session import scratch_path, use_utc
 from quayside.sources.tables import read_table
 
@@ -446,12 +446,10 @@ def status_runs(rows: DataFrame, key: str, status: str, ts: str, tie: list[str]
     """Gaps and islands: consecutive equal statuses per key collapsed to runs.
 
     A run ends at its last observation, not at the next run's start; A, B, A is three runs.
-    The boundary flags are summed into run numbers with a bucketed running sum.
+    Run numbers come from :func:`run_ids`, which stays parallel under a hot key.
     """
     order = [ts, *(tie or [])]
-    d = neighbours(rows, [key], order, F.date_trunc("hour", F.col(ts)), prev_cols=[status])
-    boundary = (~F.col(status).eqNullSafe(F.col(f"prev_{status}"))).cast("long")
-    d = prefix_sum(d, [key], [F.col(c) for c in order], F.date_trunc("hour", F.col(ts)), boundary, "run")
+    d = run_ids(rows, [key], order, F.date_trunc("hour", F.col(ts)), status, "run")
     return d.groupBy(key, "run").agg(
         F.min(F.struct(*order, F.col(status).alias("s"))).alias("first"),
         F.max(ts).alias("end_ts"),
