@@ -47,13 +47,25 @@ def position_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 
 def _append_new(batch: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
-    """Append rows whose ``keys`` are not stored yet; keys include the partition columns so
-    the anti-join reads only the partitions this batch touches."""
+    """Append rows whose ``keys`` are not stored yet, clustered by the partition columns.
+
+    The anti-join reads only the stored partitions this micro-batch touches: their values are
+    collected first (a handful of days or months per batch, never rows), so partition pruning
+    keeps the cost of a batch independent of the size of the table.
+    """
     spark = batch.sparkSession
     fresh = batch
     if exists(path):
-        stored = spark.read.parquet(path).select(*keys)
-        fresh = batch.join(stored, keys, "left_anti").select(*batch.columns)
+        stored = spark.read.parquet(path)
+        if partition_by:
+            first = partition_by[0]
+            touched = [r[0] for r in batch.select(first).distinct().collect()]
+            stored = stored.where(F.col(first).isin(touched))
+        fresh = batch.join(stored.select(*keys), keys, "left_anti").select(*batch.columns)
+    if partition_by:
+        fresh = fresh.repartition(*partition_by)
+    if "ts" in batch.columns and "container_id" in batch.columns:
+        fresh = fresh.sortWithinPartitions("container_id", "ts")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -101,20 +113,26 @@ def process_batch(out_dir: str):
             archive = rows.withColumn("day", F.to_date("received_at")).withColumn("hour", F.hour("received_at"))
             _append_new(archive, f"{out_dir}/archive", ["day", "hour", "partition", "offset"], ["day", "hour"])
 
-            rejected = rows.withColumn("reason", validation_reason()).where(F.col("reason").isin(REJECTS))
-            _append_new(rejected, f"{out_dir}/quarantine", ["partition", "offset"], [])
+            rejected = (
+                rows.withColumn("reason", validation_reason())
+                .where(F.col("reason").isin(REJECTS))
+                .withColumn("day", F.to_date("received_at"))
+            )
+            _append_new(rejected, f"{out_dir}/quarantine", ["day", "partition", "offset"], ["day"])
 
             winners = accepted_history(accepted_filter(rows)).persist()
             history = winners.select(
                 "container_id", "ts", "lat", "lon", "status", "vessel_id", "event_id", "received_at", "month",
                 "partition", "offset",
-            ).repartition("month").sortWithinPartitions("container_id", "ts")
+            )
             _append_new(history, f"{out_dir}/history", ["month", "partition", "offset"], ["month"])
 
             lo_lat, hi_lat, lo_lon, hi_lon = RESTRICTED_ZONE
             inside = in_box(F.col("lat"), F.col("lon"), F.lit(lo_lat), F.lit(hi_lat), F.lit(lo_lon), F.lit(hi_lon))
-            alerts = winners.where(inside).select("container_id", F.lit("ENTERED_RESTRICTED").alias("alert"), "ts")
-            _append_new(alerts, f"{out_dir}/alerts", ["container_id", "ts"], [])
+            alerts = winners.where(inside).select(
+                "container_id", F.lit("ENTERED_RESTRICTED").alias("alert"), "ts", "month"
+            )
+            _append_new(alerts, f"{out_dir}/alerts", ["month", "container_id", "ts"], ["month"])
 
             previous_versions = [v for v in _snapshot_versions(f"{out_dir}/snapshot") if v < batch_id]
             previous = (
@@ -168,14 +186,31 @@ def read_snapshot_table(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def archive_batch(out_dir: str):
+    """foreachBatch function writing only the hourly archive."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["partition", "offset"])
+        archive = rows.withColumn("day", F.to_date("received_at")).withColumn("hour", F.hour("received_at"))
+        _append_new(archive, f"{out_dir}/archive", ["day", "hour", "partition", "offset"], ["day", "hour"])
+
+    return run
+
+
 def position_archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest stream over ``position_events`` and return the hourly archive's contents.
+    """Run the archive stream over ``position_events`` and return the hourly archive's contents.
 
     Outputs and progress go to fresh folders under the session's checkpoint location.
     """
     from quayside.session import scratch_path
 
-    out_dir = scratch_path(spark, "tracking-ingest")
-    query = start_tracking_ingest(spark, data_dir, out_dir, f"{out_dir}/_progress")
+    out_dir = scratch_path(spark, "position-archive")
+    query = (
+        position_stream(spark, data_dir)
+        .writeStream.foreachBatch(archive_batch(out_dir))
+        .option("checkpointLocation", f"{out_dir}/_progress")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
     return read_archive(spark, out_dir)
