@@ -53,3 +53,77 @@ def token_bucket_stream(events: DataFrame, capacity: int = RATE_LIMIT_CAPACITY,
     return rows.groupBy("container_id").applyInPandasWithState(
         fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+
+
+SAGA_OUTPUT_SCHEMA = (
+    "booking_id long, state string, last_event_ts timestamp, failure_reason string, illegal_events long, "
+    "late_events long"
+)
+SAGA_STATE_SCHEMA = (
+    "state string, last_event_ts timestamp, failure_reason string, illegal_events long, late_events long, "
+    "last_order struct<ts: timestamp, event_id: long>, seen array<long>"
+)
+
+
+def saga_state_stream(events: DataFrame) -> DataFrame:
+    """Booking saga state kept per booking across micro-batches (update mode).
+
+    ``events`` are decoded booking events (booking_id, event_id, type, ts, reason).  The state
+    holds the saga state, the last applied (ts, event_id) and the ids already applied, so a
+    redelivered event is not applied twice and a restart resumes from the state store.
+    Events older than the last applied one cannot be put in order any more and are counted
+    in ``late_events`` instead of being applied.
+    """
+    from quayside.plans.eventlog import SAGA_MOVES
+
+    def fold(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(["ts", "event_id"], kind="stable", na_position="first")
+        if state.exists:
+            cur, last_ts, reason, illegal, late, last_order, seen = state.get
+            seen = set(seen or [])
+            last_order = tuple(last_order) if last_order is not None else None
+        else:
+            cur, last_ts, reason, illegal, late, last_order, seen = None, None, None, 0, 0, None, set()
+        for eid, typ, ts, why in zip(rows["event_id"], rows["type"], rows["ts"], rows["reason"]):
+            eid = int(eid)
+            if eid in seen:
+                continue
+            seen.add(eid)
+            order = (ts, eid)
+            if last_order is not None and _before(order, last_order):
+                late += 1
+                continue
+            last_order = order
+            if typ in SAGA_MOVES.get(cur, set()):
+                cur, last_ts = typ, ts
+                if typ == "FAILED":
+                    reason = None if pd.isna(why) else why
+            else:
+                illegal += 1
+        state.update((cur, last_ts, reason, illegal, late, last_order, sorted(seen)))
+        yield pd.DataFrame(
+            [{
+                "booking_id": int(key[0]),
+                "state": cur,
+                "last_event_ts": last_ts if cur is not None else None,
+                "failure_reason": reason,
+                "illegal_events": illegal,
+                "late_events": late,
+            }]
+        )
+
+    return events.groupBy("booking_id").applyInPandasWithState(
+        fold, SAGA_OUTPUT_SCHEMA, SAGA_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def _before(a: tuple, b: tuple) -> bool:
+    """(ts, id) order with a null time first."""
+    (ta, ia), (tb, ib) = a, b
+    if pd.isna(ta) and pd.isna(tb):
+        return ia < ib
+    if pd.isna(ta):
+        return True
+    if pd.isna(tb):
+        return False
+    return (ta, ia) < (tb, ib)

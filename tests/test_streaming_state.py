@@ -75,3 +75,34 @@ def test_token_bucket_stream_equals_batch(spark, data_root, tmp_path):
     assert got.where(F.col("late")).count() == 0
     ok, a, b = same_rows(_rows(got.select("container_id", "ts", "admitted")), _rows(tr.token_bucket(hist)))
     assert ok, (a, b)
+
+
+def test_saga_stream_equals_batch(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    log = el.log_positions(el.event_log(spark, data_dir))
+    value_ts = F.from_json("value", "ts string")["ts"].try_cast("timestamp")
+    ordered = log.withColumn("_vts", value_ts).orderBy(F.col("_vts").asc_nulls_first()).drop("_vts").toPandas()
+    table = pa.Table.from_pandas(ordered, preserve_index=False)
+    table = table.set_column(5, "ts", pc.cast(table["ts"], pa.timestamp("us", tz="UTC")))
+    src = tmp_path / "src"
+    src.mkdir()
+    n = table.num_rows
+    for i in range(3):
+        lo, hi = n * i // 3, n * (i + 1) // 3
+        path = os.path.join(str(src), f"event_log-{i}.parquet")
+        pq.write_table(table.slice(lo, hi - lo), path)
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    out = str(tmp_path / "saga")
+    sel.start_saga_state(spark, str(src), out, str(tmp_path / "ck"), files_per_batch=1).awaitTermination()
+    got = sel.read_latest(spark, out)
+    assert got.where(F.col("late_events") > 0).count() == 0
+    ok, a, b = same_rows(_rows(got.drop("late_events")), _rows(el.booking_saga_state(spark, data_dir)))
+    assert ok, (a, b)
+
+
+def test_ingest_metrics_stream_equals_batch(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    out = str(tmp_path / "metrics")
+    sel.start_ingest_metrics(spark, data_dir, out, str(tmp_path / "ck")).awaitTermination()
+    ok, a, b = same_rows(_rows(sel.read_latest(spark, out)), _rows(tr.ingest_window_metrics(spark, data_dir)))
+    assert ok, (a, b)
