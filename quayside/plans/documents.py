@@ -244,3 +244,36 @@ scored AS (
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY score DESC, document_id) AS INTEGER) AS rank, document_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+
+def run_document_processing(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write every output of document processing under ``out_dir`` and return their paths.
+
+    catalogue (one entry per content hash), rejected uploads with reason, quarantine list,
+    manual review queue, search postings of READY documents and DocumentReady events keyed
+    by booking.  Everything is keyed by content hash or document id, so rerunning over the
+    same uploads writes the same contents.
+    """
+    u = uploads(spark, data_dir)
+    checked = size_check(u)
+    stages = process(u)
+    paths = {name: f"{out_dir}/{name}" for name in ["catalogue", "rejected", "quarantine", "manual_review", "postings", "ready_events"]}
+    catalogue(checked.where(F.col("reject").isNull())).write.mode("overwrite").parquet(paths["catalogue"])
+    checked.where(F.col("reject").isNotNull()).select("document_id", "size_bytes", "reject").write.mode(
+        "overwrite"
+    ).parquet(paths["rejected"])
+    staged = u.join(stages, "document_id")
+    staged.where(F.col("stage") == "QUARANTINE").select("document_id", "booking_id", "object_key").write.mode(
+        "overwrite"
+    ).parquet(paths["quarantine"])
+    staged.where(F.col("stage") == "MANUAL_REVIEW").select("document_id", "booking_id", "ocr_status").write.mode(
+        "overwrite"
+    ).parquet(paths["manual_review"])
+    ready = staged.where(F.col("stage") == "READY")
+    postings(ready.where(F.col("ocr_text").isNotNull())).repartition("term").write.mode("overwrite").parquet(
+        paths["postings"]
+    )
+    ready_events(ready.select("document_id", "booking_id", F.lit("READY").alias("outcome"))).write.mode(
+        "overwrite"
+    ).parquet(paths["ready_events"])
+    return paths
