@@ -290,3 +290,22 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], value: str, tie: str, out:
     return ranked.select(
         *[F.col(c) for c in df.columns], (F.col("_qs_s") - F.col("_qs_g") + 1).cast("int").alias(out)
     )
+
+
+def salted_aggregate(
+    df: DataFrame,
+    keys: Sequence[str],
+    salt_from: str,
+    buckets: int,
+    partial: Sequence[Column],
+    final: Sequence[Column],
+) -> DataFrame:
+    """Two-stage aggregation through ``buckets`` sub-keys per key, for hot keys.
+
+    Rows are first grouped by (keys, pmod(xxhash64(salt_from), buckets)), so a key holding a
+    third of all rows is split over ``buckets`` tasks; ``final`` then merges the partial
+    results (which must be expressed over the ``partial`` output columns).
+    """
+    keys = _names(keys)
+    salt = F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)).alias("_qs_salt")
+    return df.groupBy(*keys, salt).agg(*partial).groupBy(*keys).agg(*final)

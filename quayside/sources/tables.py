@@ -23,3 +23,41 @@ def read_table(
     use_utc(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
+
+
+MAX_UPLOAD_BYTES = 52_428_800  # 50 MiB
+
+
+def binary_uploads(spark: SparkSession, path: str, glob: str = "*", max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Uploaded files as rows: path, size, modification time, MD5 content hash and the bytes.
+
+    Files over ``max_bytes`` are kept with ``reject`` set and without a hash, so they never
+    enter the catalogue.  Spark's binaryFile source lists no row for an empty file; the
+    upload audit table (``bol_uploads``) is where empty uploads show up.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    # the length filter is pushed into the file listing, so rejected files' bytes are never read
+    accepted = files.where((F.col("length") > 0) & (F.col("length") <= max_bytes)).select(
+        F.col("path").alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.md5("content").alias("content_hash"),
+        F.col("content"),
+        F.lit(None).cast("string").alias("reject"),
+    )
+    rejected = files.where(F.col("length") > max_bytes).select(
+        F.col("path").alias("object_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.lit(None).cast("string").alias("content_hash"),
+        F.lit(None).cast("binary").alias("content"),
+        F.lit("TOO_LARGE").alias("reject"),
+    )
+    return accepted.unionByName(rejected)
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Large text files as one row per line (column ``value``), split across tasks."""
+    return spark.read.text(path)

@@ -214,3 +214,47 @@ def position_archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_archive(spark, out_dir)
+
+
+def enrich_batch(dim_dir: str, out_dir: str):
+    """foreachBatch function adding the vessel version in force at event time.
+
+    The vessel changelog is re-read for every micro-batch, so versions added while the stream
+    runs are used from the next batch on.  Its intervals are broadcast after a size check.
+    """
+    from quayside.operators.asof import maybe_broadcast, version_intervals
+    from quayside.sources.tables import read_table
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hist = accepted_history(accepted_filter(batch.dropDuplicates(["partition", "offset"])))
+        hist = hist.where(F.col("vessel_id").isNotNull()).select("container_id", "ts", "vessel_id", "month")
+        vessels = read_table(spark, dim_dir, "vessels", ["vessel_id", "name", "operator_code", "updated_at"])
+        iv = maybe_broadcast(version_intervals(vessels, ["vessel_id"], "updated_at", ["name", "operator_code"])).alias("v")
+        h = hist.alias("h")
+        cond = (
+            (F.col("h.vessel_id") == F.col("v.vessel_id"))
+            & (F.col("v.valid_from") <= F.col("h.ts"))
+            & (F.col("v.valid_to").isNull() | (F.col("h.ts") < F.col("v.valid_to")))
+        )
+        enriched = h.join(iv, cond, "left").select(
+            F.col("h.container_id").alias("container_id"),
+            F.col("h.ts").alias("ts"),
+            F.col("h.vessel_id").alias("vessel_id"),
+            F.col("v.name").alias("vessel_name"),
+            F.col("v.operator_code").alias("operator_code"),
+            F.col("h.month").alias("month"),
+        )
+        _append_new(enriched, f"{out_dir}/enriched", ["month", "container_id", "ts"], ["month"])
+
+    return run
+
+
+def start_vessel_enrichment(spark: SparkSession, source_dir: str, dim_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None):
+    return (
+        position_stream(spark, source_dir, files_per_batch)
+        .writeStream.foreachBatch(enrich_batch(dim_dir, out_dir))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

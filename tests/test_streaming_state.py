@@ -106,3 +106,48 @@ def test_ingest_metrics_stream_equals_batch(spark, data_root, tmp_path):
     sel.start_ingest_metrics(spark, data_dir, out, str(tmp_path / "ck")).awaitTermination()
     ok, a, b = same_rows(_rows(sel.read_latest(spark, out)), _rows(tr.ingest_window_metrics(spark, data_dir)))
     assert ok, (a, b)
+
+
+def test_vessel_enrichment_stream_equals_batch(spark, data_root, tmp_path):
+    from quayside.streaming import tracking as st
+
+    data_dir = f"{data_root}/odd"
+    out = str(tmp_path / "out")
+    st.start_vessel_enrichment(spark, data_dir, data_dir, out, str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(f"{out}/enriched").select("container_id", "ts", "vessel_id", "vessel_name", "operator_code")
+    ok, a, b = same_rows(_rows(got), _rows(tr.position_vessel_enrich(spark, data_dir)))
+    assert ok, (a, b)
+
+
+def test_salted_aggregate_matches_plain_grouping(spark):
+    from quayside.operators.ordered import salted_aggregate
+
+    rows = [("HOT", i % 7) for i in range(3000)] + [(f"k{i % 5}", i % 3) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = salted_aggregate(
+        df.withColumn("id", F.monotonically_increasing_id()),
+        ["k"],
+        "id",
+        16,
+        [F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.max("v").alias("m")],
+        [F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("m").alias("m")],
+    )
+    want = df.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.max("v").alias("m"))
+    assert sorted(_rows(got)) == sorted(_rows(want))
+
+
+def test_binary_uploads_hash_and_size_check(spark, tmp_path):
+    import hashlib
+
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    # file contents made up for the test
+    (folder / "a.pdf").write_bytes(b"%PDF bill of lading")
+    (folder / "b.pdf").write_bytes(b"%PDF bill of lading")
+    (folder / "big.pdf").write_bytes(b"%PDF " + b"x" * 40)
+    from quayside.sources.tables import binary_uploads
+
+    rows = {r.object_key.rsplit("/", 1)[-1]: r for r in binary_uploads(spark, str(folder), max_bytes=30).collect()}
+    digest = hashlib.md5(b"%PDF bill of lading").hexdigest()
+    assert rows["a.pdf"].content_hash == digest == rows["b.pdf"].content_hash
+    assert rows["big.pdf"].reject == "TOO_LARGE" and rows["big.pdf"].content_hash is None
