@@ -230,19 +230,18 @@ def exact_percentile(df: DataFrame, value: str, p: float, out: str = "value") ->
     """
     vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
     ranked = global_positions(vals, ["_v"], out="_pos")
-    stats = ranked.agg(F.max("_pos").alias("_n")).select(
-        F.col("_n"),
-        (F.floor((F.col("_n") - 1) * F.lit(p)) + 1).alias("_lo"),
-        (F.ceil((F.col("_n") - 1) * F.lit(p)) + 1).alias("_hi"),
-        ((F.col("_n") - 1) * F.lit(p) - F.floor((F.col("_n") - 1) * F.lit(p))).alias("_frac"),
-    )
-    picked = ranked.join(F.broadcast(stats), (F.col("_pos") == F.col("_lo")) | (F.col("_pos") == F.col("_hi")))
-    agg = picked.agg(
-        F.max(F.when(F.col("_pos") == F.col("_lo"), F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_pos") == F.col("_hi"), F.col("_v"))).alias("_b"),
-        F.max("_frac").alias("_f"),
+    n = ranked.count()  # one number from the checkpointed positions
+    spark = df.sparkSession
+    if n == 0:
+        return spark.createDataFrame([(None,)], f"{out} double")
+    k = (n - 1) * p
+    lo, hi = int(k // 1) + 1, int(-(-k // 1)) + 1
+    frac = k - (lo - 1)
+    picked = ranked.where(F.col("_pos").isin(lo, hi)).agg(
+        F.max(F.when(F.col("_pos") == lo, F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_pos") == hi, F.col("_v"))).alias("_b"),
     )
-    return agg.select((F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_f")).alias(out))
+    return picked.select((F.col("_a") + (F.col("_b") - F.col("_a")) * F.lit(frac)).alias(out))
 
 
 def prefix_max(

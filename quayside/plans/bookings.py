@@ -143,15 +143,14 @@ def customer_value_deciles(spark: SparkSession, data_dir: str, buckets: int = 10
         F.col("value").isNotNull()
     )
     pos = global_positions(values, [F.col("value").desc(), F.col("customer_id").asc()], out="pos")
-    n = pos.agg(F.count(F.lit(1)).alias("n"))
-    # n is one row: a bounded broadcast on a constant key
-    d = pos.withColumn("_one", F.lit(1)).join(F.broadcast(n.withColumn("_one", F.lit(1))), "_one")
-    q = F.floor(F.col("n") / buckets)
-    r = F.col("n") % buckets
-    p0 = F.col("pos") - 1
+    n = pos.count()  # one number; the checkpointed positions make this a cheap scan
+    q, r = divmod(n, buckets)
     big = r * (q + 1)
-    decile = F.when(p0 < big, F.floor(p0 / (q + 1)) + 1).otherwise(r + F.floor((p0 - big) / q) + 1)
-    return d.select("customer_id", "value", decile.cast("int").alias("decile"))
+    p0 = F.col("pos") - 1
+    decile = F.when(p0 < big, F.floor(p0 / (q + 1)) + 1).otherwise(
+        F.lit(r) + F.floor((p0 - big) / F.lit(max(q, 1))) + 1
+    )
+    return pos.select("customer_id", "value", decile.cast("int").alias("decile"))
 
 
 def busiest_lanes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -108,16 +108,13 @@ def postings(docs: DataFrame, terms: list[str] | None = None) -> DataFrame:
 
 def tfidf_search(docs: DataFrame, terms: list[str], k: int) -> DataFrame:
     """Top k documents by sum of tf * ln(N / df) over the query terms, ties by document_id."""
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
+    n_docs = docs.count()  # one number; df per term is a tiny table (one row per query term)
     post = postings(docs, terms)
     dfreq = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    # both side tables are bounded: one row, and one row per query term
     scored = (
         post.join(F.broadcast(dfreq), "term")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(n_docs), "_one")
         .groupBy("document_id")
-        .agg(F.sum(F.col("tf") * F.log(F.col("n") / F.col("df"))).alias("score"))
+        .agg(F.sum(F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("score"))
         .where(F.col("score") > 0)
     )
     top = scored.orderBy(F.col("score").desc(), F.col("document_id").asc()).limit(k)

@@ -262,7 +262,8 @@ def ingest_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def skewed_keys_report(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Containers and vessels holding more than ``min_share`` of all log positions."""
     ev = log_positions(position_events(spark, data_dir, ["partition", "offset", "container_id", "vessel_id"]))
-    total = ev.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
+    # one number comes back to the driver; the shares are then a plain projection
+    n = ev.count()
     by_container = ev.groupBy(F.col("container_id").alias("key")).agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "kind", F.lit("container")
     )
@@ -272,13 +273,9 @@ def skewed_keys_report(spark: SparkSession, data_dir: str, min_share: float = 0.
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("kind", F.lit("vessel"))
     )
-    counts = by_container.unionByName(by_vessel).withColumn("_one", F.lit(1))
-    # the total is a single row: a bounded broadcast
-    return (
-        counts.join(F.broadcast(total), "_one")
-        .select("kind", "key", "rows", (F.col("rows") / F.col("n")).alias("share"))
-        .where(F.col("share") > min_share)
-    )
+    counts = by_container.unionByName(by_vessel)
+    share = F.col("rows") / F.lit(float(max(n, 1)))
+    return counts.select("kind", "key", "rows", share.alias("share")).where(share > min_share)
 
 
 def duplicate_position_keys(spark: SparkSession, data_dir: str) -> DataFrame:
