@@ -378,7 +378,8 @@ LAG_COMMIT_BEFORE = dt.datetime(2025, 12, 31, 23, 0, tzinfo=UTC)
 
 def consumer_lag_report(log: DataFrame, commits: DataFrame, as_of: dt.datetime, alert_s: int = 60) -> DataFrame:
     """Unread records and age of the oldest unread one per partition against committed offsets."""
-    d = log.join(commits, ["topic", "partition"])
+    # one row per topic partition: a bounded broadcast, so the log is not shuffled on a few keys
+    d = log.join(F.broadcast(commits), ["topic", "partition"])
     unread = F.col("offset") >= F.col("next_offset")
     agg = d.groupBy("topic", "partition", "next_offset").agg(
         F.count_if(unread).alias("unread"), F.min(F.when(unread, F.col("ts"))).alias("_oldest")
@@ -447,7 +448,8 @@ REPLAY_FROM = dt.datetime(2025, 12, 1, tzinfo=UTC)
 def replay_from(log: DataFrame, at: dt.datetime) -> DataFrame:
     """Each partition re-read from its first offset whose record time is at or after ``at``."""
     starts = log.where(F.col("ts") >= _ts(at)).groupBy("partition").agg(F.min("offset").alias("_start"))
-    return log.join(starts, "partition").where(F.col("offset") >= F.col("_start")).drop("_start")
+    # one row per partition: a bounded broadcast
+    return log.join(F.broadcast(starts), "partition").where(F.col("offset") >= F.col("_start")).drop("_start")
 
 
 def log_replay_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
