@@ -127,3 +127,63 @@ def _before(a: tuple, b: tuple) -> bool:
     if pd.isna(tb):
         return False
     return (ta, ia) < (tb, ib)
+
+
+def with_previous_stream(
+    df: DataFrame, key: str, order: list[str], value_cols: list[str], output_schema: str
+) -> DataFrame:
+    """Each streamed row with the previous row of its key (``prev_<c>`` columns), in order.
+
+    The last row of every key is kept in the state store, so the first row of a key in a new
+    micro-batch still sees its predecessor from an earlier batch.  A row that does not sort
+    after the stored last row (a duplicate or a late arrival) is dropped from the output and
+    counted in the state instead; the batch form handles any arrival order.
+    """
+    import json
+
+    cols = [key, *order, *value_cols]
+
+    def fold(k, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
+        last = json.loads(state.get[0]) if state.exists else None
+        late = state.get[1] if state.exists else 0
+        out = {c: [] for c in cols}
+        out.update({f"prev_{c}": [] for c in [*order, *value_cols]})
+        for rec in rows[cols].itertuples(index=False, name=None):
+            row = dict(zip(cols, rec))
+            current = [_jsonable(row[c]) for c in order]
+            if last is not None and current <= last["order"]:
+                late += 1
+                continue
+            for c in cols:
+                out[c].append(row[c])
+            for c in order:
+                out[f"prev_{c}"].append(None if last is None else _restore(last["values"][c], rows[c].dtype))
+            for c in value_cols:
+                out[f"prev_{c}"].append(None if last is None else last["values"][c])
+            last = {"order": current, "values": {c: _jsonable(row[c]) for c in [*order, *value_cols]}}
+        if last is not None:
+            state.update((json.dumps(last), int(late)))
+        yield pd.DataFrame(out)
+
+    return df.select(*cols).groupBy(key).applyInPandasWithState(
+        fold, output_schema, "last string, late long", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _jsonable(v):
+    if isinstance(v, pd.Timestamp):
+        return v.value // 1000  # microseconds
+    if hasattr(v, "item"):
+        return v.item()
+    if v is not None and not isinstance(v, str) and pd.isna(v):
+        return None
+    return v
+
+
+def _restore(v, dtype):
+    if v is None:
+        return None
+    if str(dtype).startswith("datetime64"):
+        return pd.Timestamp(v * 1000)
+    return v

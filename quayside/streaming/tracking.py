@@ -258,3 +258,26 @@ def start_vessel_enrichment(spark: SparkSession, source_dir: str, dim_dir: str,
         .trigger(availableNow=True)
         .start()
     )
+
+
+def geofence_entries_stream(spark: SparkSession, positions: DataFrame, data_dir: str) -> DataFrame:
+    """Fence entries from a position stream: the previous accepted position of each container
+    is kept in the state store, so an entry across a micro-batch boundary is still seen."""
+    from quayside.plans.tracking import _fence_hit, container_fences
+    from quayside.streaming.state import with_previous_stream
+
+    accepted = accepted_filter(positions.dropDuplicates(["partition", "offset"])).select("container_id", "ts", "lat", "lon")
+    prev = with_previous_stream(
+        accepted,
+        "container_id",
+        ["ts"],
+        ["lat", "lon"],
+        "container_id string, ts timestamp, lat double, lon double, prev_ts timestamp, prev_lat double, prev_lon double",
+    )
+    fences = container_fences(spark, data_dir)
+    was_inside = F.col("prev_ts").isNotNull() & _fence_hit(F.col("prev_lat"), F.col("prev_lon"))
+    return (
+        prev.join(F.broadcast(fences), "container_id")
+        .where(_fence_hit(F.col("lat"), F.col("lon")) & ~was_inside)
+        .select("container_id", "fence_id", "ts", "lat", "lon")
+    )

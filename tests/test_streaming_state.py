@@ -151,3 +151,60 @@ def test_binary_uploads_hash_and_size_check(spark, tmp_path):
     digest = hashlib.md5(b"%PDF bill of lading").hexdigest()
     assert rows["a.pdf"].content_hash == digest == rows["b.pdf"].content_hash
     assert rows["big.pdf"].reject == "TOO_LARGE" and rows["big.pdf"].content_hash is None
+
+
+def _ordered_files(df, order_col, folder, prefix, parts=3):
+    pdf = df.orderBy(order_col).toPandas()
+    table = pa.Table.from_pandas(pdf, preserve_index=False)
+    for i, name in enumerate(table.column_names):
+        if pa.types.is_timestamp(table.schema.field(name).type):
+            table = table.set_column(i, name, pc.cast(table[name], pa.timestamp("us", tz="UTC")))
+    n = table.num_rows
+    for i in range(parts):
+        lo, hi = n * i // parts, n * (i + 1) // parts
+        path = os.path.join(folder, f"{prefix}-{i}.parquet")
+        pq.write_table(table.slice(lo, hi - lo), path)
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+
+
+def test_geofence_entries_stream_equals_batch(spark, data_root, tmp_path):
+    from quayside.streaming import tracking as st
+
+    data_dir = f"{data_root}/odd"
+    # one row per accepted (container, ts), in time order, over three files
+    hist = tr.history(spark, data_dir).select(
+        "event_id", "container_id", "vessel_id", "ts", "received_at", "lat", "lon", "status", "partition", "offset"
+    )
+    src = tmp_path / "src"
+    src.mkdir()
+    _ordered_files(hist, "ts", str(src), "position_events")
+    stream = st.position_stream(spark, str(src), files_per_batch=1)
+    out = str(tmp_path / "out")
+    q = (
+        st.geofence_entries_stream(spark, stream, data_dir)
+        .writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    ok, a, b = same_rows(_rows(spark.read.parquet(out)), _rows(tr.geofence_entries(spark, data_dir)))
+    assert ok, (a, b)
+
+
+def test_status_audit_stream_equals_batch(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    log = el.log_positions(el.event_log(spark, data_dir))
+    log = log.withColumn("_vts", F.from_json("value", "ts string")["ts"].try_cast("timestamp"))
+    src = tmp_path / "src"
+    src.mkdir()
+    _ordered_files(log, "_vts", str(src), "event_log")
+    out = str(tmp_path / "out")
+    stream = sel.log_stream(spark, str(src), files_per_batch=1)
+    q = (
+        sel.status_audit_stream(stream)
+        .writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    want = el.booking_status_audit(spark, data_dir).where(F.col("ts").isNotNull())
+    ok, a, b = same_rows(_rows(spark.read.parquet(out)), _rows(want))
+    assert ok, (a, b)
