@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Step = Callable[[dict, np.ndarray, object], tuple[dict, object]]
@@ -70,11 +69,6 @@ def _same_key(a: tuple, b: tuple) -> bool:
     return True
 
 
-def sort_key_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Project only what a fold needs, so the shuffle before it stays narrow."""
-    return df.select(*[F.col(c) for c in cols])
-
-
 Update = Callable[[object, tuple], object]
 Finish = Callable[[tuple, object], dict]
 

@@ -181,17 +181,22 @@ def booking_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Compensating actions per failure reason, in the order they run.
 COMPENSATIONS = {"PAYMENT": ["RELEASE_CONTAINER"], "BOL": ["REFUND_PAYMENT", "RELEASE_CONTAINER"], "INVENTORY": []}
+# Actions for a saga stuck past the timeout; payment is refunded once it was taken.
+TIMEOUT_ACTIONS = ["RELEASE_CONTAINER"]
+TIMEOUT_ACTIONS_PAID = ["RELEASE_CONTAINER", "REFUND_PAYMENT"]
+TIMEOUT_REFUND_STATES = ["PAID", "BOL_ISSUED"]
 SAGA_TIMEOUT = dt.timedelta(hours=24)
 
 
 def compensations_from_states(states: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     failed = states.where(F.col("state").isin("FAILED", "COMPENSATING"))
+    actions = F.lit(None).cast("array<string>")
+    for reason, steps in COMPENSATIONS.items():
+        planned = F.array(*[F.lit(a) for a in steps]).cast("array<string>")
+        actions = F.when(F.col("failure_reason") == reason, planned).otherwise(actions)
     by_reason = failed.select(
         "booking_id",
-        F.when(F.col("failure_reason") == "PAYMENT", F.array(F.lit("RELEASE_CONTAINER")))
-        .when(F.col("failure_reason") == "BOL", F.array(F.lit("REFUND_PAYMENT"), F.lit("RELEASE_CONTAINER")))
-        .otherwise(F.array().cast("array<string>"))
-        .alias("actions"),
+        F.coalesce(actions, F.array().cast("array<string>")).alias("actions"),
         F.concat(F.col("failure_reason"), F.lit("_FAILED")).alias("cause"),
     )
     stuck = states.where(
@@ -199,8 +204,8 @@ def compensations_from_states(states: DataFrame, as_of: dt.datetime = AS_OF) ->
         & (F.col("last_event_ts") < _ts(as_of - SAGA_TIMEOUT))
     ).select(
         "booking_id",
-        F.when(F.col("state").isin("PAID", "BOL_ISSUED"), F.array(F.lit("RELEASE_CONTAINER"), F.lit("REFUND_PAYMENT")))
-        .otherwise(F.array(F.lit("RELEASE_CONTAINER")))
+        F.when(F.col("state").isin(*TIMEOUT_REFUND_STATES), F.array(*[F.lit(a) for a in TIMEOUT_ACTIONS_PAID]))
+        .otherwise(F.array(*[F.lit(a) for a in TIMEOUT_ACTIONS]))
         .alias("actions"),
         F.lit("TIMEOUT").alias("cause"),
     )

@@ -97,7 +97,8 @@ def price_quotes(q: DataFrame, segs: DataFrame) -> DataFrame:
     Lines: BASE amount; BAF and CAF as a fraction of base; PSS amount; PORT amount for the
     origin and for the destination port; HAZ amount for hazmat cargo; DISCOUNT as minus a
     fraction of base for the customer's tier.  Each line is rounded half-up to cents; absent
-    rules add no line.  Without a base rate the quote has no total and an empty breakdown.
+    rules add no line.  Without a base rate (no rule, or a rule without an amount) the quote
+    has no total and an empty breakdown.
     """
     d = base_rule_in_force(q, segs, "sailing_date", "base")
     for kind in ["BAF", "CAF", "PSS", "HAZ"]:
@@ -120,7 +121,8 @@ def price_quotes(q: DataFrame, segs: DataFrame) -> DataFrame:
         line("HAZ", F.col("haz_amount"), F.col("haz_rule_id").isNotNull() & F.coalesce(F.col("hazmat"), F.lit(False))),
         line("DISCOUNT", -(F.col("disc_pct") * base), F.col("disc_rule_id").isNotNull()),
     )
-    has_base = F.col("base_rule_id").isNotNull()
+    # a base rule in force without an amount prices nothing; its version is still reported
+    has_base = F.col("base_rule_id").isNotNull() & F.col("base_amount").isNotNull()
     breakdown = F.when(has_base, F.filter(lines, lambda x: x.isNotNull())).otherwise(
         F.array().cast("array<struct<code:string,amount:decimal(18,2)>>")
     )
@@ -134,7 +136,9 @@ def price_quotes(q: DataFrame, segs: DataFrame) -> DataFrame:
         total.cast("decimal(18,2)").alias("total_usd"),
         "breakdown",
         F.col("base_version").alias("rule_version"),
-        (F.col("requested_at") + F.expr("INTERVAL 24 HOURS")).alias("valid_until"),
+        F.timestamp_micros(F.unix_micros("requested_at") + F.lit(int(QUOTE_TTL.total_seconds() * 1_000_000))).alias(
+            "valid_until"
+        ),
     )
 
 

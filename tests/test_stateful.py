@@ -241,3 +241,74 @@ def test_user_reduce_matches_plain_sum(spark):
     for k, s, v in rows:
         want[(k, s)] = want.get((k, s), 0) + v
     assert got == want
+
+
+def _cents(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def test_freight_quote_matches_brute_force(spark, data_root):
+    from quayside.plans import pricing as pr
+
+    data_dir = f"{data_root}/odd"
+    rules = pr.read_table(spark, data_dir, "rate_rules").collect()
+    quotes = pr.quotes(spark, data_dir).collect()
+
+    def in_force(kind, day, **scope):
+        cands = [
+            r for r in rules
+            if r.kind == kind and r.valid_from <= day and (r.valid_to is None or day < r.valid_to)
+            and all(getattr(r, k) == v for k, v in scope.items())
+        ]
+        return min(cands, key=lambda r: (-r.version, r.rule_id)) if cands else None
+
+    want = {}
+    for q in quotes:
+        d = q.sailing_date
+        base = in_force("BASE", d, origin=q.origin, dest=q.dest, container_type=q.container_type)
+        if base is None or base.amount is None:
+            want[q.quote_id] = (None, [], None if base is None else base.version)
+            continue
+        lines = [("BASE", _cents(base.amount))]
+        for kind in ["BAF", "CAF"]:
+            r = in_force(kind, d)
+            if r is not None:
+                lines.append((kind, _cents(r.pct * base.amount)))
+        r = in_force("PSS", d)
+        if r is not None:
+            lines.append(("PSS", _cents(r.amount)))
+        for port in [q.origin, q.dest]:
+            r = in_force("PORT", d, port=port)
+            if r is not None:
+                lines.append(("PORT", _cents(r.amount)))
+        r = in_force("HAZ", d)
+        if r is not None and q.hazmat:
+            lines.append(("HAZ", _cents(r.amount)))
+        r = in_force("DISCOUNT", d, tier=q.customer_tier) if q.customer_tier is not None else None
+        if r is not None:
+            lines.append(("DISCOUNT", -_cents(r.pct * base.amount)))
+        want[q.quote_id] = (sum(a for _, a in lines), lines, base.version)
+    got = {
+        r.quote_id: (r.total_usd, [(b.code, b.amount) for b in r.breakdown], r.rule_version)
+        for r in pr.freight_quote(spark, data_dir).collect()
+    }
+    assert got == want
+
+
+def test_saga_compensations_follow_the_states(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    states = el.booking_saga_state(spark, data_dir).collect()
+    cutoff = dt.datetime(2026, 1, 1) - dt.timedelta(hours=24)
+    want = set()
+    for s in states:
+        if s.state in ("FAILED", "COMPENSATING"):
+            for a in el.COMPENSATIONS.get(s.failure_reason, []):
+                want.add((s.booking_id, a, f"{s.failure_reason}_FAILED"))
+        elif s.state in ("INVENTORY_RESERVED", "PAID", "BOL_ISSUED") and s.last_event_ts < cutoff:
+            want.add((s.booking_id, "RELEASE_CONTAINER", "TIMEOUT"))
+            if s.state in ("PAID", "BOL_ISSUED"):
+                want.add((s.booking_id, "REFUND_PAYMENT", "TIMEOUT"))
+    got = {tuple(r) for r in el.saga_compensations(spark, data_dir).collect()}
+    assert got == want
