@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.asof import effective_segments, in_segment, maybe_broadcast
 from quayside.operators.ordered import prefix_max, rank_in_group
+from quayside.session import checkpoint_dir
 from quayside.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -43,6 +44,16 @@ def rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def loaded_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule segments computed once per run and broadcast after a size check.
+
+    A job joins them once per rule kind; checkpointing the small segment table (to the
+    session's checkpoint folder) means the rule table is read and reduced once, not per join.
+    """
+    checkpoint_dir(spark)
+    return maybe_broadcast(rule_segments(spark, data_dir).checkpoint(eager=True))
+
+
 def _lookup(q: DataFrame, segs: DataFrame, kind: str, on: dict, day: str, prefix: str) -> DataFrame:
     """Left-join the rule of ``kind`` in force on ``day`` whose scope matches ``on``."""
     s = segs.where(F.col("kind") == kind).select(
@@ -144,7 +155,7 @@ def price_quotes(q: DataFrame, segs: DataFrame) -> DataFrame:
 
 def freight_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote request priced from the versioned rules in force on its sailing date."""
-    segs = maybe_broadcast(rule_segments(spark, data_dir))
+    segs = loaded_segments(spark, data_dir)
     q = quotes(
         spark,
         data_dir,
@@ -155,7 +166,7 @@ def freight_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes that led to a booking classed VALID, EXPIRED or RATE_CHANGED at booking time."""
-    segs = maybe_broadcast(rule_segments(spark, data_dir))
+    segs = loaded_segments(spark, data_dir)
     q = quotes(spark, data_dir, ["quote_id", "booking_id", "origin", "dest", "container_type", "requested_at", "valid_until"])
     b = read_table(spark, data_dir, "bookings", ["booking_id", "created_at"])
     d = q.where(F.col("booking_id").isNotNull()).join(b, "booking_id")
