@@ -512,3 +512,13 @@ WHERE NOT EXISTS (SELECT 1 FROM bookings o
 ACTIVE_BOOKING_INDEX_SQL = """
 SELECT customer_id, booking_id, status, total FROM bookings WHERE status = 'CONFIRMED'
 """
+
+
+# --- stored table changes -------------------------------------------------------------------
+
+
+def store_deduplicated_bookings(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the bookings table without repeats of a request key to a new folder."""
+    from quayside.sources.sinks import write_new_table
+
+    write_new_table(dedup_keep_lowest(bookings(spark, data_dir), "request_key", "booking_id"), out_path)

@@ -850,3 +850,38 @@ WITH {_RECORDS_CTE}, history AS (
 )
 SELECT ROW_NUMBER() OVER (ORDER BY ts, kind, entity) AS seq, kind, entity, ts FROM timeline
 """
+
+
+# --- stored outputs -------------------------------------------------------------------------
+
+
+def store_erased_bookings(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the bookings table with personal fields of erased customers blanked."""
+    from quayside.sources.sinks import write_new_table
+
+    b = read_table(spark, data_dir, "bookings")
+    write_new_table(anonymize(b, erasure_requests(spark, data_dir), ["customer_name", "customer_email"]), out_path)
+
+
+def store_bookings_after_commands(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the bookings table with status and version after the applied commands."""
+    from quayside.sources.sinks import write_new_table
+
+    write_new_table(bookings_after_commands(spark, data_dir), out_path)
+
+
+def store_retained_log(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write a new log folder holding only the retained records, partitioned by topic."""
+    from quayside.sources.sinks import write_new_table
+
+    log = log_positions(event_log(spark, data_dir))
+    kept = retention(log, AS_OF, dt.timedelta(days=365), 50_000).drop("bytes", "_running")
+    write_new_table(kept.select(*log.columns), out_path, ["topic"])
+
+
+def append_status_audit(spark: SparkSession, data_dir: str, audit_path: str) -> None:
+    """Append state changes to the immutable audit table; rows already there are kept as is."""
+    from quayside.sources.sinks import append_new
+
+    rows = booking_status_audit(spark, data_dir).withColumn("month", F.trunc(F.to_date("ts"), "month"))
+    append_new(rows, audit_path, ["event_id"])

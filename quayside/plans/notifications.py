@@ -336,3 +336,23 @@ SELECT per.channel, per.attempts, per.notifications, per.ok / per.notifications
        per.p95_latency_ms, per.retries, COALESCE(dead.d, 0) / per.notifications AS dead_rate
 FROM per LEFT JOIN dead ON per.channel = dead.channel
 """
+
+
+# --- stored outputs -------------------------------------------------------------------------
+
+
+def store_routing(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """SEND rows into one queue folder per channel; QUIET rows kept in a deferred folder."""
+    from quayside.sources.sinks import append_new
+
+    routed = notification_routing(spark, data_dir)
+    append_new(routed.where(F.col("decision") == "SEND"), f"{out_dir}/queue", ["notification_id", "channel"], ["channel"])
+    append_new(routed.where(F.col("decision") == "QUIET"), f"{out_dir}/deferred", ["notification_id", "channel"])
+
+
+def store_dead_letters(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Deliveries that ran out of retries, appended once to the dead-letter folder."""
+    from quayside.sources.sinks import append_new
+
+    dead = notification_retry_schedule(spark, data_dir).where(F.col("outcome") == "DEAD")
+    append_new(dead, out_path, ["notification_id", "channel"])

@@ -456,3 +456,14 @@ SELECT q.quote_id, s.origin, s.dest, q.sailing_date, s.etd AT TIME ZONE 'UTC' AS
 FROM quote_log q JOIN s ON upper(trim(q.origin)) = s.origin AND upper(trim(q.dest)) = s.dest
  AND q.sailing_date = CAST(s.etd AT TIME ZONE 'UTC' AS DATE)
 """
+
+
+def append_issued_quotes(spark: SparkSession, data_dir: str, audit_path: str) -> None:
+    """Append priced quotes to the quote audit table, partitioned by request day, once each."""
+    from quayside.sources.sinks import append_new
+
+    priced = freight_quote(spark, data_dir)
+    days = quotes(spark, data_dir, ["quote_id", "requested_at"]).select(
+        "quote_id", F.to_date("requested_at").alias("day")
+    )
+    append_new(priced.join(days, "quote_id"), audit_path, ["day", "quote_id"], ["day"])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.plans.notifications import dispatch, known_zones, render, route
 from quayside.session import exists, use_utc
 from quayside.sources import schemas
+from quayside.sources.sinks import append_new
 from quayside.sources.tables import read_table
 
 
@@ -27,17 +28,6 @@ def notification_stream(spark: SparkSession, source_dir: str, files_per_batch: i
     return reader.parquet(source_dir)
 
 
-def _append_new(batch: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
-    fresh = batch
-    if exists(path):
-        stored = batch.sparkSession.read.parquet(path).select(*keys).distinct()
-        fresh = batch.join(stored, keys, "left_anti").select(*batch.columns)
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def dispatch_batch(data_dir: str, out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -49,15 +39,15 @@ def dispatch_batch(data_dir: str, out_dir: str):
         try:
             routed = route(requests, read_table(spark, data_dir, "user_prefs"), known_zones(spark)).persist()
             out = dispatch(routed, render(routed, read_table(spark, data_dir, "templates"))).persist()
-            _append_new(out.where(F.col("state") == "QUEUED"), f"{out_dir}/queue", ["notification_id", "channel"], ["channel"])
-            _append_new(out.where(F.col("state") == "DEFERRED"), f"{out_dir}/deferred", ["notification_id", "channel"])
-            _append_new(
+            append_new(out.where(F.col("state") == "QUEUED"), f"{out_dir}/queue", ["notification_id", "channel"], ["channel"])
+            append_new(out.where(F.col("state") == "DEFERRED"), f"{out_dir}/deferred", ["notification_id", "channel"])
+            append_new(
                 out.select("notification_id", "channel", "state", "reason").withColumn("batch_id", F.lit(batch_id)),
                 f"{out_dir}/status",
                 ["notification_id", "channel"],
                 ["channel"],
             )
-            _append_new(requests.select("notification_id"), processed, ["notification_id"])
+            append_new(requests.select("notification_id"), processed, ["notification_id"])
             out.unpersist()
             routed.unpersist()
         finally:

@@ -31,8 +31,9 @@ from quayside.plans.tracking import (
     accepted_history,
     validation_reason,
 )
-from quayside.session import exists, local_path, use_utc
+from quayside.session import local_path, use_utc
 from quayside.sources import schemas
+from quayside.sources.sinks import append_new
 
 REJECTS = ["NULL_TS", "NULL_POSITION", "LAT_RANGE", "LON_RANGE"]
 
@@ -47,29 +48,9 @@ def position_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 
 def _append_new(batch: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
-    """Append rows whose ``keys`` are not stored yet, clustered by the partition columns.
-
-    The anti-join reads only the stored partitions this micro-batch touches: their values are
-    collected first (a handful of days or months per batch, never rows), so partition pruning
-    keeps the cost of a batch independent of the size of the table.
-    """
-    spark = batch.sparkSession
-    fresh = batch
-    if exists(path):
-        stored = spark.read.parquet(path)
-        if partition_by:
-            first = partition_by[0]
-            touched = [r[0] for r in batch.select(first).distinct().collect()]
-            stored = stored.where(F.col(first).isin(touched))
-        fresh = batch.join(stored.select(*keys), keys, "left_anti").select(*batch.columns)
-    if partition_by:
-        fresh = fresh.repartition(*partition_by)
-    if "ts" in batch.columns and "container_id" in batch.columns:
-        fresh = fresh.sortWithinPartitions("container_id", "ts")
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Exactly-once append pruned to the partitions this micro-batch touches."""
+    sort_by = ["container_id", "ts"] if {"container_id", "ts"} <= set(batch.columns) else None
+    append_new(batch, path, keys, partition_by, sort_by)
 
 
 def _snapshot_versions(path: str) -> list[int]:
