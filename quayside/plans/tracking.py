@@ -121,14 +121,26 @@ def accepted_history(events: DataFrame) -> DataFrame:
     )
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
+def computed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted history computed from the raw events (one shuffle on container and time)."""
     cols = ["container_id", "ts", "lat", "lon", "status", "vessel_id", "event_id", "received_at", "partition", "offset"]
     return accepted_history(position_events(spark, data_dir, cols))
 
 
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted history as the downstream jobs read it: the stored, month-partitioned table.
+
+    Jobs over the history read it as a table, the way they read the ingest stream's output,
+    instead of re-aggregating the raw events (which the bucketed operators would otherwise do
+    once per branch).  The table is derived from ``position_events`` once per session and
+    source folder (see :func:`history_table`).
+    """
+    return history_table(spark, data_dir)
+
+
 def tracking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated, deduplicated position history (batch form of the ingest stream)."""
-    return history(spark, data_dir).select(*HISTORY_COLUMNS)
+    return computed_history(spark, data_dir).select(*HISTORY_COLUMNS)
 
 
 # --- the month-partitioned history table -------------------------------------------------

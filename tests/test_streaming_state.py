@@ -172,7 +172,7 @@ def test_geofence_entries_stream_equals_batch(spark, data_root, tmp_path):
 
     data_dir = f"{data_root}/odd"
     # one row per accepted (container, ts), in time order, over three files
-    hist = tr.history(spark, data_dir).select(
+    hist = tr.computed_history(spark, data_dir).select(
         "event_id", "container_id", "vessel_id", "ts", "received_at", "lat", "lon", "status", "partition", "offset"
     )
     src = tmp_path / "src"
