@@ -90,6 +90,13 @@ def first_per(df: DataFrame, key: str, order: list[str], cols: list[str]) -> Dat
 
 
 def booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid booking events, one per eventId, as a table derived once per session."""
+    from quayside.sources.derived import derived_table
+
+    return derived_table(spark, "booking-events", data_dir, lambda: decoded_booking_events(spark, data_dir))
+
+
+def decoded_booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid booking events, one per eventId (first by partition, offset)."""
     rec = topic_records(spark, data_dir, BOOKING_EVENTS)
     v = F.from_json("value", schemas.BOOKING_EVENT_VALUE)

@@ -32,7 +32,6 @@ from quayside.functions.geo import haversine_km, in_box
 from quayside.operators.asof import maybe_broadcast, version_intervals
 from quayside.operators.fold import keyed_fold
 from quayside.operators.ordered import neighbours, run_ids, top_n
-from quayside.session import scratch_path, use_utc
 from quayside.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -145,23 +144,17 @@ def tracking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the month-partitioned history table -------------------------------------------------
 
-_HISTORY_TABLES: dict[tuple[str, str], str] = {}
-
-
 def history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history stored as Parquet partitioned by month and sorted by container and time.
 
     Range reads filter on ``month`` and are pruned to the overlapping partitions.  The table
-    is written once per session and source folder, under the checkpoint location.
+    is derived from ``position_events`` once per session and source folder.
     """
-    use_utc(spark)
-    key = (spark.sparkContext.applicationId, data_dir)
-    path = _HISTORY_TABLES.get(key)
-    if path is None:
-        path = scratch_path(spark, "position-history")
-        write_history(tracking_ingest(spark, data_dir), path)
-        _HISTORY_TABLES[key] = path
-    return spark.read.parquet(path)
+    from quayside.sources.derived import derived_table
+
+    return derived_table(
+        spark, "position-history", data_dir, lambda: tracking_ingest(spark, data_dir), write_history
+    )
 
 
 def write_history(hist: DataFrame, path: str, mode: str = "errorifexists") -> None:
