@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from quayside.functions.geo import haversine_km, in_box
 from quayside.operators.asof import maybe_broadcast, version_intervals
 from quayside.operators.fold import keyed_fold
-from quayside.operators.ordered import neighbours, run_ids, top_n
+from quayside.operators.ordered import neighbours, prefix_max, run_ids, top_n
 from quayside.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -715,10 +715,69 @@ def first_unique(rows: DataFrame) -> DataFrame:
     return keyed_fold(rows, ["vessel_id"], ["ts", "container_id"], first_unique_step, schema)
 
 
+# Later than any event time: stands for "never" (a container not yet seen twice).
+NEVER = dt.datetime(9999, 12, 31, tzinfo=UTC)
+
+
+def first_unique_segments(rows: DataFrame) -> DataFrame:
+    """First-unique answers per vessel without a sequential pass over a vessel's reports.
+
+    Order reports by (ts, container_id).  Container c, first seen at f and seen again at s
+    (never, if not), is unique on [f, s).  After a report at position i the answer is the
+    container with the earliest f whose [f, s) holds i.  Containers first seen before c
+    cover everything from f up to M, the latest of their second sightings, so c is the
+    answer exactly on [max(f, M), s); these segments do not overlap.  Each report then takes
+    the segment with the latest start at or before it (a bucketed running maximum, parallel
+    even for a vessel with most of the reports) and keeps it when it ends after the report.
+    """
+    order = F.struct("ts", "container_id")
+    firsts = top_n(rows.select("vessel_id", "container_id", "ts"), ["vessel_id", "container_id"], [F.col("ts")], 2)
+    per = firsts.groupBy("vessel_id", "container_id").agg(
+        F.max(F.when(F.col("r") == 1, F.struct("ts", "container_id"))).alias("f"),
+        F.max(F.when(F.col("r") == 2, F.struct("ts", "container_id"))).alias("s"),
+    )
+    never = F.struct(F.lit(NEVER).cast("timestamp").alias("ts"), F.lit("").alias("container_id"))
+    per = per.withColumn("s", F.coalesce(F.col("s"), never))
+    # containers per vessel are few next to its reports: one window per vessel over them
+    earlier = Window.partitionBy("vessel_id").orderBy("f").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.withColumn("m", F.max("s").over(earlier))
+    start = F.when(F.col("m").isNull() | (F.col("m") < F.col("f")), F.col("f")).otherwise(F.col("m"))
+    segments = per.select("vessel_id", start.alias("at"), F.col("s").alias("until"), "container_id").where(
+        F.col("at") < F.col("until")
+    )
+    seg_rows = segments.select(
+        "vessel_id",
+        F.col("at.ts").alias("ts"),
+        F.col("at.container_id").alias("tie"),
+        F.lit(0).alias("kind"),
+        F.lit(None).cast("string").alias("container_id"),
+        F.struct(F.col("at").alias("at"), F.col("until").alias("until"), F.col("container_id").alias("c")).alias("seg"),
+    )
+    rep_rows = rows.select(
+        "vessel_id",
+        "ts",
+        F.col("container_id").alias("tie"),
+        F.lit(1).alias("kind"),
+        "container_id",
+        F.lit(None).cast(seg_rows.schema["seg"].dataType).alias("seg"),
+    )
+    d = prefix_max(
+        seg_rows.unionByName(rep_rows),
+        ["vessel_id"],
+        [F.col("ts"), F.col("tie"), F.col("kind")],
+        F.date_trunc("day", F.col("ts")),
+        F.col("seg"),
+        "latest",
+    )
+    here = F.struct(F.col("ts"), F.col("tie").alias("container_id"))
+    answer = F.when(F.col("latest").isNotNull() & (here < F.col("latest.until")), F.col("latest.c"))
+    return d.where(F.col("kind") == 1).select("vessel_id", "ts", "container_id", answer.alias("first_unique"))
+
+
 def first_single_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel, after each report, the earliest container that has reported exactly once."""
     hist = history(spark, data_dir).where(F.col("vessel_id").isNotNull()).select("vessel_id", "ts", "container_id")
-    return first_unique(hist)
+    return first_unique_segments(hist)
 
 
 # --- attention list ------------------------------------------------------------------------

@@ -312,3 +312,23 @@ def test_saga_compensations_follow_the_states(spark, data_root):
                 want.add((s.booking_id, "REFUND_PAYMENT", "TIMEOUT"))
     got = {tuple(r) for r in el.saga_compensations(spark, data_dir).collect()}
     assert got == want
+
+
+def test_first_unique_segments_match_the_fold(spark, data_root):
+    rng = random.Random(9)
+    rows = [("V1" if rng.random() < 0.8 else "V2", at(i * 500 + rng.randint(0, 3)), rng.choice("abcdefghij")) for i in range(400)]
+    rows = list({(v, t, c): None for v, t, c in rows})
+    df = spark.createDataFrame(rows, "vessel_id string, ts timestamp, container_id string")
+    got = {(r.vessel_id, r.ts, r.container_id): r.first_unique for r in tr.first_unique_segments(df).collect()}
+    want = {(r.vessel_id, r.ts, r.container_id): r.first_unique for r in tr.first_unique(df).collect()}
+    assert got == want
+    example = spark.createDataFrame(
+        [("V", at(i), c) for i, c in enumerate(["a", "b", "a", "b", "c"])], "vessel_id string, ts timestamp, container_id string"
+    )
+    got = [r.first_unique for r in tr.first_unique_segments(example).orderBy("ts").collect()]
+    assert got == ["a", "a", "b", None, "c"]
+    data_dir = f"{data_root}/odd"
+    hist = tr.history(spark, data_dir).where("vessel_id is not null").select("vessel_id", "ts", "container_id")
+    a = {tuple(r) for r in tr.first_unique_segments(hist).collect()}
+    b = {tuple(r) for r in tr.first_unique(hist).collect()}
+    assert a == b
