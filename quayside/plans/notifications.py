@@ -120,14 +120,14 @@ def fill_placeholders(template, params) -> F.Column:
     )
 
 
-def render(routed: DataFrame, templates: DataFrame) -> DataFrame:
-    """Template choice and filled texts for each SEND row.
+def render_routed(routed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Every routed row with its decision, and template choice and texts for SEND rows.
 
     Active templates with the request's template_id and channel are looked up in the user's
     locale, else in en-GB; the highest version wins, and its B variant is used for odd
     notification ids when it exists, otherwise A.  No such row gives NO_TEMPLATE.
     """
-    send = routed.where(F.col("decision") == "SEND").withColumn("want_locale", normalize_locale(F.col("locale")))
+    send = routed.withColumn("want_locale", normalize_locale(F.col("locale")))
     t = templates.where(F.col("active")).select(
         "template_id", "channel", F.col("locale").alias("t_locale"), "version", "variant", "subject", "body"
     )
@@ -149,35 +149,38 @@ def render(routed: DataFrame, templates: DataFrame) -> DataFrame:
     use_b = odd & F.col("b").isNotNull()
     chosen = F.when(use_b, F.col("b")).otherwise(F.col("a"))
     variant = F.when(chosen.isNull(), F.lit(None)).when(use_b, F.lit("B")).otherwise(F.lit("A"))
-    rendered = chosen.isNotNull()
+    rendered = chosen.isNotNull() & (F.col("decision") == "SEND")
     return d.select(
         "notification_id",
         "channel",
+        "decision",
         F.when(rendered, "RENDERED").otherwise("NO_TEMPLATE").alias("status"),
         F.when(rendered, F.col("use_locale")).otherwise(F.col("want_locale")).alias("locale"),
-        chosen["version"].alias("version"),
-        variant.alias("variant"),
+        F.when(rendered, chosen["version"]).alias("version"),
+        F.when(rendered, variant).alias("variant"),
         F.when(rendered, fill_placeholders(chosen["subject"], F.col("params"))).alias("subject"),
         F.when(rendered, fill_placeholders(chosen["body"], F.col("params"))).alias("body"),
     )
 
 
+def render(routed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Template choice and filled texts for each SEND row."""
+    return render_routed(routed, templates).where(F.col("decision") == "SEND").drop("decision")
+
+
 def notification_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Template choice and escaped placeholder filling for every SEND decision."""
     return render(_routed(spark, data_dir), read_table(spark, data_dir, "templates"))
 
 
-def dispatch(routed: DataFrame, rendered: DataFrame) -> DataFrame:
-    """QUEUED, DEFERRED or SKIPPED per (notification, channel) with the texts to send."""
-    d = routed.select("notification_id", "channel", "decision").join(
-        rendered.select("notification_id", "channel", F.col("status").alias("r_status"), "subject", "body"),
-        ["notification_id", "channel"],
-        "left",
-    )
+def dispatch(rendered: DataFrame) -> DataFrame:
+    """QUEUED, DEFERRED or SKIPPED per (notification, channel) with the texts to send.
+
+    ``rendered`` is :func:`render_routed` output: every routed row, rendered where it is SEND.
+    """
+    d = rendered.withColumnRenamed("status", "r_status")
     queued = (F.col("decision") == "SEND") & (F.col("r_status") == "RENDERED")
-    state = (
-        F.when(queued, "QUEUED").when(F.col("decision") == "QUIET", "DEFERRED").otherwise("SKIPPED")
-    )
+    state = F.when(queued, "QUEUED").when(F.col("decision") == "QUIET", "DEFERRED").otherwise("SKIPPED")
     reason = F.when((F.col("decision") == "SEND") & (F.col("r_status") == "NO_TEMPLATE"), "NO_TEMPLATE").otherwise(
         F.col("decision")
     )
@@ -193,8 +196,7 @@ def dispatch(routed: DataFrame, rendered: DataFrame) -> DataFrame:
 
 def notification_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every routed channel message queued, deferred for quiet hours, or skipped with a reason."""
-    routed = _routed(spark, data_dir)
-    return dispatch(routed, render(routed, read_table(spark, data_dir, "templates")))
+    return dispatch(render_routed(_routed(spark, data_dir), read_table(spark, data_dir, "templates")))
 
 
 # --- delivery attempts ---------------------------------------------------------------------

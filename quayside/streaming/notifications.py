@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans.notifications import dispatch, known_zones, render, route
+from quayside.plans.notifications import dispatch, known_zones, render_routed, route
 from quayside.session import exists, use_utc
 from quayside.sources import schemas
 from quayside.sources.sinks import append_new
@@ -38,7 +38,7 @@ def dispatch_batch(data_dir: str, out_dir: str):
         requests = requests.persist()
         try:
             routed = route(requests, read_table(spark, data_dir, "user_prefs"), known_zones(spark)).persist()
-            out = dispatch(routed, render(routed, read_table(spark, data_dir, "templates"))).persist()
+            out = dispatch(render_routed(routed, read_table(spark, data_dir, "templates"))).persist()
             append_new(out.where(F.col("state") == "QUEUED"), f"{out_dir}/queue", ["notification_id", "channel"], ["channel"])
             append_new(out.where(F.col("state") == "DEFERRED"), f"{out_dir}/deferred", ["notification_id", "channel"])
             append_new(
