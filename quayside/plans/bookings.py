@@ -286,11 +286,18 @@ def store_bookings_with_outbox(b: DataFrame, path: str) -> None:
     Bookings already stored under ``path`` keep their event; a rerun adds events only for
     bookings not yet in the outbox.
     """
+    from quayside.sources.sinks import append_new
+
     ev = outbox_events(b).select(
         F.col("outbox_id").alias("booking_id"),
         F.struct("outbox_id", "topic", "key", "payload", "created_at", "processed_at").alias("outbox"),
     )
-    b.join(ev, "booking_id").write.mode("append").parquet(path)
+    append_new(b.join(ev, "booking_id"), path, ["booking_id"])
+
+
+def read_outbox(spark: SparkSession, path: str) -> DataFrame:
+    """The outbox rows stored with the bookings."""
+    return spark.read.parquet(path).select("outbox.*")
 
 
 RELAY_PARTITIONS = 12

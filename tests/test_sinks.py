@@ -36,3 +36,27 @@ def test_appends_are_exactly_once(spark, data_root, tmp_path):
     dead = nt.notification_retry_schedule(spark, d).where(F.col("outcome") == "DEAD").count()
     assert spark.read.parquet(str(tmp_path / "dlt")).count() == dead
     assert spark.read.parquet(str(tmp_path / "quotes")).count() == pr.quotes(spark, d).count()
+
+
+def test_bookings_with_outbox_commit_together_once(spark, data_root, tmp_path):
+    d = f"{data_root}/odd"
+    path = str(tmp_path / "bookings_outbox")
+    books = bk.bookings(spark, d)
+    bk.store_bookings_with_outbox(books.where("booking_id % 2 = 0"), path)
+    bk.store_bookings_with_outbox(books, path)  # a rerun over all bookings adds only the missing ones
+    bk.store_bookings_with_outbox(books, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == books.count() == stored.select("booking_id").distinct().count()
+    outbox = bk.read_outbox(spark, path)
+    assert outbox.count() == outbox.select("key").distinct().count() == books.count()
+
+
+def test_mark_idle_update_count(spark, data_root, tmp_path):
+    from quayside.plans import tracking as tr
+
+    d = f"{data_root}/odd"
+    matched = tr.mark_idle_and_store(spark, d, str(tmp_path / "containers"))
+    assert matched == tr.mark_idle_containers(spark, d).where("matched").count()
+    stored = spark.read.parquet(str(tmp_path / "containers"))
+    assert stored.count() == tr.read_table(spark, d, "containers").count()
+    assert stored.where("status = 'IDLE'").count() >= matched
