@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from quayside.functions.geo import haversine_km, in_box
 from quayside.operators.asof import maybe_broadcast, version_intervals
 from quayside.operators.fold import keyed_fold
-from quayside.operators.ordered import neighbours, prefix_max, run_ids, top_n
+from quayside.operators.ordered import neighbours, prefix_max, prefix_sum, run_ids, top_n
 from quayside.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -667,6 +667,14 @@ def token_bucket_step(capacity: int, refill_s: float):
 def token_bucket(
     hist: DataFrame, key: str = "container_id", capacity: int = RATE_LIMIT_CAPACITY, refill_s: float = RATE_LIMIT_REFILL_S
 ) -> DataFrame:
+    """Admit or throttle each (key, ts) event with a per-key token bucket, in event time.
+
+    A gap of at least ``capacity * refill_s`` seconds refills the bucket completely whatever
+    it held, so the bucket's history restarts there.  Each key's timeline is cut at those
+    gaps (found with the bucketed previous-row operator) and every piece is folded on its
+    own: a chatty tracker that pauses now and then is spread over many tasks, and the result
+    is exactly the single sequential fold.
+    """
     schema = StructType(
         [
             StructField("container_id", StringType()),
@@ -675,7 +683,18 @@ def token_bucket(
         ]
     )
     rows = hist.select(F.col(key).alias("container_id"), "ts", F.unix_micros("ts").alias("_us"))
-    return keyed_fold(rows, ["container_id"], ["ts"], token_bucket_step(capacity, refill_s), schema)
+    full_after_us = int(capacity * refill_s * 1_000_000)
+    bucket = F.date_trunc("hour", F.col("ts"))
+    rows = neighbours(rows, ["container_id"], ["ts"], bucket, prev_cols=["_us"])
+    restart = (F.col("prev__us").isNull() | (F.col("_us") - F.col("prev__us") >= full_after_us)).cast("long")
+    rows = prefix_sum(rows, ["container_id"], [F.col("ts")], bucket, restart, "_piece")
+    return keyed_fold(
+        rows.select("container_id", "_piece", "ts", "_us"),
+        ["container_id", "_piece"],
+        ["ts"],
+        token_bucket_step(capacity, refill_s),
+        schema,
+    )
 
 
 def device_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
