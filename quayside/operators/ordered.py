@@ -7,12 +7,16 @@ each (key, bucket), and stitch buckets together through a small per-bucket summa
 size grows with the number of buckets, not rows:
 
 * :func:`neighbours`  previous / next row values (``lag`` / ``lead``) per key.
-* :func:`prefix_sum`  running sum per key (inclusive), used for run ids, byte budgets and
-  running totals.
+* :func:`prefix_sum`  running sum per key (inclusive), used for byte budgets, offsets and
+  running totals; :func:`prefix_max` the running maximum, used for as-of lookups.
+* :func:`run_ids`  gaps and islands: run numbers of equal consecutive values, in one pass.
 * :func:`global_positions`  1-based position of every row in one global order, from a
-  range-partitioned sort and per-partition counts.
+  range-partitioned sort and per-partition counts; :func:`exact_percentile` and
+  :func:`rank_in_group` build on it.
 * :func:`top_n`  first N rows per group; Spark inserts a partial group limit before the
   shuffle, so a hot group sends at most N rows per map task.
+* :func:`salted_aggregate`  two-stage aggregation through sub-keys for aggregates that
+  have no map-side combine of their own.
 
 Orders must be total within a key (add a unique tie-breaker), otherwise ``lag`` and the
 bucket summaries may disagree on which row comes first.

@@ -265,7 +265,7 @@ def ingest_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skewed_keys_report(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Containers and vessels holding more than ``min_share`` of all log positions."""
+    """Containers and vessels holding more than 1% of all log positions (hot keys to sub-key)."""
     ev = log_positions(position_events(spark, data_dir, ["partition", "offset", "container_id", "vessel_id"]))
     # one number comes back to the driver; the shares are then a plain projection
     n = ev.count()
