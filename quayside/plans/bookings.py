@@ -529,3 +529,19 @@ def store_deduplicated_bookings(spark: SparkSession, data_dir: str, out_path: st
     from quayside.sources.sinks import write_new_table
 
     write_new_table(dedup_keep_lowest(bookings(spark, data_dir), "request_key", "booking_id"), out_path)
+
+BOOKING_REQUEST_REPLAYS_SQL = """
+WITH RECURSIVE keyed AS (
+  SELECT booking_id, request_key, created_at,
+         ROW_NUMBER() OVER (PARTITION BY request_key ORDER BY created_at, booking_id) AS i
+  FROM bookings WHERE request_key IS NOT NULL
+), walk(request_key, i, booking_id, stored_id, expiry) AS (
+  SELECT request_key, i, booking_id, booking_id, created_at + INTERVAL 24 HOUR FROM keyed WHERE i = 1
+  UNION ALL
+  SELECT k.request_key, k.i, k.booking_id,
+         CASE WHEN k.created_at <= w.expiry THEN w.stored_id ELSE k.booking_id END,
+         CASE WHEN k.created_at <= w.expiry THEN w.expiry ELSE k.created_at + INTERVAL 24 HOUR END
+  FROM walk w JOIN keyed k ON k.request_key = w.request_key AND k.i = w.i + 1
+)
+SELECT booking_id, request_key, stored_id AS answered_by, stored_id <> booking_id AS replay FROM walk
+"""

@@ -892,3 +892,67 @@ def append_status_audit(spark: SparkSession, data_dir: str, audit_path: str) ->
 
     rows = booking_status_audit(spark, data_dir).withColumn("month", F.trunc(F.to_date("ts"), "month"))
     append_new(rows, audit_path, ["event_id"])
+
+BOOKING_SAGA_STATE_SQL = f"""
+WITH RECURSIVE {_BOOKING_EVENTS_CTE}, seq AS (
+  SELECT booking_id, type, ts, reason_raw AS reason,
+         ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY ts NULLS FIRST, event_id) AS i
+  FROM (SELECT e.*, d.reason_raw FROM events e JOIN (
+          SELECT "partition", "offset",
+                 CASE WHEN json_type(value, '$.reason') = 'VARCHAR' THEN json_extract_string(value, '$.reason') END AS reason_raw
+          FROM records WHERE topic = 'booking-events' AND json_valid(value)) d
+        ON e."partition" = d."partition" AND e."offset" = d."offset")
+), moves(src, dst) AS (
+  VALUES (NULL, 'CREATED'), ('CREATED', 'INVENTORY_RESERVED'), ('INVENTORY_RESERVED', 'PAID'),
+         ('PAID', 'BOL_ISSUED'), ('BOL_ISSUED', 'CONFIRMED'), ('CREATED', 'FAILED'),
+         ('INVENTORY_RESERVED', 'FAILED'), ('PAID', 'FAILED'), ('BOL_ISSUED', 'FAILED'),
+         ('FAILED', 'COMPENSATING'), ('FAILED', 'CANCELLED'), ('COMPENSATING', 'CANCELLED')
+), walk(booking_id, i, state, last_event_ts, failure_reason, illegal_events) AS (
+  SELECT booking_id, i,
+         CASE WHEN type = 'CREATED' THEN type END,
+         CASE WHEN type = 'CREATED' THEN ts END,
+         CAST(NULL AS VARCHAR),
+         CAST(CASE WHEN type = 'CREATED' THEN 0 ELSE 1 END AS BIGINT)
+  FROM seq WHERE i = 1
+  UNION ALL
+  SELECT s.booking_id, s.i,
+         CASE WHEN m.dst IS NOT NULL THEN s.type ELSE w.state END,
+         CASE WHEN m.dst IS NOT NULL THEN s.ts ELSE w.last_event_ts END,
+         CASE WHEN m.dst = 'FAILED' THEN s.reason ELSE w.failure_reason END,
+         w.illegal_events + CASE WHEN m.dst IS NULL THEN 1 ELSE 0 END
+  FROM walk w
+  JOIN seq s ON s.booking_id = w.booking_id AND s.i = w.i + 1
+  LEFT JOIN moves m ON m.src IS NOT DISTINCT FROM w.state AND m.dst = s.type
+)
+SELECT booking_id, state, last_event_ts, failure_reason, illegal_events FROM walk
+QUALIFY ROW_NUMBER() OVER (PARTITION BY booking_id ORDER BY i DESC) = 1
+"""
+
+BOOKING_VERSIONED_CHANGES_SQL = f"""
+WITH RECURSIVE {_RECORDS_CTE}, cmds AS (
+  SELECT CAST(json_extract(jv, '$.commandId') AS BIGINT) AS command_id,
+         CAST(json_extract(jv, '$.bookingId') AS BIGINT) AS booking_id,
+         CAST(json_extract(jv, '$.expectedVersion') AS INTEGER) AS expected_version,
+         TRY_CAST(json_extract_string(jv, '$.requestedAt') AS TIMESTAMPTZ) AS requested_at,
+         "partition", "offset"
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM records WHERE topic = 'booking-commands')
+  WHERE json_type(jv, '$.commandId') IN {_INT} AND json_type(jv, '$.bookingId') IN {_INT}
+    AND json_type(jv, '$.expectedVersion') IN {_INT} AND json_type(jv, '$.newStatus') = 'VARCHAR'
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY command_id ORDER BY "partition", "offset") = 1
+), seq AS (
+  SELECT c.*, b.version AS stored_version, b.booking_id IS NOT NULL AS known,
+         ROW_NUMBER() OVER (PARTITION BY c.booking_id ORDER BY c.requested_at NULLS FIRST, c.command_id) AS i
+  FROM cmds c LEFT JOIN bookings b ON b.booking_id = c.booking_id
+), walk(booking_id, i, command_id, outcome, version) AS (
+  SELECT booking_id, i, command_id,
+         CASE WHEN NOT known THEN 'UNKNOWN_BOOKING' WHEN expected_version = stored_version THEN 'APPLIED' ELSE 'CONFLICT' END,
+         CASE WHEN NOT known THEN NULL WHEN expected_version = stored_version THEN stored_version + 1 ELSE stored_version END
+  FROM seq WHERE i = 1
+  UNION ALL
+  SELECT s.booking_id, s.i, s.command_id,
+         CASE WHEN NOT s.known THEN 'UNKNOWN_BOOKING' WHEN s.expected_version = w.version THEN 'APPLIED' ELSE 'CONFLICT' END,
+         CASE WHEN NOT s.known THEN NULL WHEN s.expected_version = w.version THEN w.version + 1 ELSE w.version END
+  FROM walk w JOIN seq s ON s.booking_id = w.booking_id AND s.i = w.i + 1
+)
+SELECT command_id, booking_id, outcome, CAST(version AS INTEGER) AS version_after FROM walk
+"""

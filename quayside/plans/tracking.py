@@ -1103,3 +1103,57 @@ SELECT ts, lat, lon, status, vessel_id FROM history
 WHERE container_id = 'RJQU6249997' AND ts > TIMESTAMP '2025-11-15'
 ORDER BY ts LIMIT 50
 """
+
+FIRST_SINGLE_REPORT_SQL = f"""
+WITH {_HISTORY_CTE}, reports AS (
+  SELECT vessel_id, ts, container_id FROM history WHERE vessel_id IS NOT NULL
+)
+SELECT r.vessel_id, r.ts, r.container_id,
+  (SELECT s.container_id
+   FROM (SELECT h.container_id, MIN(h.ts) AS first_ts, COUNT(*) AS n
+         FROM reports h
+         WHERE h.vessel_id = r.vessel_id
+           AND (h.ts < r.ts OR (h.ts = r.ts AND h.container_id <= r.container_id))
+         GROUP BY h.container_id) s
+   WHERE s.n = 1
+   ORDER BY s.first_ts, s.container_id
+   LIMIT 1) AS first_unique
+FROM reports r
+"""
+
+# Token bucket in micro-units: one token = 600,000,000 units, one unit refilled per microsecond.
+DEVICE_RATE_LIMIT_SQL = f"""
+WITH RECURSIVE {_HISTORY_CTE}, seq AS (
+  SELECT container_id, ts, epoch_us(ts) AS us,
+         ROW_NUMBER() OVER (PARTITION BY container_id ORDER BY ts) AS i
+  FROM history
+), walk(container_id, i, ts, us, tokens, admitted) AS (
+  SELECT container_id, i, ts, us, 3000000000 - 600000000, true FROM seq WHERE i = 1
+  UNION ALL
+  SELECT s.container_id, s.i, s.ts, s.us,
+         least(3000000000, w.tokens + (s.us - w.us))
+           - CASE WHEN least(3000000000, w.tokens + (s.us - w.us)) >= 600000000 THEN 600000000 ELSE 0 END,
+         least(3000000000, w.tokens + (s.us - w.us)) >= 600000000
+  FROM walk w JOIN seq s ON s.container_id = w.container_id AND s.i = w.i + 1
+)
+SELECT container_id, ts, admitted FROM walk
+"""
+
+SNAPSHOT_UPSERT_SQL = """
+WITH RECURSIVE arrivals AS (
+  SELECT container_id, lat, lon, ts,
+         ROW_NUMBER() OVER (PARTITION BY container_id ORDER BY received_at, "partition", "offset") AS i
+  FROM (SELECT * FROM position_events
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY "partition", "offset" ORDER BY received_at) = 1)
+), walk(container_id, i, lat, lon, ts) AS (
+  SELECT container_id, i, lat, lon, ts FROM arrivals WHERE i = 1
+  UNION ALL
+  SELECT a.container_id, a.i,
+         CASE WHEN a.ts IS NOT NULL AND w.ts IS NOT NULL AND a.ts > w.ts THEN a.lat ELSE w.lat END,
+         CASE WHEN a.ts IS NOT NULL AND w.ts IS NOT NULL AND a.ts > w.ts THEN a.lon ELSE w.lon END,
+         CASE WHEN a.ts IS NOT NULL AND w.ts IS NOT NULL AND a.ts > w.ts THEN a.ts ELSE w.ts END
+  FROM walk w JOIN arrivals a ON a.container_id = w.container_id AND a.i = w.i + 1
+)
+SELECT container_id, lat, lon, ts AT TIME ZONE 'UTC' AS ts FROM walk
+QUALIFY ROW_NUMBER() OVER (PARTITION BY container_id ORDER BY i DESC) = 1
+"""
