@@ -358,3 +358,32 @@ def store_dead_letters(spark: SparkSession, data_dir: str, out_path: str) -> Non
 
     dead = notification_retry_schedule(spark, data_dir).where(F.col("outcome") == "DEAD")
     append_new(dead, out_path, ["notification_id", "channel"])
+
+NOTIFICATION_ROUTING_SQL = """
+WITH requests AS (
+  SELECT * FROM notifications QUALIFY ROW_NUMBER() OVER (PARTITION BY notification_id ORDER BY created_at) = 1
+), fanned AS (
+  SELECT DISTINCT r.notification_id, r.user_id, r.created_at, upper(trim(c)) AS channel
+  FROM requests r, UNNEST(r.channels) AS t(c)
+), zones AS (SELECT name FROM pg_timezone_names()
+), local AS (
+  SELECT f.*, p.email, p.sms, p.push, p.quiet_from, p.quiet_to,
+         timezone(COALESCE(z.name, 'UTC'), f.created_at) AS lt
+  FROM fanned f
+  LEFT JOIN user_prefs p ON p.user_id = f.user_id
+  LEFT JOIN zones z ON z.name = p.timezone
+), timed AS (
+  SELECT *, hour(lt) * 3600 + minute(lt) * 60 + second(lt) AS secs FROM local
+)
+SELECT notification_id, user_id, channel,
+  CASE
+    WHEN channel NOT IN ('EMAIL', 'SMS', 'PUSH', 'WS') THEN 'INVALID'
+    WHEN (channel = 'EMAIL' AND email = false) OR (channel = 'SMS' AND sms = false)
+      OR (channel = 'PUSH' AND push = false) THEN 'OPTED_OUT'
+    WHEN quiet_from IS NOT NULL AND quiet_to IS NOT NULL AND quiet_from <> quiet_to AND (
+      CASE WHEN quiet_from < quiet_to THEN secs >= quiet_from AND secs < quiet_to
+           ELSE secs >= quiet_from OR secs < quiet_to END) THEN 'QUIET'
+    ELSE 'SEND'
+  END AS decision
+FROM timed
+"""
