@@ -87,8 +87,8 @@ def signatures(docs: DataFrame, words: int = 3) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def _tile_pairs(keys: np.ndarray, ids: np.ndarray, least: float, sure: float) -> Iterator[tuple[int, int]]:
-    """Pairs that look alike; those already joined by pairs that are surely alike are left out."""
+def _tile_pairs(keys: np.ndarray, ids: np.ndarray, least: float, sure: float) -> Iterator[tuple[int, int, int]]:
+    """Pairs that look alike, with the number of equal signature bytes; those already joined by pairs that are surely alike are left out."""
     alike = (keys[:, None, :] == keys[None, :, :]).mean(axis=2)
     a, b = np.nonzero(np.triu(alike >= least, 1))
     leader = list(range(len(ids)))
@@ -101,13 +101,14 @@ def _tile_pairs(keys: np.ndarray, ids: np.ndarray, least: float, sure: float) ->
     for k in np.argsort(-alike[a, b], kind="stable"):
         x, y = top(int(a[k])), top(int(b[k]))
         if x != y:
-            yield (int(ids[a[k]]), int(ids[b[k]])) if ids[a[k]] > ids[b[k]] else (int(ids[b[k]]), int(ids[a[k]]))
+            one, other = int(ids[a[k]]), int(ids[b[k]])
+            yield max(one, other), min(one, other), round(alike[a[k], b[k]] * VALUES)
             if alike[a[k], b[k]] >= sure:
                 leader[max(x, y)] = min(x, y)
 
 
 def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (high, low) of classes that some tree brings together and whose signatures look alike."""
+    """Pairs (high, low) of classes that some tree brings together and whose signatures look alike, and how much so."""
     least, sure = similarity - 0.16, min(1.0, similarity + 0.11)
 
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +131,7 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
             trees = np.concatenate([held_trees, batch.column("tree").to_numpy()])
             same = (trees[1:] == trees[:-1]) & (keys[1:, :DEPTH] == keys[:-1, :DEPTH]).all(axis=1)
             edges = np.concatenate([[0], np.flatnonzero(~same) + 1, [len(ids)]])
-            pairs: list[tuple[int, int]] = []
+            pairs: list[tuple[int, int, int]] = []
             for a, b in zip(edges, edges[1:]):
                 at = a
                 while b - at > 1:
@@ -142,12 +143,12 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
             # The last region may go on in the next batch, together with its last half tile.
             keep = max(edges[-2], len(ids) - TILE // 2)
             held_keys, held_ids, held_trees = keys[keep:], ids[keep:], trees[keep:]
-            found = np.array(sorted(set(pairs)), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_pydict({"high": pa.array(found[:, 0]), "low": pa.array(found[:, 1])})
+            found = np.array(sorted(set(pairs)), np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_pydict({c: pa.array(found[:, i]) for i, c in enumerate(("high", "low", "alike"))})
 
     rows = stored(classes.select("doc_id", "signature").mapInArrow(orders, "tree int, key binary, doc_id long"), "forest")
     dealt = rows.repartitionByRange("tree", "key").sortWithinPartitions("tree", "key", "doc_id")
-    return dealt.mapInArrow(neighbours, "high long, low long").distinct()
+    return dealt.mapInArrow(neighbours, "high long, low long, alike long").distinct()
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, similarity: int, words: int) -> DataFrame:
@@ -214,15 +215,15 @@ def group_duplicates(docs: DataFrame, similarity: int = 80, words: int = 5) -> D
     known = signed.where("signature IS NOT NULL AND doc_id IS NOT NULL")
     classes = stored(known.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.count(F.lit(1)).alias("copies")), "classes")
     pairs = stored(candidate_pairs(classes, similarity / 100), "forest-pairs")
-    # Most groups hold together by each member's lowest partner; only pairs between groups are left then.
-    first = confirm(pairs.groupBy("high").agg(F.min("low").alias("low")), docs, similarity, words)
-    links = stored(first, "links")
+    # Most groups hold together by each member's most similar partner; only pairs between groups are left then.
+    best = lambda one, other: pairs.groupBy(one).agg(F.max_by(other, F.struct("alike", other)).alias(other)).select("high", "low")
+    tried = stored(best("high", "low").unionByName(best("low", "high")).distinct(), "best-pairs")
+    links = stored(confirm(tried, docs, similarity, words), "links")
     joined = stored(components(links), "first-components")
     of = lambda side: joined.select(F.col("doc_id").alias(side), F.col("component_id").alias(f"{side}_component"))
     apart = pairs.join(of("high"), "high", "left").join(of("low"), "low", "left").where(
         F.coalesce("high_component", "high") != F.coalesce("low_component", "low")
     )
-    tried = pairs.groupBy("high").agg(F.min("low").alias("low"))
     rest = stored(apart.select("high", "low").join(tried, ["high", "low"], "left_anti"), "rest-pairs")
     more = stored(confirm(rest, docs, similarity, words), "more-links")
     joined = stored(components(links.unionByName(more)), "groups") if more.count() else joined
