@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quayside.llm.scan import UnitCache, chunks, token_units
 from quayside.llm.token_ids import read_definition, tokenizer_path
 
-_SPACE = r"[\x09-\x0D\x20\x85\xA0  -     　]"
+_SPACE = r"[\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 _SOLID = _SPACE.replace("[", "[^", 1)
 _PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?{_SOLID[:-1]}\p{{L}}\p{{N}}]+|{_SPACE}+(?!{_SOLID})|{_SPACE}+"
