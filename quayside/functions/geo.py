@@ -26,7 +26,8 @@ def in_box(
 
     Any null bound makes the test false (never null), so it can be used directly in filters.
     """
-    lat_ok = (min_lat <= lat) & (lat <= max_lat)
+    known = min_lat.isNotNull() & max_lat.isNotNull() & min_lon.isNotNull() & max_lon.isNotNull()
+    lat_ok = known & (min_lat <= lat) & (lat <= max_lat)
     lon_ok = F.when(min_lon <= max_lon, (min_lon <= lon) & (lon <= max_lon)).otherwise(
         (lon >= min_lon) | (lon <= max_lon)
     )

@@ -337,7 +337,7 @@ def relay_outbox(
         offset = F.col("_n") - 1
     log = numbered.select("topic", "key", "value", "partition", offset.cast("long").alias("offset"))
     (
-        log.repartition("partition")
+        log.repartitionByRange("partition", "offset")
         .sortWithinPartitions("partition", "offset")
         .write.mode("append")
         .partitionBy("partition")
@@ -350,9 +350,13 @@ def relay_outbox(
 
 
 def outbox_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed log published by relaying every pending booking outbox row once."""
+    """The keyed log published by relaying every pending booking outbox row once.
+
+    The outbox rows marked as processed are stored beside the log.
+    """
     log_path = scratch_path(spark, "booking-events-log")
-    relay_outbox(booking_outbox(spark, data_dir), log_path, dt.datetime(2026, 1, 1, tzinfo=UTC))
+    marked = relay_outbox(booking_outbox(spark, data_dir), log_path, dt.datetime(2026, 1, 1, tzinfo=UTC))
+    marked.write.parquet(f"{log_path}-outbox")
     return spark.read.parquet(log_path).select("topic", "key", "value", "partition", "offset")
 
 

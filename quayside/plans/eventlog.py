@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from quayside.functions.jsonfn import is_json_object
+from quayside.functions.jsonfn import is_json_object, text_field
 from quayside.operators.fold import keyed_fold, keyed_fold_summary
 from quayside.operators.ordered import global_positions, neighbours, prefix_sum
 from quayside.plans.tracking import history, status_runs
@@ -93,12 +93,16 @@ def booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid booking events, one per eventId, as a table derived once per session."""
     from quayside.sources.derived import derived_table
 
-    return derived_table(spark, "booking-events", data_dir, lambda: decoded_booking_events(spark, data_dir))
+    return derived_table(spark, "booking-events", data_dir, "event_log", lambda: decoded_booking_events(spark, data_dir))
 
 
 def decoded_booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid booking events, one per eventId (first by partition, offset)."""
-    rec = topic_records(spark, data_dir, BOOKING_EVENTS)
+    return first_booking_events(topic_records(spark, data_dir, BOOKING_EVENTS))
+
+
+def first_booking_events(rec: DataFrame) -> DataFrame:
+    """Valid booking events of landed records, one per eventId (first by partition, offset)."""
     v = F.from_json("value", schemas.BOOKING_EVENT_VALUE)
     d = rec.select("partition", "offset", v.alias("v")).where(
         F.col("v.eventId").isNotNull() & F.col("v.bookingId").isNotNull() & F.col("v.type").isin(SAGA_STATES)
@@ -164,7 +168,12 @@ def booking_saga_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One from/to row per change of booking state in the event stream (legal or not)."""
-    ev = booking_events(spark, data_dir).select("booking_id", "event_id", "type", "ts")
+    return status_changes(booking_events(spark, data_dir))
+
+
+def status_changes(events: DataFrame) -> DataFrame:
+    """Events whose type differs from that of their booking's event before, with both types."""
+    ev = events.select("booking_id", "event_id", "type", "ts")
     bucket = F.date_trunc("day", F.coalesce(F.col("ts"), F.lit(dt.datetime(1970, 1, 1, tzinfo=UTC)).cast("timestamp")))
     d = neighbours(ev, ["booking_id"], ["ts", "event_id"], bucket, prev_cols=["type"])
     return d.where(~F.col("type").eqNullSafe(F.col("prev_type"))).select(
@@ -508,7 +517,9 @@ def decode_records(rec: DataFrame) -> DataFrame:
         "ts",
         F.when(ok, by_topic(be["eventId"], oe["eventId"], bc["commandId"], er["requestId"])).alias("event_id"),
         F.when(ok, by_topic(be["bookingId"], oe["orderId"], bc["bookingId"], er["customerId"])).alias("entity_id"),
-        F.when(ok, by_topic(be["type"], oe["type"], bc["newStatus"], null.cast("string"))).alias("type"),
+        F.when(ok, by_topic(
+            text_field(be, F.col("value"), "type"), text_field(oe, F.col("value"), "type"), text_field(bc, F.col("value"), "newStatus"), null.cast("string")
+        )).alias("type"),
         F.when(ok, by_topic(be["ts"], oe["createdAt"], bc["requestedAt"], er["requestedAt"]))
         .try_cast("timestamp")
         .alias("event_ts"),

@@ -209,7 +209,7 @@ def quote_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     d = prefix_max(
         q.unionByName(b), keys, [F.col("t"), F.col("kind"), F.col("booking_id")], F.to_date("t"), F.col("entry"), "latest"
     )
-    live = F.col("latest").isNotNull() & ~(F.col("latest.valid_until") < F.col("t"))
+    live = F.col("latest").isNotNull() & ~F.coalesce(F.col("latest.valid_until") < F.col("t"), F.lit(False))
     return d.where(F.col("kind") == 1).select(
         "booking_id",
         F.when(live, F.col("latest.quote_id")).alias("quote_id"),

@@ -148,18 +148,18 @@ def history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history stored as Parquet partitioned by month and sorted by container and time.
 
     Range reads filter on ``month`` and are pruned to the overlapping partitions.  The table
-    is derived from ``position_events`` once per session and source folder.
+    is derived from ``position_events`` and follows its changes.
     """
     from quayside.sources.derived import derived_table
 
     return derived_table(
-        spark, "position-history", data_dir, lambda: tracking_ingest(spark, data_dir), write_history
+        spark, "position-history", data_dir, "position_events", lambda: tracking_ingest(spark, data_dir), write_history
     )
 
 
 def write_history(hist: DataFrame, path: str, mode: str = "errorifexists") -> None:
     (
-        hist.repartition("month", "container_id")
+        hist.repartitionByRange("month", "container_id", "ts")
         .sortWithinPartitions("container_id", "ts")
         .write.mode(mode)
         .partitionBy("month")
@@ -245,6 +245,11 @@ def ingest_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = log_positions(
         position_events(spark, data_dir, ["partition", "offset", "ts", "received_at", "lat", "lon", "status"])
     )
+    return hourly_metrics(ev)
+
+
+def hourly_metrics(ev: DataFrame) -> DataFrame:
+    """Ingest metrics per arrival hour of events that each stand for one log position."""
     reason = validation_reason()
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1e6
     agg = ev.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
@@ -413,9 +418,13 @@ def geofence_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     The previous history row of the container decides: an entry is an inside row whose
     predecessor was outside the same fence, or the container's first row.
     """
-    hist = history(spark, data_dir).select("container_id", "ts", "lat", "lon")
+    return fence_entries(history(spark, data_dir), container_fences(spark, data_dir))
+
+
+def fence_entries(hist: DataFrame, fences: DataFrame) -> DataFrame:
+    """Positions inside a fence of their container whose predecessor was outside it or is missing."""
+    hist = hist.select("container_id", "ts", "lat", "lon")
     with_prev = neighbours(hist, ["container_id"], ["ts"], hour_bucket(), prev_cols=["ts", "lat", "lon"])
-    fences = container_fences(spark, data_dir)
     was_inside = F.col("prev_ts").isNotNull() & _fence_hit(F.col("prev_lat"), F.col("prev_lon"))
     return (
         with_prev.join(fences, "container_id")
@@ -481,7 +490,8 @@ def demurrage_from_runs(runs: DataFrame, as_of: dt.datetime = AS_OF) -> DataFram
     milestones = runs.where(F.col("status").isin("DISCHARGED", "GATE_OUT", "EMPTY_RETURN")).select(
         "container_id", "status", "start_ts"
     )
-    following = Window.partitionBy("container_id").orderBy("start_ts").rowsBetween(1, Window.unboundedFollowing)
+    # Newest first, so that the minimum over all later milestones is a running one.
+    following = Window.partitionBy("container_id").orderBy(F.desc("start_ts")).rowsBetween(Window.unboundedPreceding, -1)
 
     def next_start(s):
         return F.min(F.when(F.col("status") == s, F.col("start_ts"))).over(following)
@@ -552,7 +562,10 @@ def container_eta(spark: SparkSession, data_dir: str) -> DataFrame:
         haversine_km(F.col("last.lat"), F.col("last.lon"), F.col("dest_lat"), F.col("dest_lon")).alias("remaining_km"),
         F.try_divide(moved, hours).alias("speed_kmh"),
     )
-    eta_us = F.unix_micros("last_ts") + F.floor(F.col("remaining_km") / F.col("speed_kmh") * 3.6e9)
+    # A container that hardly moves would arrive beyond the last timestamp: it has no estimate.
+    hours_left = F.when(F.col("speed_kmh") > 0, F.try_divide("remaining_km", "speed_kmh"))
+    hours_left = F.when(hours_left < 24 * 365 * 5000, hours_left)
+    eta_us = F.unix_micros("last_ts") + F.floor(hours_left * 3.6e9)
     eta_s = F.floor(eta_us / F.lit(1_000_000)).cast("long")
     eta = F.when(F.col("speed_kmh").isNull() | (F.col("speed_kmh") == 0), F.lit(None)).otherwise(
         F.timestamp_seconds(eta_s)
@@ -566,8 +579,13 @@ def position_vessel_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     The vessel changelog becomes disjoint validity intervals; the intervals table is
     broadcast after a size check, so the positions are joined without being regrouped.
     """
-    hist = history(spark, data_dir).where(F.col("vessel_id").isNotNull()).select("container_id", "ts", "vessel_id")
-    vessels = read_table(spark, data_dir, "vessels", ["vessel_id", "name", "operator_code", "updated_at"])
+    return with_vessels(history(spark, data_dir), read_table(spark, data_dir, "vessels"))
+
+
+def with_vessels(hist: DataFrame, vessels: DataFrame) -> DataFrame:
+    """Positions on a vessel with the changelog's version in force at their time."""
+    hist = hist.where(F.col("vessel_id").isNotNull()).select("container_id", "ts", "vessel_id")
+    vessels = vessels.select("vessel_id", "name", "operator_code", "updated_at")
     intervals = version_intervals(vessels, ["vessel_id"], "updated_at", ["name", "operator_code"])
     iv = maybe_broadcast(intervals).alias("v")
     h = hist.alias("h")

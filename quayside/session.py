@@ -8,7 +8,6 @@ do we pick a folder under the warehouse directory, which is shared storage on a
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,10 +40,37 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so local paths can be checked with os functions."""
-    return path[5:] if path.startswith("file:") else path
+def _file_system(path: str):
+    """Hadoop's file system for a path, whatever its scheme, and the path as Hadoop has it."""
+    spark = SparkSession.builder.getOrCreate()
+    name = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark._jsc.hadoopConfiguration()), name
 
 
 def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+    files, name = _file_system(path)
+    return files.exists(name)
+
+
+def list_names(path: str) -> list[str]:
+    """Names of the entries of a folder; none if there is no such folder."""
+    files, name = _file_system(path)
+    return [e.getPath().getName() for e in files.listStatus(name)] if files.exists(name) else []
+
+
+def fingerprint(path: str) -> str:
+    """Changes when a file under ``path`` is added, removed or rewritten."""
+    files, name = _file_system(path)
+    if not files.exists(name):
+        return ""
+    found, entries = [], files.listFiles(name, True)
+    while entries.hasNext():
+        e = entries.next()
+        found.append(f"{e.getPath()}:{e.getLen()}:{e.getModificationTime()}")
+    return "|".join(sorted(found))
+
+
+def complete_versions(path: str) -> list[int]:
+    """Numbers N of the folders ``v=N`` under ``path`` that were written to the end."""
+    numbers = [int(n[2:]) for n in list_names(path) if n.startswith("v=") and n[2:].isdigit()]
+    return sorted(n for n in numbers if exists(f"{path}/v={n}/_SUCCESS"))

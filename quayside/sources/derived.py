@@ -1,4 +1,4 @@
-"""Derived tables written once per session and source folder, then read like landed tables.
+"""Derived tables written once per state of their source, then read like landed tables.
 
 Several jobs read the same derived data (the validated position history, the decoded booking
 events).  Writing it once to the session's checkpoint location and reading it back gives every
@@ -12,21 +12,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.session import scratch_path, use_utc
+from quayside.session import fingerprint, scratch_path, use_utc
+from quayside.sources.tables import table_path
 
-_TABLES: dict[tuple[str, str, str], str] = {}
+_TABLES: dict[tuple[str, str, str, str], str] = {}
 
 
 def derived_table(
     spark: SparkSession,
     name: str,
     data_dir: str,
+    source: str,
     build: Callable[[], DataFrame],
     write: Callable[[DataFrame, str], None] | None = None,
 ) -> DataFrame:
-    """``build()`` written once for (session, name, data_dir) and read back as Parquet."""
+    """``build()`` written once and read back as Parquet; written anew when the table ``source`` has changed."""
     use_utc(spark)
-    key = (spark.sparkContext.applicationId, name, data_dir)
+    key = (spark.sparkContext.applicationId, name, data_dir, fingerprint(table_path(data_dir, source)))
     path = _TABLES.get(key)
     if path is None:
         path = scratch_path(spark, name)

@@ -18,7 +18,7 @@ def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     """Write ``df`` to a folder that must not exist yet."""
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+        writer = df.repartitionByRange(*partition_by, *(c for c in df.columns if c not in partition_by)).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -39,14 +39,15 @@ def append_new(
     spark = df.sparkSession
     fresh = df
     if exists(path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(df.schema).parquet(path)  # an empty write leaves no file to infer it from
         if partition_by:
             first = partition_by[0]
             touched = [r[0] for r in df.select(first).distinct().collect()]
             stored = stored.where(F.col(first).isin(touched))
         fresh = df.join(stored.select(*keys).distinct(), keys, "left_anti").select(*df.columns)
     if partition_by:
-        fresh = fresh.repartition(*partition_by)
+        # The row keys split a partition that holds most of the rows among several tasks.
+        fresh = fresh.repartitionByRange(*dict.fromkeys([*partition_by, *(sort_by or []), *keys]))
     if sort_by:
         fresh = fresh.sortWithinPartitions(*sort_by)
     writer = fresh.write.mode("append")

@@ -22,10 +22,10 @@ from quayside.sources.tables import read_table
 
 def notification_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.NOTIFICATIONS).option("pathGlobFilter", "notifications*.parquet")
+    reader = spark.readStream.schema(schemas.NOTIFICATIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/notifications*.parquet")  # files, or folders of files
 
 
 def dispatch_batch(data_dir: str, out_dir: str):

@@ -19,8 +19,6 @@ newest-wins merge keeps them from overwriting newer positions.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +27,18 @@ from quayside.plans.tracking import (
     RESTRICTED_ZONE,
     accepted_filter,
     accepted_history,
+    container_fences,
+    fence_entries,
+    hourly_metrics,
+    token_bucket,
     validation_reason,
+    with_vessels,
 )
-from quayside.session import local_path, use_utc
+from quayside.session import complete_versions, use_utc
 from quayside.sources import schemas
 from quayside.sources.sinks import append_new
+from quayside.sources.tables import read_table
+from quayside.streaming.recompute import start_results
 
 REJECTS = ["NULL_TS", "NULL_POSITION", "LAT_RANGE", "LON_RANGE"]
 
@@ -41,10 +46,10 @@ REJECTS = ["NULL_TS", "NULL_POSITION", "LAT_RANGE", "LON_RANGE"]
 def position_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """``position_events*.parquet`` files in ``source_dir`` read as a stream with a fixed schema."""
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.POSITION_EVENTS).option("pathGlobFilter", "position_events*.parquet")
+    reader = spark.readStream.schema(schemas.POSITION_EVENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/position_events*.parquet")  # files, or folders of files
 
 
 def _append_new(batch: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
@@ -53,19 +58,8 @@ def _append_new(batch: DataFrame, path: str, keys: list[str], partition_by: list
     append_new(batch, path, keys, partition_by, sort_by)
 
 
-def _snapshot_versions(path: str) -> list[int]:
-    p = local_path(path)
-    if not os.path.isdir(p):
-        return []
-    out = []
-    for name in os.listdir(p):
-        if name.startswith("v=") and os.path.exists(os.path.join(p, name, "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    versions = _snapshot_versions(f"{out_dir}/snapshot")
+    versions = complete_versions(f"{out_dir}/snapshot")
     if not versions:
         return None
     return spark.read.parquet(f"{out_dir}/snapshot/v={versions[-1]}")
@@ -110,12 +104,16 @@ def process_batch(out_dir: str):
 
             lo_lat, hi_lat, lo_lon, hi_lon = RESTRICTED_ZONE
             inside = in_box(F.col("lat"), F.col("lon"), F.lit(lo_lat), F.lit(hi_lat), F.lit(lo_lon), F.lit(hi_lon))
-            alerts = winners.where(inside).select(
-                "container_id", F.lit("ENTERED_RESTRICTED").alias("alert"), "ts", "month"
+            # Another report of the same container and time may be stored already: the history's winner decides.
+            months = [r["month"] for r in winners.select("month").distinct().collect()]
+            stored = spark.read.schema(history.schema).parquet(f"{out_dir}/history").where(F.col("month").isin(months))
+            rivals = stored.join(winners.select("container_id", "ts"), ["container_id", "ts"], "left_semi")
+            alerts = accepted_history(rivals).where(inside).select(
+                "container_id", F.lit("ENTERED_RESTRICTED").alias("alert"), "ts", "month", "partition", "offset"
             )
-            _append_new(alerts, f"{out_dir}/alerts", ["month", "container_id", "ts"], ["month"])
+            _append_new(alerts, f"{out_dir}/alerts", ["month", "partition", "offset"], ["month"])
 
-            previous_versions = [v for v in _snapshot_versions(f"{out_dir}/snapshot") if v < batch_id]
+            previous_versions = [v for v in complete_versions(f"{out_dir}/snapshot") if v < batch_id]
             previous = (
                 spark.read.parquet(f"{out_dir}/snapshot/v={previous_versions[-1]}") if previous_versions else None
             )
@@ -154,6 +152,13 @@ def read_history(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts whose report the history still keeps; one that an earlier arrival replaced is withdrawn."""
+    alerts = spark.read.parquet(f"{out_dir}/alerts")
+    winners = accepted_history(spark.read.parquet(f"{out_dir}/history")).select("month", "partition", "offset")
+    return alerts.join(winners, ["month", "partition", "offset"], "left_semi").select("container_id", "alert", "ts")
+
+
 def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/archive").select(
         "partition", "offset", "event_id", "container_id", "ts", "received_at", "lat", "lon", "status", "day", "hour"
@@ -197,68 +202,50 @@ def position_archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, out_dir)
 
 
-def enrich_batch(dim_dir: str, out_dir: str):
-    """foreachBatch function adding the vessel version in force at event time.
-
-    The vessel changelog is re-read for every micro-batch, so versions added while the stream
-    runs are used from the next batch on.  Its intervals are broadcast after a size check.
-    """
-    from quayside.operators.asof import maybe_broadcast, version_intervals
-    from quayside.sources.tables import read_table
+def store_history_batch(out_dir: str):
+    """foreachBatch function that keeps the accepted positions of each micro-batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        hist = accepted_history(accepted_filter(batch.dropDuplicates(["partition", "offset"])))
-        hist = hist.where(F.col("vessel_id").isNotNull()).select("container_id", "ts", "vessel_id", "month")
-        vessels = read_table(spark, dim_dir, "vessels", ["vessel_id", "name", "operator_code", "updated_at"])
-        iv = maybe_broadcast(version_intervals(vessels, ["vessel_id"], "updated_at", ["name", "operator_code"])).alias("v")
-        h = hist.alias("h")
-        cond = (
-            (F.col("h.vessel_id") == F.col("v.vessel_id"))
-            & (F.col("v.valid_from") <= F.col("h.ts"))
-            & (F.col("v.valid_to").isNull() | (F.col("h.ts") < F.col("v.valid_to")))
-        )
-        enriched = h.join(iv, cond, "left").select(
-            F.col("h.container_id").alias("container_id"),
-            F.col("h.ts").alias("ts"),
-            F.col("h.vessel_id").alias("vessel_id"),
-            F.col("v.name").alias("vessel_name"),
-            F.col("v.operator_code").alias("operator_code"),
-            F.col("h.month").alias("month"),
-        )
-        _append_new(enriched, f"{out_dir}/enriched", ["month", "container_id", "ts"], ["month"])
+        winners = accepted_history(batch.dropDuplicates(["partition", "offset"]))
+        _append_new(winners, f"{out_dir}/history", ["month", "partition", "offset"], ["month"])
 
     return run
 
 
-def start_vessel_enrichment(spark: SparkSession, source_dir: str, dim_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None):
+def start_vessel_enrichment(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None):
+    """Store the positions that :func:`read_enriched` joins with the vessels."""
     return (
         position_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(enrich_batch(dim_dir, out_dir))
+        .writeStream.foreachBatch(store_history_batch(out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def geofence_entries_stream(spark: SparkSession, positions: DataFrame, data_dir: str) -> DataFrame:
-    """Fence entries from a position stream: the previous accepted position of each container
-    is kept in the state store, so an entry across a micro-batch boundary is still seen."""
-    from quayside.plans.tracking import _fence_hit, container_fences
-    from quayside.streaming.state import with_previous_stream
+def read_enriched(spark: SparkSession, out_dir: str, dim_dir: str) -> DataFrame:
+    """Stored positions with the vessel version in force at their time.
 
-    accepted = accepted_filter(positions.dropDuplicates(["partition", "offset"])).select("container_id", "ts", "lat", "lon")
-    prev = with_previous_stream(
-        accepted,
-        "container_id",
-        ["ts"],
-        ["lat", "lon"],
-        "container_id string, ts timestamp, lat double, lon double, prev_ts timestamp, prev_lat double, prev_lon double",
-    )
-    fences = container_fences(spark, data_dir)
-    was_inside = F.col("prev_ts").isNotNull() & _fence_hit(F.col("prev_lat"), F.col("prev_lon"))
-    return (
-        prev.join(F.broadcast(fences), "container_id")
-        .where(_fence_hit(F.col("lat"), F.col("lon")) & ~was_inside)
-        .select("container_id", "fence_id", "ts", "lat", "lon")
-    )
+    The changelog is joined when it is read, so a version that arrives late corrects older positions too.
+    """
+    return with_vessels(accepted_history(spark.read.parquet(f"{out_dir}/history")), read_table(spark, dim_dir, "vessels"))
+
+
+def start_geofence_entries(spark: SparkSession, source_dir: str, data_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None):
+    """Fence entries per container, right for positions in any order of arrival."""
+    compute = lambda events: fence_entries(accepted_history(events), container_fences(events.sparkSession, data_dir))
+    stream = position_stream(spark, source_dir, files_per_batch)
+    return start_results(stream, out_dir, checkpoint, "container_id", ["partition", "offset"], compute)
+
+
+def start_rate_limit(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None):
+    """Token-bucket decisions per container in event time, right for any order of arrival."""
+    compute = lambda events: token_bucket(accepted_history(events).select("container_id", "ts"))
+    stream = position_stream(spark, source_dir, files_per_batch)
+    return start_results(stream, out_dir, checkpoint, "container_id", ["partition", "offset"], compute)
+
+
+def start_ingest_metrics(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None):
+    """Hourly ingest metrics; an hour is counted anew whenever more of its events arrive."""
+    hours = position_stream(spark, source_dir, files_per_batch).withColumn("window_start", F.date_trunc("hour", "received_at"))
+    return start_results(hours, out_dir, checkpoint, "window_start", ["partition", "offset"], lambda events: hourly_metrics(events.drop("window_start")))

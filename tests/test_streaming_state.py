@@ -1,16 +1,16 @@
-"""Stream consumers and keyed state equal their batch forms over several micro-batches."""
+"""Stream consumers and keyed results equal their batch forms, with input in shuffled order over several micro-batches."""
 
 import os
 
-import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.plans import eventlog as el
 from quayside.plans import tracking as tr
 from quayside.streaming import eventlog as sel
-from quayside.streaming.state import token_bucket_stream
+from quayside.streaming import tracking as st
+from quayside.streaming.recompute import read_results
 from tests.compare import same_rows
 
 
@@ -18,105 +18,99 @@ def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def _split(src: str, dst: str, prefix: str, parts: int) -> None:
-    table = pq.read_table(src)
-    n = table.num_rows
-    for i in range(parts):
-        lo, hi = n * i // parts, n * (i + 1) // parts
-        pq.write_table(table.slice(lo, hi - lo), os.path.join(dst, f"{prefix}-{i:02d}.parquet"))
-
-
-def test_order_consumer_and_decoder_equal_batch(spark, data_root, tmp_path):
-    src = tmp_path / "src"
-    src.mkdir()
-    _split(f"{data_root}/odd/event_log.parquet", str(src), "event_log", 3)
-    out = str(tmp_path / "out")
-    sel.start_order_consumer(spark, str(src), out, str(tmp_path / "ck1"), files_per_batch=1).awaitTermination()
-    sel.start_log_decoder(spark, str(src), out, str(tmp_path / "ck2"), files_per_batch=1).awaitTermination()
-    # a second run over the same input adds nothing
-    sel.start_order_consumer(spark, str(src), out, str(tmp_path / "ck1"), files_per_batch=1).awaitTermination()
-    data_dir = f"{data_root}/odd"
-    ok, a, b = same_rows(_rows(spark.read.parquet(f"{out}/decoded")), _rows(el.event_log_decode(spark, data_dir)))
-    assert ok, (a, b)
-    ok, a, b = same_rows(
-        _rows(spark.read.parquet(f"{out}/order-events.DLT")), _rows(el.order_dead_letters(spark, data_dir))
-    )
-    assert ok, (a, b)
-    processed = spark.read.parquet(f"{out}/processed")
-    assert processed.count() == processed.select("event_id").distinct().count()
-    assert processed.count() == el.order_event_consumer(spark, data_dir).count()
-
-
-def test_token_bucket_stream_equals_batch(spark, data_root, tmp_path):
-    hist = tr.tracking_ingest(spark, f"{data_root}/sf0.001").select("container_id", "ts")
-    table = pa.Table.from_pandas(hist.toPandas(), preserve_index=False)
-    table = table.set_column(1, "ts", pc.cast(table["ts"], pa.timestamp("us", tz="UTC"))).sort_by("ts")
-    src = tmp_path / "src"
-    src.mkdir()
-    n = table.num_rows
-    for i in range(3):
-        lo, hi = n * i // 3, n * (i + 1) // 3
-        path = os.path.join(str(src), f"part-{i}.parquet")
-        pq.write_table(table.slice(lo, hi - lo), path)
-        # the file source takes files in modification-time order
-        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
-    stream = spark.readStream.schema("container_id string, ts timestamp").option("maxFilesPerTrigger", 1).parquet(str(src))
-    out = str(tmp_path / "out")
-    q = (
-        token_bucket_stream(stream)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", str(tmp_path / "ck"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    got = spark.read.parquet(out)
-    assert got.where(F.col("late")).count() == 0
-    ok, a, b = same_rows(_rows(got.select("container_id", "ts", "admitted")), _rows(tr.token_bucket(hist)))
+def _equal(got, want):
+    ok, a, b = same_rows(_rows(got.select(*want.columns)), _rows(want))
     assert ok, (a, b)
 
 
-def test_saga_stream_equals_batch(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/odd"
-    log = el.log_positions(el.event_log(spark, data_dir))
-    value_ts = F.from_json("value", "ts string")["ts"].try_cast("timestamp")
-    ordered = log.withColumn("_vts", value_ts).orderBy(F.col("_vts").asc_nulls_first()).drop("_vts").toPandas()
-    table = pa.Table.from_pandas(ordered, preserve_index=False)
-    table = table.set_column(5, "ts", pc.cast(table["ts"], pa.timestamp("us", tz="UTC")))
-    src = tmp_path / "src"
-    src.mkdir()
-    n = table.num_rows
-    for i in range(3):
-        lo, hi = n * i // 3, n * (i + 1) // 3
-        path = os.path.join(str(src), f"event_log-{i}.parquet")
-        pq.write_table(table.slice(lo, hi - lo), path)
-        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
-    out = str(tmp_path / "saga")
-    sel.start_saga_state(spark, str(src), out, str(tmp_path / "ck"), files_per_batch=1).awaitTermination()
-    got = sel.read_latest(spark, out)
-    assert got.where(F.col("late_events") > 0).count() == 0
-    ok, a, b = same_rows(_rows(got.drop("late_events")), _rows(el.booking_saga_state(spark, data_dir)))
-    assert ok, (a, b)
+@pytest.fixture(scope="module")
+def shuffled(data_root, tmp_path_factory):
+    """Both event tables in four files each; the newest rows come first, so most events are late."""
+    folder = tmp_path_factory.mktemp("shuffled")
+    for name in ("position_events", "event_log"):
+        table = pq.read_table(f"{data_root}/odd/{name}.parquet")
+        n = table.num_rows
+        for at, part in enumerate((3, 1, 2, 0)):
+            path = folder / f"{name}-{at}.parquet"
+            pq.write_table(table.slice(n * part // 4, n * (part + 1) // 4 - n * part // 4), path)
+            os.utime(path, (1_700_000_000 + at * 60, 1_700_000_000 + at * 60))  # the order in which a stream takes files
+    return str(folder)
 
 
-def test_ingest_metrics_stream_equals_batch(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/sf0.001"
-    out = str(tmp_path / "metrics")
-    sel.start_ingest_metrics(spark, data_dir, out, str(tmp_path / "ck")).awaitTermination()
-    ok, a, b = same_rows(_rows(sel.read_latest(spark, out)), _rows(tr.ingest_window_metrics(spark, data_dir)))
-    assert ok, (a, b)
-
-
-def test_vessel_enrichment_stream_equals_batch(spark, data_root, tmp_path):
-    from quayside.streaming import tracking as st
-
+def test_order_consumer_and_decoder_equal_batch(spark, data_root, tmp_path, shuffled):
+    out = str(tmp_path / "out")
+    sel.start_order_consumer(spark, shuffled, out, str(tmp_path / "ck1"), files_per_batch=1).awaitTermination()
+    sel.start_log_decoder(spark, shuffled, out, str(tmp_path / "ck2"), files_per_batch=1).awaitTermination()
+    # a second run over the same input adds nothing
+    sel.start_order_consumer(spark, shuffled, out, str(tmp_path / "ck1"), files_per_batch=1).awaitTermination()
     data_dir = f"{data_root}/odd"
+    _equal(spark.read.parquet(f"{out}/decoded"), el.event_log_decode(spark, data_dir))
+    _equal(spark.read.parquet(f"{out}/order-events.DLT"), el.order_dead_letters(spark, data_dir))
+    _equal(read_results(spark, f"{out}/processed"), el.order_event_consumer(spark, data_dir))
+
+
+@pytest.mark.parametrize(
+    "start, batch",
+    [
+        (st.start_rate_limit, tr.device_rate_limit),
+        (st.start_ingest_metrics, tr.ingest_window_metrics),
+        (sel.start_saga_state, el.booking_saga_state),
+        (sel.start_status_audit, el.booking_status_audit),
+    ],
+)
+def test_keyed_results_equal_batch(spark, data_root, tmp_path, shuffled, start, batch):
     out = str(tmp_path / "out")
-    st.start_vessel_enrichment(spark, data_dir, data_dir, out, str(tmp_path / "ck")).awaitTermination()
-    got = spark.read.parquet(f"{out}/enriched").select("container_id", "ts", "vessel_id", "vessel_name", "operator_code")
-    ok, a, b = same_rows(_rows(got), _rows(tr.position_vessel_enrich(spark, data_dir)))
-    assert ok, (a, b)
+    start(spark, shuffled, out, str(tmp_path / "ck"), files_per_batch=1).awaitTermination()
+    _equal(read_results(spark, out), batch(spark, f"{data_root}/odd"))
+
+
+def test_geofence_entries_stream_equals_batch(spark, data_root, tmp_path, shuffled):
+    out, data_dir = str(tmp_path / "out"), f"{data_root}/odd"
+    st.start_geofence_entries(spark, shuffled, data_dir, out, str(tmp_path / "ck"), files_per_batch=1).awaitTermination()
+    _equal(read_results(spark, out), tr.geofence_entries(spark, data_dir))
+
+
+def test_vessel_enrichment_follows_late_vessel_versions(spark, data_root, tmp_path, shuffled):
+    out, data_dir = str(tmp_path / "out"), f"{data_root}/odd"
+    st.start_vessel_enrichment(spark, shuffled, out, str(tmp_path / "ck"), files_per_batch=2).awaitTermination()
+    vessels = spark.read.parquet(f"{data_dir}/vessels.parquet")
+    early = tmp_path / "dims"
+    vessels.where(F.col("updated_at") < "2025-10-15").write.parquet(str(early / "vessels.parquet"))
+    assert st.read_enriched(spark, out, str(early)).count() > 0
+    _equal(st.read_enriched(spark, out, data_dir), tr.position_vessel_enrich(spark, data_dir))
+
+
+def test_second_report_in_a_later_batch_raises_no_alert(spark, tmp_path):
+    """Reports made up for the test: the history keeps the first arrival, outside the restricted zone."""
+    low_lat, high_lat, low_lon, high_lon = tr.RESTRICTED_ZONE
+    inside, source = ((low_lat + high_lat) / 2, (low_lon + high_lon) / 2), tmp_path / "source"
+    at = "timestamp'2025-10-02 10:00:00'"
+    for k, (lat, lon, minute) in enumerate([(-60.0, 10.0, 1), (*inside, 2)]):
+        row = spark.sql(
+            f"""SELECT {k}L event_id, 'ABCU1234567' container_id, 'V1' vessel_id, {at} ts,
+            {at} + INTERVAL {minute} MINUTE received_at, double({lat}) lat, double({lon}) lon, double(null) temp_c,
+            'LOADED' status, 'iot' source, 1 `partition`, {k}L `offset`, string(null) device_note"""
+        )
+        row.coalesce(1).write.parquet(str(source / f"position_events-{k}.parquet"))
+        st.start_tracking_ingest(spark, str(source), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    assert st.read_history(spark, str(tmp_path / "out")).count() == 1
+    assert spark.read.schema("container_id string").parquet(str(tmp_path / "out/alerts")).count() == 0
+
+
+def test_archive_reads_a_table_stored_as_a_folder(spark, data_root, tmp_path):
+    events = spark.read.parquet(f"{data_root}/odd/position_events.parquet")
+    events.repartition(3).write.parquet(str(tmp_path / "position_events.parquet"))
+    _equal(st.position_archive_hourly(spark, str(tmp_path)), st.position_archive_hourly(spark, f"{data_root}/odd"))
+
+
+def test_derived_history_follows_new_events(spark, data_root, tmp_path):
+    events = spark.read.parquet(f"{data_root}/odd/position_events.parquet")
+    path = str(tmp_path / "position_events.parquet")
+    events.where("offset % 2 = 0").write.parquet(path)
+    before = tr.history(spark, str(tmp_path)).count()
+    events.where("offset % 2 = 1").write.mode("append").parquet(path)
+    after = tr.history(spark, str(tmp_path)).count()
+    assert before < after == tr.tracking_ingest(spark, f"{data_root}/odd").count()
 
 
 def test_salted_aggregate_matches_plain_grouping(spark):
@@ -151,60 +145,3 @@ def test_binary_uploads_hash_and_size_check(spark, tmp_path):
     digest = hashlib.md5(b"%PDF bill of lading").hexdigest()
     assert rows["a.pdf"].content_hash == digest == rows["b.pdf"].content_hash
     assert rows["big.pdf"].reject == "TOO_LARGE" and rows["big.pdf"].content_hash is None
-
-
-def _ordered_files(df, order_col, folder, prefix, parts=3):
-    pdf = df.orderBy(order_col).toPandas()
-    table = pa.Table.from_pandas(pdf, preserve_index=False)
-    for i, name in enumerate(table.column_names):
-        if pa.types.is_timestamp(table.schema.field(name).type):
-            table = table.set_column(i, name, pc.cast(table[name], pa.timestamp("us", tz="UTC")))
-    n = table.num_rows
-    for i in range(parts):
-        lo, hi = n * i // parts, n * (i + 1) // parts
-        path = os.path.join(folder, f"{prefix}-{i}.parquet")
-        pq.write_table(table.slice(lo, hi - lo), path)
-        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
-
-
-def test_geofence_entries_stream_equals_batch(spark, data_root, tmp_path):
-    from quayside.streaming import tracking as st
-
-    data_dir = f"{data_root}/odd"
-    # one row per accepted (container, ts), in time order, over three files
-    hist = tr.computed_history(spark, data_dir).select(
-        "event_id", "container_id", "vessel_id", "ts", "received_at", "lat", "lon", "status", "partition", "offset"
-    )
-    src = tmp_path / "src"
-    src.mkdir()
-    _ordered_files(hist, "ts", str(src), "position_events")
-    stream = st.position_stream(spark, str(src), files_per_batch=1)
-    out = str(tmp_path / "out")
-    q = (
-        st.geofence_entries_stream(spark, stream, data_dir)
-        .writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    ok, a, b = same_rows(_rows(spark.read.parquet(out)), _rows(tr.geofence_entries(spark, data_dir)))
-    assert ok, (a, b)
-
-
-def test_status_audit_stream_equals_batch(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/odd"
-    log = el.log_positions(el.event_log(spark, data_dir))
-    log = log.withColumn("_vts", F.from_json("value", "ts string")["ts"].try_cast("timestamp"))
-    src = tmp_path / "src"
-    src.mkdir()
-    _ordered_files(log, "_vts", str(src), "event_log")
-    out = str(tmp_path / "out")
-    stream = sel.log_stream(spark, str(src), files_per_batch=1)
-    q = (
-        sel.status_audit_stream(stream)
-        .writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    want = el.booking_status_audit(spark, data_dir).where(F.col("ts").isNotNull())
-    ok, a, b = same_rows(_rows(spark.read.parquet(out)), _rows(want))
-    assert ok, (a, b)
