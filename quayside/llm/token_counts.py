@@ -117,7 +117,8 @@ class PrefixCounter:
             if _RUN.match(piece):
                 if run_from < 0 or at == 0 or not _RUN.match(text[at - 1]):
                     run_from, run_base = at, base
-                    run = self._at_characters(_RUN.match(text, at).group()) if len(piece) > 1 or _RUN.match(text, at).end() > at + 1 else [0, 1]
+                    whole = _RUN.match(text, at).group()
+                    run = counts if whole == piece else self._at_characters(whole)
                 for i in range(len(piece)):
                     if run_from + len(run) - 1 > at + i:
                         now[i] = run_base + run[at + i - run_from + 1]
