@@ -50,6 +50,10 @@ class Schedule:
 
     def positions(self, queue: np.ndarray, grain: np.ndarray) -> np.ndarray:
         """Where each queue's grain begins in the line of all tokens; partial grains come last."""
+        parts = [self._positions(queue[i : i + 4096], grain[i : i + 4096]) for i in range(0, len(queue), 4096)]
+        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+    def _positions(self, queue: np.ndarray, grain: np.ndarray) -> np.ndarray:
         rounds = -(-(grain + 1) * self.grain * _FINE // self.credit[queue])
         before, after = self._sent_by(rounds - 1), self._sent_by(rounds)
         row = np.arange(len(queue))
@@ -176,7 +180,8 @@ def pack_documents(
     totals = [0] * MAX_QUEUES
     for r in bases.groupBy("queue").agg(F.sum("tokens").alias("n")).collect():
         totals[r["queue"]] = r["n"]
-    weights = [float(targets.get(names[i], 0) if i < len(names) else 0) for i in range(MAX_QUEUES)] if targets else totals
+    totals = totals[: max((i + 1 for i, n in enumerate(totals) if n), default=1)]
+    weights = [float(targets.get(names[i], 0) if i < len(names) else 0) for i in range(len(totals))] if targets else totals
     schedule = Schedule(totals, weights, window, grain)
     begun = tokens.join(bases, ["queue", "part"]).withColumn("begin", F.col("base") + F.col("before"))
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
