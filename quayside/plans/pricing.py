@@ -385,8 +385,8 @@ WHERE e.status = 'ERROR'
 
 QUOTE_AT_BOOKING_SQL = """
 SELECT b.booking_id,
-       CASE WHEN q.valid_until >= b.created_at THEN q.quote_id END AS quote_id,
-       CASE WHEN q.valid_until >= b.created_at THEN q.total_usd END AS total_usd
+       CASE WHEN q.valid_until IS NULL OR q.valid_until >= b.created_at THEN q.quote_id END AS quote_id,
+       CASE WHEN q.valid_until IS NULL OR q.valid_until >= b.created_at THEN q.total_usd END AS total_usd
 FROM bookings b LEFT JOIN LATERAL (
   SELECT quote_id, total_usd, valid_until FROM quote_log o
   WHERE o.status IN ('OK', 'FALLBACK') AND o.customer_id = b.customer_id AND o.origin = b.origin

@@ -66,7 +66,7 @@ def test_stream_equals_batch_with_restart_and_replay(spark, data_root, split_sou
     ok, a, b = same_rows(_rows(st.read_snapshot_table(spark, out)), _rows(tr.container_snapshot_stream(spark, data_dir)))
     assert ok, (a, b)
     ok, a, b = same_rows(
-        _rows(spark.read.parquet(f"{out}/alerts").select("container_id", "alert", "ts")),
+        _rows(st.read_alerts(spark, out)),
         _rows(tr.restricted_zone_alerts(spark, data_dir)),
     )
     assert ok, (a, b)
