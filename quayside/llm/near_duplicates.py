@@ -87,66 +87,62 @@ def signatures(docs: DataFrame, words: int = 3) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def _tile_pairs(keys: np.ndarray, ids: np.ndarray, least: float, sure: float) -> Iterator[tuple[int, int, int]]:
-    """Pairs that look alike, with the number of equal signature bytes; those already joined by pairs that are surely alike are left out."""
-    alike = (keys[:, None, :] == keys[None, :, :]).mean(axis=2)
-    a, b = np.nonzero(np.triu(alike >= least, 1))
-    leader = list(range(len(ids)))
-
-    def top(x: int) -> int:
-        while leader[x] != x:
-            x = leader[x]
-        return x
-
-    for k in np.argsort(-alike[a, b], kind="stable"):
-        x, y = top(int(a[k])), top(int(b[k]))
-        if x != y:
-            one, other = int(ids[a[k]]), int(ids[b[k]])
-            yield max(one, other), min(one, other), round(alike[a[k], b[k]] * VALUES)
-            if alike[a[k], b[k]] >= sure:
-                leader[max(x, y)] = min(x, y)
-
-
-def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (high, low) of classes that some tree brings together and whose signatures look alike, and how much so."""
-    least, sure = similarity - 0.16, min(1.0, similarity + 0.11)
+def _tile_pairs(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, least: float, nearest: bool) -> np.ndarray:
+    """(high, low, equal signature bytes) of members of different groups that look alike: each one's nearest, or all."""
+    equal = (keys[:, None, :] == keys[None, :, :]).sum(axis=2)
+    equal[groups[:, None] == groups[None, :]] = 0
+    if nearest:
+        a = np.arange(len(ids))
+        b = equal.argmax(axis=1)
+        a, b = a[equal[a, b] >= least * VALUES], b[equal[a, b] >= least * VALUES]
+    else:
+        a, b = np.nonzero(np.triu(equal >= least * VALUES, 1))
+    return np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b]), equal[a, b]], axis=1)
+
+
+def candidate_pairs(classes: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """Pairs (high, low) of classes that some tree brings together and whose signatures look alike, and how much so.
+
+    Takes doc_id, signature and group_id; members of one group make no pairs.  With ``nearest``, each class
+    is paired with its most similar neighbour in each region only.
+    """
+    least = similarity - 0.16
 
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
+            ids, groups = batch.column("doc_id"), batch.column("group_id")
             signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, VALUES)
             for tree in range(TREES):
                 raw = np.roll(signs, -tree * DEPTH, axis=1).tobytes()
                 keys = pa.array([raw[i : i + VALUES] for i in range(0, len(raw), VALUES)], pa.binary())
-                yield pa.RecordBatch.from_pydict({"tree": pa.array(np.full(len(ids), tree, np.int32)), "key": keys, "doc_id": ids})
+                yield pa.RecordBatch.from_pydict({"tree": pa.array(np.full(len(ids), tree, np.int32)), "key": keys, "doc_id": ids, "group_id": groups})
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_keys, held_ids, held_trees = np.zeros((0, VALUES), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        held = [np.zeros((0, VALUES), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
         for batch in batches:
             if not batch.num_rows:
                 continue
             own = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, VALUES)
-            keys = np.concatenate([held_keys, own])
-            ids = np.concatenate([held_ids, batch.column("doc_id").to_numpy()])
-            trees = np.concatenate([held_trees, batch.column("tree").to_numpy()])
+            columns = [own, *(batch.column(c).to_numpy() for c in ("doc_id", "group_id", "tree"))]
+            keys, ids, groups, trees = held = [np.concatenate(x) for x in zip(held, columns)]
             same = (trees[1:] == trees[:-1]) & (keys[1:, :DEPTH] == keys[:-1, :DEPTH]).all(axis=1)
             edges = np.concatenate([[0], np.flatnonzero(~same) + 1, [len(ids)]])
-            pairs: list[tuple[int, int, int]] = []
+            pairs = [np.zeros((0, 3), np.int64)]
             for a, b in zip(edges, edges[1:]):
                 at = a
                 while b - at > 1:
                     end = min(at + TILE, b)
-                    pairs += _tile_pairs(keys[at:end], ids[at:end], least, sure)
+                    pairs.append(_tile_pairs(keys[at:end], ids[at:end], groups[at:end], least, nearest))
                     if end == b:
                         break
                     at += TILE // 2
             # The last region may go on in the next batch, together with its last half tile.
             keep = max(edges[-2], len(ids) - TILE // 2)
-            held_keys, held_ids, held_trees = keys[keep:], ids[keep:], trees[keep:]
-            found = np.array(sorted(set(pairs)), np.int64).reshape(-1, 3)
+            held = [x[keep:] for x in held]
+            found = np.unique(np.concatenate(pairs), axis=0)
             yield pa.RecordBatch.from_pydict({c: pa.array(found[:, i]) for i, c in enumerate(("high", "low", "alike"))})
 
-    rows = stored(classes.select("doc_id", "signature").mapInArrow(orders, "tree int, key binary, doc_id long"), "forest")
+    rows = classes.select("doc_id", "group_id", "signature").mapInArrow(orders, "tree int, key binary, doc_id long, group_id long")
     dealt = rows.repartitionByRange("tree", "key").sortWithinPartitions("tree", "key", "doc_id")
     return dealt.mapInArrow(neighbours, "high long, low long, alike long").distinct()
 
@@ -214,19 +210,20 @@ def group_duplicates(docs: DataFrame, similarity: int = 80, words: int = 5) -> D
     signed = stored(signatures(docs, words), "signatures")
     known = signed.where("signature IS NOT NULL AND doc_id IS NOT NULL")
     classes = stored(known.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.count(F.lit(1)).alias("copies")), "classes")
-    pairs = stored(candidate_pairs(classes, similarity / 100), "forest-pairs")
+    single = classes.withColumn("group_id", F.col("doc_id"))
+    near = stored(candidate_pairs(single, similarity / 100, nearest=True), "nearest-pairs")
     # Most groups hold together by each member's most similar partner; only pairs between groups are left then.
-    best = lambda one, other: pairs.groupBy(one).agg(F.max_by(other, F.struct("alike", other)).alias(other)).select("high", "low")
+    best = lambda one, other: near.groupBy(one).agg(F.max_by(other, F.struct("alike", other)).alias(other)).select("high", "low")
     tried = stored(best("high", "low").unionByName(best("low", "high")).distinct(), "best-pairs")
-    links = stored(confirm(tried, docs, similarity, words), "links")
-    joined = stored(components(links), "first-components")
-    of = lambda side: joined.select(F.col("doc_id").alias(side), F.col("component_id").alias(f"{side}_component"))
-    apart = pairs.join(of("high"), "high", "left").join(of("low"), "low", "left").where(
-        F.coalesce("high_component", "high") != F.coalesce("low_component", "low")
-    )
-    rest = stored(apart.select("high", "low").join(tried, ["high", "low"], "left_anti"), "rest-pairs")
+    joined = stored(components(confirm(tried, docs, similarity, words)), "first-groups")
+    # Whoever looks like nobody in the first pass has no partner in the second one either.
+    members = near.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct().join(joined, "doc_id", "left")
+    grouped = stored(classes.join(members, "doc_id").withColumn("group_id", F.coalesce("component_id", "doc_id")), "grouped-classes")
+    apart = candidate_pairs(grouped, similarity / 100, nearest=False).select("high", "low")
+    rest = stored(apart.join(tried, ["high", "low"], "left_anti"), "rest-pairs")
     more = stored(confirm(rest, docs, similarity, words), "more-links")
-    joined = stored(components(links.unionByName(more)), "groups") if more.count() else joined
+    known_links = joined.where("doc_id > component_id").select(F.col("doc_id").alias("high"), F.col("component_id").alias("low"))
+    joined = stored(components(known_links.unionByName(more)), "groups") if not more.isEmpty() else joined
     least = joined.select(F.col("doc_id").alias("class_id"), "component_id")
     named = classes.join(least, F.col("doc_id") == F.col("class_id"), "left").where("copies > 1 OR component_id IS NOT NULL")
     homes = stored(named.select("set_a", "set_b", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "homes")
