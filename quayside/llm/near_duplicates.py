@@ -4,7 +4,8 @@ A document is the set of its word triples.  Equal sets are one class from the st
 the forest sorts the classes by their signature, begun at another place; classes that share a
 long prefix then stand together.  Where a prefix region is small all its members are compared, and where it
 is dense the order itself goes deeper and neighbours with the longest common prefix are.  Pairs
-that look alike are confirmed on their full sets, and connected pairs form groups.
+that look alike are confirmed on their full sets, and connected pairs form groups.  Classes that have a
+partner get a longer sketch, so that few pairs just below the threshold are left to confirm.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from quayside.llm.storage import stored
 TREES, DEPTH = 16, 5
 VALUES = TREES * DEPTH
 TILE = 64
+SKETCH_BITS = 1024
 BROADCAST_ROWS = 1_000_000
 _U64 = np.uint64
 
@@ -87,9 +89,24 @@ def signatures(docs: DataFrame, words: int = 3) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def _tile_pairs(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, least: float, nearest: bool) -> np.ndarray:
-    """(high, low, equal signature bytes) of members of different groups that look alike: each one's nearest, or all."""
-    equal = (keys[:, None, :] == keys[None, :, :]).sum(axis=2)
+def _sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One bit of each of ``SKETCH_BITS`` minimum hashes of every row's set; rows without shingles have zeros."""
+    rows = np.flatnonzero(np.diff(first))
+    bits = np.zeros((len(first) - 1, SKETCH_BITS), bool)
+    if len(rows):
+        numbers = np.random.default_rng(6).integers(1, 1 << 63, (SKETCH_BITS, 2), dtype=np.uint64)
+        for k, (a, b) in enumerate(numbers):
+            bits[rows, k] = mix(np.minimum.reduceat((values ^ b) * (a | _U64(1)), first[rows])) >> _U64(63)
+    return np.packbits(bits, axis=1)
+
+
+def _tile_pairs(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, similarity: float, nearest: bool) -> np.ndarray:
+    """(high, low, equal signature bytes) of members of different groups that look alike: each one's nearest, or all.
+
+    Both estimates leave more than four standard errors below ``similarity``.
+    """
+    least = similarity - 0.16
+    equal = (keys[:, None, :VALUES] == keys[None, :, :VALUES]).sum(axis=2)
     equal[groups[:, None] == groups[None, :]] = 0
     if nearest:
         a = np.arange(len(ids))
@@ -97,6 +114,9 @@ def _tile_pairs(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, least: fl
         a, b = a[equal[a, b] >= least * VALUES], b[equal[a, b] >= least * VALUES]
     else:
         a, b = np.nonzero(np.triu(equal >= least * VALUES, 1))
+        differ = np.bitwise_count(keys[a, VALUES:] ^ keys[b, VALUES:]).sum(axis=1, dtype=np.int64)
+        near = 1 - 2 * differ / SKETCH_BITS >= similarity - 0.1
+        a, b = a[near], b[near]
     return np.stack([np.maximum(ids[a], ids[b]), np.minimum(ids[a], ids[b]), equal[a, b]], axis=1)
 
 
@@ -104,25 +124,25 @@ def candidate_pairs(classes: DataFrame, similarity: float, nearest: bool) -> Dat
     """Pairs (high, low) of classes that some tree brings together and whose signatures look alike, and how much so.
 
     Takes doc_id, signature and group_id; members of one group make no pairs.  With ``nearest``, each class
-    is paired with its most similar neighbour in each region only.
+    is paired with its most similar neighbour in each region only; without, a column sketch is needed too.
     """
-    least = similarity - 0.16
+    width = VALUES if nearest else VALUES + SKETCH_BITS // 8
 
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, groups = batch.column("doc_id"), batch.column("group_id")
-            signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, VALUES)
+            signs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, width)
             for tree in range(TREES):
-                raw = np.roll(signs, -tree * DEPTH, axis=1).tobytes()
-                keys = pa.array([raw[i : i + VALUES] for i in range(0, len(raw), VALUES)], pa.binary())
+                raw = np.concatenate([np.roll(signs[:, :VALUES], -tree * DEPTH, axis=1), signs[:, VALUES:]], axis=1).tobytes()
+                keys = pa.array([raw[i : i + width] for i in range(0, len(raw), width)], pa.binary())
                 yield pa.RecordBatch.from_pydict({"tree": pa.array(np.full(len(ids), tree, np.int32)), "key": keys, "doc_id": ids, "group_id": groups})
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros((0, VALUES), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
+        held = [np.zeros((0, width), np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
         for batch in batches:
             if not batch.num_rows:
                 continue
-            own = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, VALUES)
+            own = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, width)
             columns = [own, *(batch.column(c).to_numpy() for c in ("doc_id", "group_id", "tree"))]
             keys, ids, groups, trees = held = [np.concatenate(x) for x in zip(held, columns)]
             same = (trees[1:] == trees[:-1]) & (keys[1:, :DEPTH] == keys[:-1, :DEPTH]).all(axis=1)
@@ -132,7 +152,7 @@ def candidate_pairs(classes: DataFrame, similarity: float, nearest: bool) -> Dat
                 at = a
                 while b - at > 1:
                     end = min(at + TILE, b)
-                    pairs.append(_tile_pairs(keys[at:end], ids[at:end], groups[at:end], least, nearest))
+                    pairs.append(_tile_pairs(keys[at:end], ids[at:end], groups[at:end], similarity, nearest))
                     if end == b:
                         break
                     at += TILE // 2
@@ -142,16 +162,16 @@ def candidate_pairs(classes: DataFrame, similarity: float, nearest: bool) -> Dat
             found = np.unique(np.concatenate(pairs), axis=0)
             yield pa.RecordBatch.from_pydict({c: pa.array(found[:, i]) for i, c in enumerate(("high", "low", "alike"))})
 
-    rows = classes.select("doc_id", "group_id", "signature").mapInArrow(orders, "tree int, key binary, doc_id long, group_id long")
+    signature = F.col("signature") if nearest else F.concat("signature", "sketch").alias("signature")
+    rows = classes.select("doc_id", "group_id", signature).mapInArrow(orders, "tree int, key binary, doc_id long, group_id long")
     dealt = rows.repartitionByRange("tree", "key").sortWithinPartitions("tree", "key", "doc_id")
     return dealt.mapInArrow(neighbours, "high long, low long, alike long").distinct()
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, similarity: int, words: int) -> DataFrame:
-    """The pairs with 100 * intersection >= ``similarity`` * union of their full shingle sets."""
-    wanted = stored(pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct(), "forest-wanted")
-    few = wanted.count() <= BROADCAST_ROWS
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+def full_sets(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """doc_id, all shingles (set) and sketch of the rows of ``docs`` whose doc_id is in ``members``."""
+    few = members.count() <= BROADCAST_ROWS
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(members) if few else members, "doc_id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +179,14 @@ def confirm(pairs: DataFrame, docs: DataFrame, similarity: int, words: int) -> D
                 values, first = shingles(data, offsets, words)
                 raw = values.tobytes()
                 found = pa.array([raw[8 * a : 8 * b] for a, b in zip(first, first[1:])], pa.binary())
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(row, len(found)), "set": found})
+                sketches = pa.array([x.tobytes() for x in _sketches(values, first)], pa.binary())
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(row, len(found)), "set": found, "sketch": sketches})
+
+    return texts.mapInArrow(sets, "doc_id long, set binary, sketch binary")
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs with 100 * intersection >= ``similarity`` * union of their full shingle sets."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,8 +199,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, similarity: int, words: int) -> D
                 good.append(100 * common >= similarity * (len(both) - common))
             yield batch.select(["high", "low"]).filter(pa.array(good, pa.bool_()))
 
-    found = stored(texts.mapInArrow(sets, "doc_id long, set binary"), "forest-sets")
-    one, other = found.select(F.col("doc_id").alias("high"), F.col("set").alias("one")), found.select(F.col("doc_id").alias("low"), F.col("set").alias("other"))
+    one, other = sets.select(F.col("doc_id").alias("high"), F.col("set").alias("one")), sets.select(F.col("doc_id").alias("low"), F.col("set").alias("other"))
     return pairs.join(one, "high").join(other, "low").select("high", "low", "one", "other").mapInArrow(compare, "high long, low long")
 
 
@@ -215,13 +241,15 @@ def group_duplicates(docs: DataFrame, similarity: int = 80, words: int = 5) -> D
     # Most groups hold together by each member's most similar partner; only pairs between groups are left then.
     best = lambda one, other: near.groupBy(one).agg(F.max_by(other, F.struct("alike", other)).alias(other)).select("high", "low")
     tried = stored(best("high", "low").unionByName(best("low", "high")).distinct(), "best-pairs")
-    joined = stored(components(confirm(tried, docs, similarity, words)), "first-groups")
     # Whoever looks like nobody in the first pass has no partner in the second one either.
-    members = near.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct().join(joined, "doc_id", "left")
-    grouped = stored(classes.join(members, "doc_id").withColumn("group_id", F.coalesce("component_id", "doc_id")), "grouped-classes")
+    members = stored(near.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct(), "members")
+    sets = stored(full_sets(members, docs, words), "member-sets")
+    joined = stored(components(confirm(tried, sets, similarity)), "first-groups")
+    sketched = sets.select("doc_id", "sketch").join(joined, "doc_id", "left")
+    grouped = stored(classes.join(sketched, "doc_id").withColumn("group_id", F.coalesce("component_id", "doc_id")), "grouped-classes")
     apart = candidate_pairs(grouped, similarity / 100, nearest=False).select("high", "low")
     rest = stored(apart.join(tried, ["high", "low"], "left_anti"), "rest-pairs")
-    more = stored(confirm(rest, docs, similarity, words), "more-links")
+    more = stored(confirm(rest, sets, similarity), "more-links")
     known_links = joined.where("doc_id > component_id").select(F.col("doc_id").alias("high"), F.col("component_id").alias("low"))
     joined = stored(components(known_links.unionByName(more)), "groups") if not more.isEmpty() else joined
     least = joined.select(F.col("doc_id").alias("class_id"), "component_id")
