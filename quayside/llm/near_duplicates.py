@@ -6,10 +6,14 @@ long prefix then stand together.  Where a prefix region is small all its members
 is dense the order itself goes deeper and neighbours with the longest common prefix are.  Pairs
 that look alike are confirmed on their full sets, and connected pairs form groups.  Classes that have a
 partner get a longer sketch, so that few pairs just below the threshold are left to confirm.
+
+Neighbours alone would miss a pair among many texts with one template.  All classes of dense
+regions are therefore also joined on their rarest shingles, of which any two near copies share one.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +29,7 @@ VALUES = TREES * DEPTH
 TILE = 64
 SKETCH_BITS = 1024
 BROADCAST_ROWS = 1_000_000
+SLOT_BITS = 18
 _U64 = np.uint64
 
 
@@ -156,8 +161,8 @@ def candidate_pairs(classes: DataFrame, similarity: float, nearest: bool) -> Dat
                     if end == b:
                         break
                     at += TILE // 2
-            # The last region may go on in the next batch, together with its last half tile.
-            keep = max(edges[-2], len(ids) - TILE // 2)
+            # The last region may go on in the next batch, together with its last tile.
+            keep = max(edges[-2], len(ids) - TILE)
             held = [x[keep:] for x in held]
             found = np.unique(np.concatenate(pairs), axis=0)
             yield pa.RecordBatch.from_pydict({c: pa.array(found[:, i]) for i, c in enumerate(("high", "low", "alike"))})
@@ -168,6 +173,100 @@ def candidate_pairs(classes: DataFrame, similarity: float, nearest: bool) -> Dat
     return dealt.mapInArrow(neighbours, "high long, low long, alike long").distinct()
 
 
+def dense_classes(classes: DataFrame) -> DataFrame:
+    """doc_id of all classes in prefix regions too large to compare all their members."""
+    prefixes = f"transform(sequence(0, {TREES - 1}), t -> struct(t AS tree, substring(signature, t * {DEPTH} + 1, {DEPTH}) AS prefix))"
+    rows = classes.select("doc_id", F.explode(F.expr(prefixes)).alias("region")).select("doc_id", "region.*")
+    large = rows.groupBy("tree", "prefix").count().where(F.col("count") > TILE)
+    return rows.join(large, ["tree", "prefix"], "left_semi").select("doc_id").distinct()
+
+
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of a column of sets, and how many each set has."""
+    raw = column.to_pylist()
+    return np.frombuffer(b"".join(raw), np.uint64), np.array([len(x) // 8 for x in raw], np.int64)
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets`` fall in each of 2 ** SLOT_BITS slots of their hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            total += np.bincount((_flat(batch.column("set"))[0] >> _U64(64 - SLOT_BITS)).astype(np.int64), minlength=len(total))
+        yield pa.RecordBatch.from_pydict({"counts": pa.array([total.tobytes()], pa.binary())})
+
+    total = np.zeros(1 << SLOT_BITS, np.int64)
+    for row in sets.select("set").coalesce(32).mapInArrow(count, "counts binary").toLocalIterator():
+        total += np.frombuffer(row["counts"], np.int64)
+    return total
+
+
+def _bucket_pairs(left: np.ndarray, n: np.ndarray, ids: np.ndarray, groups: np.ndarray, similarity: int) -> Iterator[np.ndarray]:
+    """(high, low) of the classes with one shingle whose sets can still be alike, if it is the first they share.
+
+    ``left`` counts a set's shingles from this one on.  The largest group comes last and is not compared with itself.
+    """
+    _, group, size = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.lexsort([group, size[group]])
+    left, n, ids, group = left[order], n[order], ids[order], group[order]
+    ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
+    after = ends[np.searchsorted(ends, np.arange(len(group)), "right")]
+    for a in range(0, len(ids), 256):
+        rows = slice(a, a + 256)
+        for c in range(after[a], len(ids), 1 << 14):
+            others = slice(c, c + (1 << 14))
+            fits = (100 + similarity) * np.minimum(left[rows, None], left[None, others]) >= similarity * (n[rows, None] + n[None, others])
+            one, other = np.nonzero(fits & (np.arange(c, c + fits.shape[1]) >= after[rows, None]))
+            one, other = ids[one + a], ids[other + c]
+            yield np.stack([np.maximum(one, other), np.minimum(one, other)], axis=1)
+
+
+def rare_shingle_pairs(members: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (high, low) that hold all near copies of different groups among ``members``; some come repeatedly.
+
+    Takes doc_id, group_id and set.  All sets are put in one order, rarest shingles first.  Near copies have
+    too much in common for the first shingle they share to stand far behind in either of them.
+    """
+    counts = members.sparkSession.sparkContext.broadcast(_shingle_counts(members))
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, n = _flat(batch.column("set"))
+            row = np.repeat(np.arange(len(n)), n)
+            values = values[np.lexsort([values, counts.value[(values >> _U64(64 - SLOT_BITS)).astype(np.int64)], row])]
+            at = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            early = 100 * at <= (100 - similarity) * n[row]
+            row = row[early]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "shingle": pa.array(values[early].view(np.int64)),
+                    "left": pa.array(n[row] - at[early]),
+                    "n": pa.array(n[row]),
+                    "doc_id": batch.column("doc_id").take(pa.array(row)),
+                    "group_id": batch.column("group_id").take(pa.array(row)),
+                }
+            )
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 5
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held = [np.concatenate([x, y.to_numpy()]) for x, y in zip(held, batch.columns)]
+            shingle, *columns = held
+            edges = np.concatenate([[0], np.flatnonzero(shingle[1:] != shingle[:-1]) + 1, [len(shingle)]])
+            whole = edges if batch is None else edges[:-1]  # the last shingle may go on in the next batch
+            found = [np.zeros((0, 2), np.int64)]
+            for k in np.flatnonzero(np.diff(whole) > 1):
+                found += _bucket_pairs(*(x[whole[k] : whole[k + 1]] for x in columns), similarity)
+            held = [x[whole[-1] :] for x in held]
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_pydict({"high": pa.array(pairs[:, 0]), "low": pa.array(pairs[:, 1])})
+
+    rows = members.select("doc_id", "group_id", "set").mapInArrow(begin, "shingle long, left long, n long, doc_id long, group_id long")
+    return rows.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(meet, "high long, low long")
+
+
 def full_sets(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """doc_id, all shingles (set) and sketch of the rows of ``docs`` whose doc_id is in ``members``."""
     few = members.count() <= BROADCAST_ROWS
@@ -241,13 +340,17 @@ def group_duplicates(docs: DataFrame, similarity: int = 80, words: int = 5) -> D
     # Most groups hold together by each member's most similar partner; only pairs between groups are left then.
     best = lambda one, other: near.groupBy(one).agg(F.max_by(other, F.struct("alike", other)).alias(other)).select("high", "low")
     tried = stored(best("high", "low").unionByName(best("low", "high")).distinct(), "best-pairs")
-    # Whoever looks like nobody in the first pass has no partner in the second one either.
-    members = stored(near.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct(), "members")
+    # Outside dense regions, whoever looks like nobody in the first pass has no partner in the second one either.
+    dense = stored(dense_classes(classes), "dense-classes")
+    members = stored(near.select(F.explode(F.array("high", "low")).alias("doc_id")).unionByName(dense).distinct(), "members")
     sets = stored(full_sets(members, docs, words), "member-sets")
     joined = stored(components(confirm(tried, sets, similarity)), "first-groups")
     sketched = sets.select("doc_id", "sketch").join(joined, "doc_id", "left")
     grouped = stored(classes.join(sketched, "doc_id").withColumn("group_id", F.coalesce("component_id", "doc_id")), "grouped-classes")
     apart = candidate_pairs(grouped, similarity / 100, nearest=False).select("high", "low")
+    if not dense.isEmpty():
+        crowd = stored(sets.join(dense, "doc_id", "left_semi").join(grouped.select("doc_id", "group_id"), "doc_id").select("doc_id", "group_id", "set"), "dense-sets")
+        apart = stored(apart.unionByName(rare_shingle_pairs(crowd, similarity)).distinct(), "apart-pairs")
     rest = stored(apart.join(tried, ["high", "low"], "left_anti"), "rest-pairs")
     more = stored(confirm(rest, sets, similarity), "more-links")
     known_links = joined.where("doc_id > component_id").select(F.col("doc_id").alias("high"), F.col("component_id").alias("low"))
