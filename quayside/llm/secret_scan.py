@@ -2,7 +2,8 @@
 
 Patterns give assigned passwords, cloud access keys and long hexadecimal strings.  Other long runs
 of key characters are candidates; a small convolutional network reads each with the text around
-it.  It learns from labelled findings, its output is calibrated on findings kept aside, and its
+it.  It learns to tell the patterns' secrets from host names, versions, numbers and words by the strings
+themselves, for both appear in the same surroundings.  Its output is calibrated on findings kept aside, and its
 threshold is the highest that still finds the wanted share of them.
 """
 
@@ -26,6 +27,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _OTHER = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
+_KEYWORD = r"""^(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+# Words with or without a few digits, and numbers, joined by signs: host names, paths, versions, dates.
+_PLAIN = r"^(?!.*[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{5})[+/_.=-]*W([+/_.=-]+W)*[+/_.=-]*$".replace("W", "([A-Z]?[a-z]{1,14}[0-9]{0,4}|[A-Z]{2,14}[0-9]{0,4}|[0-9]+)")
 BEFORE, INSIDE, AFTER = 24, 64, 12
 _WIDTH = 5
 
@@ -166,12 +170,23 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 
 def labelled_findings(found: DataFrame, limit: int = 4000) -> tuple[list[str], list[int]]:
-    """At most ``limit`` distinct findings of either label: pattern findings are secrets, the rest are not."""
-    rows = found.select(F.explode("found").alias("f")).select("f.context", (F.col("f.kind") != "model").cast("int").alias("label")).distinct()
-    order = F.xxhash64("context")
-    parts = [rows.where(F.col("label") == k).orderBy(order, "context").limit(limit) for k in (0, 1)]
-    both = sorted(parts[0].collect() + parts[1].collect(), key=lambda r: hashlib.md5(r["context"].encode("utf-8", "replace")).digest())
-    return [r["context"] for r in both], [r["label"] for r in both]
+    """Views of at most ``limit`` distinct findings of either label, each in its own and in another one's surroundings.
+
+    Pattern findings are secrets, and are shown without their keyword.  Of the other candidates those that
+    are plainly names, versions, numbers or words are not; what the rest are is unknown, and they are left out.
+    """
+    inside = F.regexp_replace(F.substring("f.context", BEFORE + 1, INSIDE), "\\x00+$", "")
+    value = F.when(F.col("f.kind") == "assign", F.regexp_replace(inside, _KEYWORD, "")).otherwise(inside)
+    rows = found.select(F.explode("found").alias("f")).select("f.context", value.alias("value"), (F.col("f.kind") != "model").cast("int").alias("label")).distinct()
+    known = rows.where(F.col("value").rlike(_PLAIN) == (F.col("label") == 0))
+    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("context"), "context").limit(limit).collect() for k in (0, 1)]
+    views = set()
+    for label, (own, others) in enumerate((parts, parts[::-1])):
+        for i, r in enumerate(own):
+            for around in (r, others[i % len(others)] if others else r):
+                views.add((around["context"][:BEFORE] + r["value"].ljust(INSIDE, "\0") + around["context"][BEFORE + INSIDE :], label))
+    both = sorted(views, key=lambda v: (hashlib.md5(v[0].encode("utf-8", "replace")).digest(), v[1]))
+    return [v for v, _ in both], [label for _, label in both]
 
 
 def judge(found: DataFrame, net: CharacterNet) -> DataFrame:
