@@ -179,13 +179,14 @@ def fit(texts: list[str | None], labels: list[int], steps: int = 80) -> LineMode
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 2000) -> LineModel:
     """Fit on at most ``max_documents`` labelled documents whose id checksum is not 1 modulo 3.
 
-    Labels without id or quality are left out; of several labels for one document the lowest counts.
+    Labels without id or quality are left out; of several labels for one document the lowest counts. Rows
+    that share a doc_id give one text.
     The bound keeps the sample small enough to broadcast its ids and to bring its texts together.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     order = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     sample = known.where(order % 3 != 1).orderBy(order, "doc_id").limit(max_documents)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").limit(2 * max_documents).select("text", "quality").toArrow()
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text")).toArrow()
     return fit(rows["text"].to_pylist(), rows["quality"].to_pylist())
 
 
