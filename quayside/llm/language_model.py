@@ -1,10 +1,11 @@
-"""An interpolated modified Kneser-Ney bigram model, counted by Spark and read by memory-mapping.
+"""An interpolated modified Kneser-Ney trigram model, counted by Spark and read by memory-mapping.
 
-Words become 64-bit hashes.  Tasks count word pairs in sorted arrays and shuffle those by the
-first word's hash, so that all successors of a word meet in one task.  That task writes its sorted pair
-hashes with their counts to a file and passes on how many different words each word followed.  A
+Words become 64-bit hashes.  Tasks count word triples in sorted arrays and shuffle those by the
+middle word's hash, so that all that stands before and after a word meets in one task.  That task writes the
+triples with their counts, and the pairs of middle and last word with the number of different words before them,
+to a file and passes on how many different words each word followed.  A
 second shuffle, by word, joins these continuation counts with the plain word counts.  Scoring
-tasks map the files into memory and look up each batch's distinct words and pairs in sorted order.
+tasks map the files into memory and look up each batch's words, pairs and triples in sorted order.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ def pair_keys(before: np.ndarray, tokens: np.ndarray, bits: int) -> tuple[np.nda
     return (before >> _U64(64 - bits)).astype(np.int64), (before << _U64(bits)) >> _SPLIT << _SPLIT | tokens >> _U64(26)
 
 
+def _short(words: np.ndarray) -> np.ndarray:
+    return (words >> _U64(32)).astype(np.uint32)
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -54,8 +59,23 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[heads], np.add.reduceat(counts, heads) if len(keys) else counts
 
 
-def _rows(kind: int, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sorted entries as one row per bucket."""
+def _heads(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of the sorted keys begins."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return np.flatnonzero(new)
+
+
+def _summed_triples(keys: np.ndarray, counts: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    order = np.lexsort([earlier, keys])
+    keys, counts, earlier = keys[order], counts[order], earlier[order]
+    heads = _heads(keys, earlier)
+    return keys[heads], np.add.reduceat(counts, heads), earlier[heads]
+
+
+def _rows(kind: int, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray, earlier: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Sorted entries as one row per bucket; the hashes of triples' first words follow the keys."""
+    first = (lambda a, b: b"") if earlier is None else (lambda a, b: earlier[a:b].tobytes())
     edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [len(buckets)]]) if len(buckets) else [0]
     spans = list(zip(edges, edges[1:]))
     for at in range(0, len(spans), 256):
@@ -64,7 +84,7 @@ def _rows(kind: int, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray)
             {
                 "kind": pa.array([kind] * len(part), pa.int32()),
                 "bucket": pa.array([int(buckets[a]) for a, _ in part], pa.int32()),
-                "keys": pa.array([keys[a:b].tobytes() for a, b in part], pa.binary()),
+                "keys": pa.array([keys[a:b].tobytes() + first(a, b) for a, b in part], pa.binary()),
                 "counts": pa.array([counts[a:b].astype(np.int64).tobytes() for a, b in part], pa.binary()),
             }
         )
@@ -77,23 +97,25 @@ def _count(bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: list[np.ndarray] = []
         befores: list[np.ndarray] = []
+        earliers: list[np.ndarray] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            tokens, before = np.concatenate(words), np.concatenate(befores)
-            words.clear(), befores.clear()
+            tokens, before, earlier = np.concatenate(words), np.concatenate(befores), np.concatenate(earliers)
+            words.clear(), befores.clear(), earliers.clear()
             one, n = np.unique(tokens, return_counts=True)
             yield from _rows(1, (one >> _U64(64 - bits)).astype(np.int64), one, n)
             bucket, keys = pair_keys(before, tokens, bits)
-            order = np.lexsort([keys, bucket])
-            bucket, keys = bucket[order], keys[order]
-            heads = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (bucket[1:] != bucket[:-1])]))
-            yield from _rows(0, bucket[heads], keys[heads], np.diff(np.append(heads, len(keys))))
+            order = np.lexsort([earlier, keys, bucket])
+            bucket, keys, earlier = bucket[order], keys[order], earlier[order]
+            heads = _heads(bucket, keys, earlier)
+            yield from _rows(0, bucket[heads], keys[heads], np.diff(np.append(heads, len(keys))), earlier[heads])
 
         for batch in batches:
             for _, data, offsets in chunks(batch.column("text")):
                 tokens, first = token_hashes(data, offsets)
                 words.append(tokens)
                 befores.append(contexts_of(tokens, first))
+                earliers.append(_short(contexts_of(befores[-1], first)))
                 if sum(map(len, words)) >= _FLUSH:
                     yield from flush()
         if words:
@@ -102,18 +124,20 @@ def _count(bits: int):
     return count
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[int, tuple[np.ndarray, np.ndarray]]]]:
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[int, tuple[np.ndarray, ...]]]]:
     """Merged entries of each bucket by kind, from rows sorted by bucket."""
     held: dict[int, list] = {}
     now = -1
-    merge = lambda: {k: _summed(np.concatenate([x[0] for x in v]), np.concatenate([x[1] for x in v])) for k, v in held.items()}
+    merge = lambda: {k: (_summed if k else _summed_triples)(*map(np.concatenate, zip(*v))) for k, v in held.items()}
     for batch in batches:
         for kind, bucket, keys, counts in zip(*(batch.column(i).to_pylist() for i in range(4))):
             if bucket != now:
                 if held:
                     yield now, merge()
                 held, now = {}, bucket
-            held.setdefault(kind, []).append((np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)))
+            n = len(counts) // 8
+            entry = np.frombuffer(keys, np.uint64, n), np.frombuffer(counts, np.int64)
+            held.setdefault(kind, []).append(entry if kind else (*entry, np.frombuffer(keys, np.uint32, n, 8 * n)))
     if held:
         yield now, merge()
 
@@ -144,7 +168,7 @@ def _small(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _INDEX = "kind int, bucket int, keys binary, counts binary, path string, at long, n long, m long, k long, stats array<long>"
 
 
-def _index_row(bucket: int, path: str, at: int, n: int, m: int, k: int, stats: list[int], kind: int = 3) -> pa.RecordBatch:
+def _index_row(bucket: int, path: str, at: int, n: int, m: int, k: int, stats: list[int], kind: int) -> pa.RecordBatch:
     row = {"kind": pa.array([kind], pa.int32()), "bucket": pa.array([bucket], pa.int32()), "keys": pa.array([None], pa.binary()), "counts": pa.array([None], pa.binary())}
     row |= {"path": pa.array([path]), "at": pa.array([at]), "n": pa.array([n]), "m": pa.array([m]), "k": pa.array([k]), "stats": pa.array([stats], pa.list_(pa.int64()))}
     return pa.RecordBatch.from_pydict(row)
@@ -160,8 +184,29 @@ def _of_counts(counts: np.ndarray) -> list[int]:
     return [int((counts == c).sum()) for c in (1, 2, 3, 4)]
 
 
+def _add_triples(file: _File, bucket: int, keys: np.ndarray, counts: np.ndarray, earlier: np.ndarray) -> list[tuple]:
+    """Add a bucket's triples, by pair and first word, and their contexts; those seen once need no numbers."""
+    pair = np.cumsum(np.append(False, keys[1:] != keys[:-1])).astype(np.uint64)
+    small, places, values = _small(counts)
+    at = file.add(pair << _U64(32) | earlier, small, places, values)
+    context = context_keys(keys, earlier)
+    order = np.argsort(context)
+    context, sorted_counts = context[order], counts[order]
+    heads = _heads(context)
+    total = np.add.reduceat(sorted_counts, heads)
+    types = [np.add.reduceat((sorted_counts == c) if c < 3 else (sorted_counts >= 3), heads, dtype=np.uint32) for c in (1, 2, 3)]
+    once, more = context[heads][total == 1], total > 1
+    where = file.add(once, context[heads][more], total[more], *(t[more] for t in types))
+    return [(bucket, at, len(keys), len(places), 0, _of_counts(counts), 5), (bucket, where, len(once), 0, int(more.sum()), [], 6)]
+
+
+def context_keys(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The first two words of triples, from the pairs of the last two and the first word."""
+    return keys >> _SPLIT << _SPLIT | earlier
+
+
 def _write_pairs(folder: str, bits: int):
-    """Write each bucket's pairs and context totals; pass on word counts and continuation counts."""
+    """Write each bucket's triples, pairs and context totals; pass on word counts and continuation counts."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, index, followed, path = _File(), [], [], None
@@ -172,22 +217,25 @@ def _write_pairs(folder: str, bits: int):
                     yield _pad(batch)
             if 0 not in found:
                 continue
-            keys, counts = found[0]
+            triples, n, earlier = found[0]
+            index += _add_triples(file, bucket, triples, n, earlier)
+            heads = _heads(triples)
+            keys, counts = triples[heads], np.diff(np.append(heads, len(triples)))
             context = (keys >> _SPLIT).astype(np.uint32)
             heads = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
             total = np.add.reduceat(counts, heads)
             types = [np.add.reduceat((counts == c) if c < 3 else (counts >= 3), heads, dtype=np.uint32) for c in (1, 2, 3)]
             small, places, values = _small(counts)
             at = file.add(keys, small, places, values, context[heads], total, *types)
-            index.append((bucket, at, len(keys), len(places), len(heads), [*_of_counts(counts), len(keys)]))
+            index.append((bucket, at, len(keys), len(places), len(heads), _of_counts(counts), 3))
             followed.append(keys & _U64((1 << 38) - 1))
             if sum(map(len, followed)) >= _FLUSH:
                 yield from _followed(followed, bits)
         if index:
             yield from _followed(followed, bits)
             write_bytes(path, file.parts)
-            for bucket, at, n, m, k, stats in index:
-                yield _index_row(bucket, path, at, n, m, k, stats)
+            for bucket, *entry in index:
+                yield _index_row(bucket, path, *entry)
 
     return write
 
@@ -231,8 +279,11 @@ class Model:
     """Where each bucket's arrays are, and the corpus-wide numbers; one entry per bucket of about 4 MB of text."""
 
     bits: int
+    triples: dict[int, tuple]
+    contexts: dict[int, tuple]
     pairs: dict[int, tuple]
     words: dict[int, tuple]
+    triple_discounts: np.ndarray
     discounts: np.ndarray
     word_discounts: np.ndarray
     tokens: int
@@ -263,6 +314,8 @@ def _arrays(entry: tuple, layout: list[tuple[type, str]]) -> list[np.ndarray]:
 
 
 _PAIRS = [(np.uint64, "n"), (np.uint8, "n"), (np.int64, "m"), (np.int64, "m"), (np.uint32, "k"), (np.int64, "k"), (np.uint32, "k"), (np.uint32, "k"), (np.uint32, "k")]
+_TRIPLES = [(np.uint64, "n"), (np.uint8, "n"), (np.int64, "m"), (np.int64, "m")]
+_CONTEXTS = [(np.uint64, "n"), (np.uint64, "k"), (np.int64, "k"), (np.uint32, "k"), (np.uint32, "k"), (np.uint32, "k")]
 _WORDS = [(np.uint64, "n"), (np.int64, "n"), (np.int64, "n")]
 
 
@@ -271,6 +324,23 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
+def _triple_chances(model: Model, bucket: int, keys: np.ndarray, earlier: np.ndarray, pair: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The discounted share of each triple in its context, and the weight that is left for its pair."""
+    once, more, total, *types = _arrays(model.contexts[bucket], _CONTEXTS)
+    context = context_keys(keys, earlier)
+    all_of, back = np.ones(len(keys)), np.where(_find(once, context)[1], model.triple_discounts[1], 1.0)
+    at, known = _find(more, context)
+    at = at[known]
+    all_of[known] = total[at]
+    back[known] = sum(d * t[at] for d, t in zip(model.triple_discounts[1:], types)) / all_of[known]
+    triples, small, places, values = _arrays(model.triples[bucket], _TRIPLES)
+    at, found = _find(triples, pair.astype(np.uint64) << _U64(32) | earlier)
+    n = np.where(found & seen, small[at], 0).astype(np.int64)
+    large = np.flatnonzero(n == 255)
+    n[large] = values[np.searchsorted(places, at[large])]
+    return (n - model.triple_discounts[np.minimum(n, 3)]) / all_of, back
+
+
 def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
     edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [len(buckets)]])
     for a, b in zip(edges, edges[1:]):
@@ -287,13 +357,16 @@ def token_scores(model: Model, tokens: np.ndarray, first: np.ndarray) -> tuple[n
             at, known = _find(keys, words[part])
             counts[part], follows[part] = np.where(known, n[at], 0), np.where(known, f[at], 0)
     low = (follows - model.word_discounts[np.minimum(follows, 3)]) / max(1, model.continuations) + model.rest / (model.vocabulary + 1)
-    bucket, keys = pair_keys(contexts_of(tokens, first), tokens, model.bits)
+    before = contexts_of(tokens, first)
+    bucket, keys = pair_keys(before, tokens, model.bits)
     order = np.lexsort([keys, bucket])
-    bucket, keys = bucket[order], keys[order]
+    bucket, keys, earlier = bucket[order], keys[order], _short(contexts_of(before, first))[order]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (bucket[1:] != bucket[:-1])])
     heads = np.flatnonzero(new)
     bucket, keys = bucket[heads], keys[heads]
     high, back = np.zeros(len(heads)), np.ones(len(heads))
+    top, rest = np.zeros(len(tokens)), np.ones(len(tokens))
+    ends = np.append(heads, len(tokens))
     for b, part in _by_bucket(bucket):
         if b not in model.pairs:
             continue
@@ -306,9 +379,12 @@ def token_scores(model: Model, tokens: np.ndarray, first: np.ndarray) -> tuple[n
         large = np.flatnonzero(n == 255)
         n[large] = values[np.searchsorted(places, at[large])]
         high[part] = (n - model.discounts[np.minimum(n, 3)]) / all_of
-    pair = np.empty(len(tokens), np.int64)
-    pair[order] = np.cumsum(new) - 1
-    return counts[word_of], np.log10(high[pair] + back[pair] * low[word_of])
+        own, times = slice(ends[part.start], ends[part.stop]), np.diff(ends[part.start : part.stop + 1])
+        top[own], rest[own] = _triple_chances(model, b, np.repeat(keys[part], times), earlier[own], np.repeat(at, times), np.repeat(seen, times))
+    pair = np.cumsum(new) - 1
+    scores = np.empty(len(tokens))
+    scores[order] = np.log10(top + rest * (high[pair] + back[pair] * low[word_of[order]]))
+    return counts[word_of], scores
 
 
 def train(docs: DataFrame) -> Model:
@@ -326,14 +402,15 @@ def train(docs: DataFrame) -> Model:
     counted = docs.select("text").mapInArrow(_count(bits), _ROW)
     first = stored(deal(counted).mapInArrow(_write_pairs(folder, bits), _INDEX), "language-model-pairs")
     second = stored(deal(first.where("kind < 3").select("kind", "bucket", "keys", "counts")).mapInArrow(_write_words(folder), _INDEX), "language-model-words")
-    index = lambda rows: {r["bucket"]: (tuple(r[c] for c in ("path", "at", "n", "m", "k")), r["stats"]) for r in rows.where("kind > 2").select("bucket", "path", "at", "n", "m", "k", "stats").collect()}
-    pairs, words = index(first), index(second)
+    index = lambda rows, kind: {r["bucket"]: (tuple(r[c] for c in ("path", "at", "n", "m", "k")), r["stats"]) for r in rows.where(F.col("kind") == kind).select("bucket", "path", "at", "n", "m", "k", "stats").collect()}
+    pairs, words, triples, contexts = index(first, 3), index(second, 4), index(first, 5), index(first, 6)
     total = lambda found, width: np.array([s for _, s in found.values()] or [[0] * width], np.int64).sum(axis=0).tolist()
-    p, w = total(pairs, 5), total(words, 7)
+    t, p, w = total(triples, 4), total(pairs, 4), total(words, 7)
+    places = lambda found: {b: e for b, (e, _) in found.items()}
     word_discounts = _discounts(*w[:4])
     types = [w[0], w[1], w[6] - w[0] - w[1]]
     rest = sum(d * n for d, n in zip(word_discounts[1:], types)) / w[4] if w[4] else 1.0
-    return Model(bits, {b: e for b, (e, _) in pairs.items()}, {b: e for b, (e, _) in words.items()}, _discounts(*p[:4]), word_discounts, w[5], w[6], w[4], rest)
+    return Model(bits, *map(places, (triples, contexts, pairs, words)), _discounts(*t), _discounts(*p), word_discounts, w[5], w[6], w[4], rest)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
