@@ -1,6 +1,7 @@
 """Mix sources to target weights, by column expressions alone.
 
-Each source's documents are dealt into blocks of about ``BLOCK_DOCS``.  A source's target becomes
+Each source's documents are dealt into blocks of about ``BLOCK_DOCS``, or more where that would give over
+``MOST_BLOCKS``; so the plan of all blocks stays small enough to broadcast.  A source's target becomes
 whole passes over its blocks, a run of further blocks in permuted order, and documents of one last
 block that fill what is left.  A splitting tree then shares all these blocks among output shards:
 each node draws how many blocks of each source go to its left half from the multivariate
@@ -10,6 +11,7 @@ takes its quotas as disjoint ranges of the permuted blocks and shuffles its own
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +21,7 @@ from quayside.llm.quality_rules import words_of
 from quayside.llm.storage import stored
 
 BLOCK_DOCS = 64
+MOST_BLOCKS = 1 << 16
 WEIGHTS = (3, 1, 2)
 
 
@@ -27,12 +30,15 @@ def _uniform(*parts: Column | str) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(1 << 40)) / float(1 << 40)
 
 
+def _key() -> Column:
+    """Equal for repeated rows, which then are taken equally often."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def sized(docs: DataFrame) -> DataFrame:
-    """A row number, a content key, doc_id, source and number of words of every row; kept as a table."""
-    key = F.xxhash64("doc_id", "source", "text")
+    """A content key, doc_id, source and number of words of every row; kept as a table."""
     size = F.size(words_of(F.col("text"))).cast("long")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), key.alias("key"), F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"))
-    return stored(rows, "mixing-sizes")
+    return stored(docs.select(_key().alias("key"), F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size")), "mixing-sizes")
 
 
 def set_targets(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -114,25 +120,54 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
 
 @dataclass
 class Mix:
-    """``rows``: every input row with ``taken`` and the ``shards`` of its copies; ``sources``: targets."""
+    """``rows``: every input row with ``taken`` and the ``shards`` of its copies; ``sources``: targets; ``plan``: a row per block."""
 
     rows: DataFrame
     sources: DataFrame
+    plan: DataFrame
+    deal: Callable[[DataFrame], DataFrame]
+
+
+def _small(table: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a table of few rows; leave a larger one to the optimiser."""
+    return F.broadcast(table) if rows <= 2 * MOST_BLOCKS else table
+
+
+def _with_shards(dealt: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``shards``, one entry per copy, to rows with their key, source number and block."""
+    joined = dealt.join(plan, ["number", "block"], "left")
+    here = (F.col("extra") != 2) | F.array_contains("filled", F.col("key"))
+    shards = F.transform(F.filter("homes", lambda h: (h["copy"] < F.col("passes")) | here), lambda h: h["shard"])
+    return joined.withColumn("shards", F.coalesce(shards, F.array().cast("array<bigint>")))
+
+
+def _fill(docs: Column, room: Column) -> Column:
+    """Keys of the (size, key) pairs, largest first, that fill the room; one more if that comes nearer."""
+    start = F.struct(room.alias("room"), F.array().cast("array<bigint>").alias("keys"), F.lit(None).cast("struct<size:bigint,key:bigint>").alias("left"))
+    fits = lambda a, d: F.struct((a["room"] - d["size"]).alias("room"), F.concat(a["keys"], F.array(d["key"])).alias("keys"), a["left"].alias("left"))
+    waits = lambda a, d: F.struct(a["room"].alias("room"), a["keys"].alias("keys"), d.alias("left"))
+    end = lambda a: F.when(a["left"]["size"] < 2 * a["room"], F.concat(a["keys"], F.array(a["left"]["key"]))).otherwise(a["keys"])
+    return F.aggregate(docs, start, lambda a, d: F.when(d["size"] <= a["room"], fits(a, d)).otherwise(waits(a, d)), end)
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shard_words: int = 4_000_000, seed: int = 11) -> Mix:
     """Decide how often each document is taken and into which output shards its copies go.
 
     Takes doc_id, source and text, and ignores other columns.  A null source is a source, null texts
-    have no words, and repeated rows are rows of their own.  Reruns give the same mix.
+    have no words, and repeated rows are all taken equally often.  Reruns give the same mix.
     """
     rows = sized(docs)
     sources = stored(set_targets(rows, weights), "mixing-sources")
-    named = sources.withColumnRenamed("source", "label").withColumnRenamed("docs", "source_docs")
-    dealt = rows.join(F.broadcast(named) if sources.count() <= 10_000 else named, F.col("source").eqNullSafe(F.col("label"))).select(
-        "row", "key", "doc_id", "source", "size", "number", "source_size", "target",
-        F.pmod(F.xxhash64("key", F.lit(seed)), F.ceil(F.col("source_docs") / BLOCK_DOCS)).alias("block"),
-    )
+    n_sources, n_docs = sources.agg(F.count(F.lit(1)), F.coalesce(F.sum("docs"), F.lit(0))).first()
+    block_docs = max(BLOCK_DOCS, -(-n_docs // MOST_BLOCKS))
+    named = _small(sources.select(F.col("source").alias("label"), "number", "source_size", "target", F.ceil(F.col("docs") / block_docs).alias("n_blocks")), n_sources)
+
+    def deal(frame: DataFrame) -> DataFrame:
+        """Each row, by its source and key, with its source's number and targets, and its block."""
+        joined = frame.join(named, F.col("source").eqNullSafe(F.col("label"))).drop("label")
+        return joined.withColumn("block", F.pmod(F.xxhash64("key", F.lit(seed)), F.col("n_blocks"))).drop("n_blocks")
+
+    dealt = deal(rows)
     blocks = dealt.groupBy("number", "block").agg(F.sum("size").alias("words"), F.first("source_size").alias("all"), F.first("target").alias("target"))
     run = Window.partitionBy("number").orderBy("block")
     passes = F.when(F.col("all") > 0, F.floor(F.col("target") / F.col("all") + 1e-9)).otherwise(1)
@@ -144,16 +179,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shard_words: int =
     extra = F.when(F.col("room") >= F.col("words"), 1).when(F.col("room") > 0, 2).otherwise(0)  # 2: in part
     planned = stored(planned.withColumn("extra", extra), "mixing-blocks")
 
-    last = F.broadcast(planned.where("extra = 2").select("number", "block", "room"))  # one block of a source at most
-    inside = dealt.join(last, ["number", "block"]).groupBy("number", "block").agg(
-        F.sort_array(F.collect_list(F.struct("size", "row")), asc=False).alias("docs"), F.first("room").alias("room")
-    )
-    fill = F.aggregate(
-        "docs", F.struct(F.col("room").alias("room"), F.array().cast("array<bigint>").alias("rows")),
-        lambda a, d: F.when(d["size"] <= a["room"], F.struct((a["room"] - d["size"]).alias("room"), F.concat(a["rows"], F.array(d["row"])).alias("rows"))).otherwise(a),
-        lambda a: a["rows"],
-    )
-    filled = inside.select("number", "block", fill.alias("filled"))
+    last = _small(planned.where("extra = 2").select("number", "block", "room"), n_sources)  # one block of a source at most
+    once = dealt.join(last, ["number", "block"]).groupBy("number", "block", "key").agg(F.sum("size").alias("size"), F.first("room").alias("room"))
+    inside = once.groupBy("number", "block").agg(F.sort_array(F.collect_list(F.struct("size", "key")), asc=False).alias("docs"), F.first("room").alias("room"))
+    filled = inside.select("number", "block", _fill(F.col("docs"), F.col("room")).alias("filled"))
 
     units = planned.select("number", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes"))).alias("copy"), "passes", "extra", "place", "n_blocks").where("copy < passes OR extra > 0")
     units = units.select("number", "block", (F.col("copy") * F.col("n_blocks") + F.col("place")).alias("unit"), "copy")
@@ -169,21 +198,20 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shard_words: int =
     ordered = units.withColumn("unit", (F.row_number().over(Window.partitionBy("number").orderBy("unit")) - 1).cast("long"))
     homes = ordered.join(ranges, ["number", "unit"]).groupBy("number", "block").agg(F.array_sort(F.collect_list(F.struct("copy", "shard"))).alias("homes"))
     plan = stored(planned.join(homes, ["number", "block"]).join(filled, ["number", "block"], "left").select("number", "block", "passes", "extra", "homes", "filled"), "mixing-plan")
-    here = (F.col("extra") != 2) | F.array_contains("filled", F.col("row"))
-    taken = dealt.join(plan, ["number", "block"], "left").select(
-        "row", "key", "doc_id", "source", "size", "source_size", "target",
-        F.coalesce(F.transform(F.filter("homes", lambda h: (h["copy"] < F.col("passes")) | here), lambda h: h["shard"]), F.array().cast("array<bigint>")).alias("shards"),
-    )
-    return Mix(taken.withColumn("taken", F.col("size") * F.size("shards")), sources)
+    plan = _small(plan, n_sources + MOST_BLOCKS)
+    taken = _with_shards(dealt, plan).select("key", "doc_id", "source", "size", "source_size", "target", "shards")
+    return Mix(taken.withColumn("taken", F.col("size") * F.size("shards")), sources, plan, deal)
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """The mix itself: each row as often as it is taken, clustered by shard and shuffled within it."""
-    rows = mix(docs, weights).rows.groupBy("key").agg(F.first("shards").alias("shards"))
-    keyed = docs.withColumn("_mixing", F.struct(F.xxhash64("doc_id", "source", "text").alias("key")))
-    joined = keyed.join(rows.select(F.struct("key").alias("_mixing"), F.col("shards").alias("_shards")), "_mixing")
-    copies = joined.select("*", F.posexplode("_shards").alias("_copy", "_shard"))
-    return copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("_mixing", "_copy")).select(*docs.columns)
+    """The mix itself: each row as often as it is taken, clustered by shard and shuffled within it.
+
+    The texts meet the broadcast plan where they are read, and are shuffled once, to their shards.
+    """
+    found = mix(docs, weights)
+    whole = docs.select(F.struct("*").alias("row"), _key().alias("key"), F.col("source").cast("string").alias("source"))
+    copies = _with_shards(found.deal(whole), found.plan).select("row", "key", F.posexplode("shards").alias("copy", "shard"))
+    return copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64("key", "copy")).select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
