@@ -5,7 +5,10 @@ middle word's hash, so that all that stands before and after a word meets in one
 triples with their counts, and the pairs of middle and last word with the number of different words before them,
 to a file and passes on how many different words each word followed.  A
 second shuffle, by word, joins these continuation counts with the plain word counts.  Scoring
-tasks map the files into memory and look up each batch's words, pairs and triples in sorted order.
+tasks map the files into memory and look up each batch's words, pairs and triples.
+
+Most triples and pairs occur once, and most of a sorted hash is told by its place.  So entries seen once have no count,
+and a hash is stored as the 32 bits that follow its slot in a table of offsets.
 """
 
 from __future__ import annotations
@@ -18,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.scan import chunks, span_hashes, word_spans
+from quayside.llm.scan import chunks, mix, span_hashes, word_spans
 from quayside.llm.storage import read_bytes, shared_folder, stored, write_bytes
 
 END, BEGIN = np.uint64(0xE3D5A1C97B20F461), np.uint64(0xB16C2E9F50D7834B)
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
 _FLUSH = 2_000_000
 _U64 = np.uint64
 _SPLIT = _U64(38)  # bits of the second word in a pair's key; 26 more of the first word follow its bucket
+_LAST = _U64((1 << 38) - 1)
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,14 +53,8 @@ def pair_keys(before: np.ndarray, tokens: np.ndarray, bits: int) -> tuple[np.nda
 
 
 def _short(words: np.ndarray) -> np.ndarray:
-    return (words >> _U64(32)).astype(np.uint32)
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[heads], np.add.reduceat(counts, heads) if len(keys) else counts
+    """The bits that name a word beside its neighbour."""
+    return words >> _U64(26)
 
 
 def _heads(*keys: np.ndarray) -> np.ndarray:
@@ -66,31 +64,62 @@ def _heads(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _summed_triples(keys: np.ndarray, counts: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.lexsort([earlier, keys])
-    keys, counts, earlier = keys[order], counts[order], earlier[order]
-    heads = _heads(keys, earlier)
-    return keys[heads], np.add.reduceat(counts, heads), earlier[heads]
+def _summed(counts: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, the first key first, with the sums of their counts."""
+    order = np.lexsort(keys[::-1])
+    keys = tuple(k[order] for k in keys)
+    heads = _heads(*keys)
+    return np.add.reduceat(counts[order], heads, dtype=np.int64) if len(heads) else counts, *(k[heads] for k in keys)
+
+
+def _squeeze(*arrays: np.ndarray) -> bytes:
+    """Arrays of whole numbers, compressed by the places of their bytes."""
+    head = np.array([len(arrays), *(x for a in arrays for x in (len(a), a.itemsize))], np.int64)
+    raw = head.tobytes() + b"".join(np.ascontiguousarray(a).view(np.uint8).reshape(len(a), -1).T.tobytes() for a in arrays)
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd").compress(raw, asbytes=True)
+
+
+def _unsqueeze(data: bytes) -> list[np.ndarray]:
+    raw = pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+    n = int.from_bytes(raw[:8], "little")
+    at, out = 8 + 16 * n, []
+    for length, width in np.frombuffer(raw, np.int64, 2 * n, 8).reshape(-1, 2).tolist():
+        planes = np.frombuffer(raw, np.uint8, length * width, at).reshape(width, length)
+        out.append(np.ascontiguousarray(planes.T).view(f"u{width}").ravel())
+        at += length * width
+    return out
+
+
+def _squeeze_triples(counts: np.ndarray, keys: np.ndarray, earlier: np.ndarray) -> bytes:
+    """Triples in order of their keys; their outer words become numbers in a list of words, common ones first."""
+    words, place, n = np.unique(np.concatenate([keys & _LAST, earlier]), return_inverse=True, return_counts=True)
+    order = np.argsort(-n, kind="stable")
+    number = np.empty(len(order), np.uint32)
+    number[order] = np.arange(len(order))
+    steps = np.diff(keys >> _SPLIT, prepend=_U64(0)).astype(np.uint32)
+    return _squeeze(counts.astype(np.uint32), steps, number[place], words[order])
 
 
-def _rows(kind: int, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray, earlier: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Sorted entries as one row per bucket; the hashes of triples' first words follow the keys."""
-    first = (lambda a, b: b"") if earlier is None else (lambda a, b: earlier[a:b].tobytes())
-    edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [len(buckets)]]) if len(buckets) else [0]
+def _unsqueeze_triples(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    counts, steps, number, words = _unsqueeze(data)
+    outer = words[number]
+    return counts, np.cumsum(steps, dtype=np.uint64) << _SPLIT | outer[: len(counts)], outer[len(counts) :]
+
+
+def _rows(kind: int, buckets: np.ndarray, counts: np.ndarray, *keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sorted entries as one row per bucket; kind 0 are triples."""
+    edges = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1)) if len(buckets) else [0]
     spans = list(zip(edges, edges[1:]))
-    for at in range(0, len(spans), 256):
-        part = spans[at : at + 256]
-        yield pa.RecordBatch.from_pydict(
-            {
-                "kind": pa.array([kind] * len(part), pa.int32()),
-                "bucket": pa.array([int(buckets[a]) for a, _ in part], pa.int32()),
-                "keys": pa.array([keys[a:b].tobytes() + first(a, b) for a, b in part], pa.binary()),
-                "counts": pa.array([counts[a:b].astype(np.int64).tobytes() for a, b in part], pa.binary()),
-            }
+    squeeze = _squeeze if kind else _squeeze_triples
+    for at in range(0, len(spans), 64):
+        part = spans[at : at + 64]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([kind] * len(part), pa.int32()), pa.array([int(buckets[a]) for a, _ in part], pa.int32()), pa.array([squeeze(counts[a:b], *(k[a:b] for k in keys)) for a, b in part], pa.binary())],
+            names=["kind", "bucket", "data"],
         )
 
 
-_ROW = "kind int, bucket int, keys binary, counts binary"
+_ROW = "kind int, bucket int, data binary"
 
 
 def _count(bits: int):
@@ -103,12 +132,12 @@ def _count(bits: int):
             tokens, before, earlier = np.concatenate(words), np.concatenate(befores), np.concatenate(earliers)
             words.clear(), befores.clear(), earliers.clear()
             one, n = np.unique(tokens, return_counts=True)
-            yield from _rows(1, (one >> _U64(64 - bits)).astype(np.int64), one, n)
+            yield from _rows(1, (one >> _U64(64 - bits)).astype(np.int64), n.astype(np.uint32), one)
             bucket, keys = pair_keys(before, tokens, bits)
             order = np.lexsort([earlier, keys, bucket])
             bucket, keys, earlier = bucket[order], keys[order], earlier[order]
             heads = _heads(bucket, keys, earlier)
-            yield from _rows(0, bucket[heads], keys[heads], np.diff(np.append(heads, len(keys))), earlier[heads])
+            yield from _rows(0, bucket[heads], np.diff(np.append(heads, len(keys))), keys[heads], earlier[heads])
 
         for batch in batches:
             for _, data, offsets in chunks(batch.column("text")):
@@ -125,33 +154,32 @@ def _count(bits: int):
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[int, tuple[np.ndarray, ...]]]]:
-    """Merged entries of each bucket by kind, from rows sorted by bucket."""
+    """Merged entries of each bucket by kind, counts first, from rows sorted by bucket."""
     held: dict[int, list] = {}
     now = -1
-    merge = lambda: {k: (_summed if k else _summed_triples)(*map(np.concatenate, zip(*v))) for k, v in held.items()}
+    merge = lambda: {k: _summed(*map(np.concatenate, zip(*v))) for k, v in held.items()}
     for batch in batches:
-        for kind, bucket, keys, counts in zip(*(batch.column(i).to_pylist() for i in range(4))):
+        for kind, bucket, data in zip(*(batch.column(i).to_pylist() for i in range(3))):
             if bucket != now:
                 if held:
                     yield now, merge()
                 held, now = {}, bucket
-            n = len(counts) // 8
-            entry = np.frombuffer(keys, np.uint64, n), np.frombuffer(counts, np.int64)
-            held.setdefault(kind, []).append(entry if kind else (*entry, np.frombuffer(keys, np.uint32, n, 8 * n)))
+            held.setdefault(kind, []).append((_unsqueeze if kind else _unsqueeze_triples)(data))
     if held:
         yield now, merge()
 
 
 class _File:
-    """Collects the arrays of several buckets for one file; each starts at a multiple of 8 bytes."""
+    """Collects the arrays of several buckets for one file; a list of their kinds and lengths comes before them."""
 
     def __init__(self) -> None:
         self.parts: list[bytes] = []
         self.size = 0
 
-    def add(self, *arrays: np.ndarray) -> int:
+    def add(self, arrays: list[np.ndarray]) -> int:
         at = self.size
-        for x in arrays:
+        head = np.array([len(arrays), *(x for a in arrays for x in (len(a), a.itemsize))], np.int64)
+        for x in (head, *arrays):
             raw = x.tobytes()
             raw += b"\0" * (-len(raw) % 8)
             self.parts.append(raw)
@@ -159,91 +187,146 @@ class _File:
         return at
 
 
-def _small(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _small(counts: np.ndarray) -> list[np.ndarray]:
     """Counts in a byte each, with places and values of those that need more."""
-    large = np.flatnonzero(counts >= 255)
-    return np.minimum(counts, 255).astype(np.uint8), large, counts[large]
-
+    large = np.flatnonzero(counts >= 255).astype(np.uint32)
+    return [np.minimum(counts, 255).astype(np.uint8), large, counts[large].astype(np.uint64)]
 
-_INDEX = "kind int, bucket int, keys binary, counts binary, path string, at long, n long, m long, k long, stats array<long>"
 
-
-def _index_row(bucket: int, path: str, at: int, n: int, m: int, k: int, stats: list[int], kind: int) -> pa.RecordBatch:
-    row = {"kind": pa.array([kind], pa.int32()), "bucket": pa.array([bucket], pa.int32()), "keys": pa.array([None], pa.binary()), "counts": pa.array([None], pa.binary())}
-    row |= {"path": pa.array([path]), "at": pa.array([at]), "n": pa.array([n]), "m": pa.array([m]), "k": pa.array([k]), "stats": pa.array([stats], pa.list_(pa.int64()))}
-    return pa.RecordBatch.from_pydict(row)
+def _count_at(small: np.ndarray, places: np.ndarray, values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Counts at some places of what ``_small`` stored."""
+    n = small[at].astype(np.int64)
+    large = np.flatnonzero(n == 255)
+    n[large] = values[np.searchsorted(places, at[large])]
+    return n
+
+
+def _hashed(hashes: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """A table of hashes: where each slot of their highest bits starts, and the 32 bits after those; then counts in the same order."""
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    bits = max(1, len(hashes).bit_length() - 4)
+    starts = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << _U64(64 - bits))
+    out = [np.append(starts, len(hashes)).astype(np.uint32), (hashes << _U64(bits) >> _U64(32)).astype(np.uint32)]
+    return out + [x for c in columns for x in _small(c[order])]
+
+
+def _find(starts: np.ndarray, low: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each hash in a table, and whether it is there."""
+    if not len(low):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    bits = len(starts).bit_length() - 1
+    slot, want = (hashes >> _U64(64 - bits)).astype(np.int64), (hashes << _U64(bits) >> _U64(32)).astype(np.uint32)
+    at, end = starts[slot].astype(np.int64), starts[slot + 1].astype(np.int64)
+    size = end - at
+    for _ in range(int(size.max(initial=0)).bit_length()):
+        half = size >> 1
+        less = (size > 0) & (low[np.minimum(at + half, len(low) - 1)] < want)
+        at, size = np.where(less, at + half + 1, at), np.where(less, size - half - 1, half)
+    inside = np.minimum(at, len(low) - 1)
+    return inside, (at < end) & (low[inside] == want)
+
+
+def _entries(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Two tables: what was seen once, and the rest with its counts."""
+    once = counts == 1
+    return [*_hashed(hashes[once]), *_hashed(hashes[~once], counts[~once])]
+
+
+def _counts_of(arrays: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """Counts of hashes in what ``_entries`` gave; 0 where unknown."""
+    n = _find(*arrays[:2], hashes)[1].astype(np.int64)
+    at, more = _find(*arrays[2:4], hashes)
+    n[more] = _count_at(*arrays[4:7], at[more])
+    return n
+
+
+def _contexts(contexts: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Two tables of contexts: those with a single occurrence, and the rest with their sums and numbers of counts of 1, 2, and 3 or more."""
+    order = np.argsort(contexts)
+    contexts, counts = contexts[order], counts[order]
+    heads = _heads(contexts)
+    total = np.add.reduceat(counts, heads)
+    types = [np.add.reduceat((counts == c) if c < 3 else (counts >= 3), heads, dtype=np.int64) for c in (1, 2, 3)]
+    once, hashes = total == 1, mix(contexts[heads])
+    return [*_hashed(hashes[once]), *_hashed(hashes[~once], total[~once], *(t[~once] for t in types))]
+
+
+def _context_of(arrays: list[np.ndarray], contexts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of each context's counts, 1 where unknown, and the share that its discounts free."""
+    hashes = mix(contexts)
+    total, back = np.ones(len(hashes)), np.where(_find(*arrays[:2], hashes)[1], discounts[1], 1.0)
+    at, more = _find(*arrays[2:4], hashes)
+    sums, *types = (_count_at(*arrays[i : i + 3], at[more]) for i in (4, 7, 10, 13))
+    total[more] = sums
+    back[more] = sum(d * t for d, t in zip(discounts[1:], types)) / np.maximum(1, sums)
+    return total, back
+
+
+def _triple_hashes(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    return mix(keys ^ mix(earlier + _U64(1)))
 
 
-def _pad(batch: pa.RecordBatch) -> pa.RecordBatch:
-    n = batch.num_rows
-    empty = {"path": pa.nulls(n, pa.string())} | {c: pa.nulls(n, pa.int64()) for c in ("at", "n", "m", "k")} | {"stats": pa.nulls(n, pa.list_(pa.int64()))}
-    return pa.RecordBatch.from_arrays([*batch.columns, *empty.values()], names=[*batch.schema.names, *empty])
+def context_keys(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The first two words of triples, from the pairs of the last two and the first word."""
+    return keys >> _SPLIT << _SPLIT | earlier
 
 
 def _of_counts(counts: np.ndarray) -> list[int]:
     return [int((counts == c).sum()) for c in (1, 2, 3, 4)]
 
 
-def _add_triples(file: _File, bucket: int, keys: np.ndarray, counts: np.ndarray, earlier: np.ndarray) -> list[tuple]:
-    """Add a bucket's triples, by pair and first word, and their contexts; those seen once need no numbers."""
-    pair = np.cumsum(np.append(False, keys[1:] != keys[:-1])).astype(np.uint64)
-    small, places, values = _small(counts)
-    at = file.add(pair << _U64(32) | earlier, small, places, values)
-    context = context_keys(keys, earlier)
-    order = np.argsort(context)
-    context, sorted_counts = context[order], counts[order]
-    heads = _heads(context)
-    total = np.add.reduceat(sorted_counts, heads)
-    types = [np.add.reduceat((sorted_counts == c) if c < 3 else (sorted_counts >= 3), heads, dtype=np.uint32) for c in (1, 2, 3)]
-    once, more = context[heads][total == 1], total > 1
-    where = file.add(once, context[heads][more], total[more], *(t[more] for t in types))
-    return [(bucket, at, len(keys), len(places), 0, _of_counts(counts), 5), (bucket, where, len(once), 0, int(more.sum()), [], 6)]
+_INDEX = "kind int, bucket int, data binary, path string, at long, stats array<long>"
 
 
-def context_keys(keys: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    """The first two words of triples, from the pairs of the last two and the first word."""
-    return keys >> _SPLIT << _SPLIT | earlier
+def _index_row(bucket: int, path: str, at: int, stats: list[int], kind: int) -> pa.RecordBatch:
+    columns = [pa.array([kind], pa.int32()), pa.array([bucket], pa.int32()), pa.array([None], pa.binary()), pa.array([path]), pa.array([at]), pa.array([stats], pa.list_(pa.int64()))]
+    return pa.RecordBatch.from_arrays(columns, names=["kind", "bucket", "data", "path", "at", "stats"])
+
+
+def _pad(batch: pa.RecordBatch) -> pa.RecordBatch:
+    n = batch.num_rows
+    empty = {"path": pa.nulls(n, pa.string()), "at": pa.nulls(n, pa.int64()), "stats": pa.nulls(n, pa.list_(pa.int64()))}
+    return pa.RecordBatch.from_arrays([*batch.columns, *empty.values()], names=[*batch.schema.names, *empty])
 
 
 def _write_pairs(folder: str, bits: int):
-    """Write each bucket's triples, pairs and context totals; pass on word counts and continuation counts."""
+    """Write each bucket's triples, pairs and contexts; pass on word counts and continuation counts."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, index, followed, path = _File(), [], [], None
         for bucket, found in _groups(batches):
             path = path or f"{folder}/pairs-{bucket:08d}"
             if 1 in found:
-                for batch in _rows(1, np.full(len(found[1][0]), bucket), *found[1]):
+                counts, words = found[1]
+                for batch in _rows(1, np.full(len(words), bucket), counts, words):
                     yield _pad(batch)
             if 0 not in found:
                 continue
-            triples, n, earlier = found[0]
-            index += _add_triples(file, bucket, triples, n, earlier)
+            n, triples, earlier = found.pop(0)
+            arrays = _entries(_triple_hashes(triples, earlier), n) + _contexts(context_keys(triples, earlier), n)
             heads = _heads(triples)
             keys, counts = triples[heads], np.diff(np.append(heads, len(triples)))
-            context = (keys >> _SPLIT).astype(np.uint32)
-            heads = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-            total = np.add.reduceat(counts, heads)
-            types = [np.add.reduceat((counts == c) if c < 3 else (counts >= 3), heads, dtype=np.uint32) for c in (1, 2, 3)]
-            small, places, values = _small(counts)
-            at = file.add(keys, small, places, values, context[heads], total, *types)
-            index.append((bucket, at, len(keys), len(places), len(heads), _of_counts(counts), 3))
-            followed.append(keys & _U64((1 << 38) - 1))
+            arrays += _entries(mix(keys), counts) + _contexts(keys >> _SPLIT, counts)
+            index.append((bucket, file.add(arrays), _of_counts(n) + _of_counts(counts)))
+            followed.append(keys & _LAST)
             if sum(map(len, followed)) >= _FLUSH:
                 yield from _followed(followed, bits)
         if index:
             yield from _followed(followed, bits)
             write_bytes(path, file.parts)
-            for bucket, *entry in index:
-                yield _index_row(bucket, path, *entry)
+            for bucket, at, stats in index:
+                yield _index_row(bucket, path, at, stats, 3)
 
     return write
 
 
 def _followed(parts: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
+    if not parts:
+        return
     words, n = np.unique(np.concatenate(parts), return_counts=True)
     parts.clear()
-    for batch in _rows(2, (words >> _U64(38 - bits)).astype(np.int64), words, n):
+    for batch in _rows(2, (words >> _U64(38 - bits)).astype(np.int64), n.astype(np.uint32), words):
         yield _pad(batch)
 
 
@@ -254,15 +337,15 @@ def _write_words(folder: str):
         file, index, path = _File(), [], None
         for bucket, found in _groups(batches):
             path = path or f"{folder}/words-{bucket:08d}"
-            keys, counts = found[1]
-            short, n = found[2]
-            follows = n[np.minimum(np.searchsorted(short, keys >> _U64(26)), len(short) - 1)]
-            stats = [*_of_counts(follows), int(follows.sum()), int(counts.sum()), len(keys)]
-            index.append((bucket, file.add(keys, counts, follows), len(keys), 0, 0, stats))
+            counts, words = found[1]
+            n, short = found[2]
+            follows = n[np.minimum(np.searchsorted(short, _short(words)), len(short) - 1)]
+            stats = [*_of_counts(follows), int(follows.sum()), int(counts.sum()), len(words)]
+            index.append((bucket, file.add([words, *_small(counts), *_small(follows)]), stats))
         if index:
             write_bytes(path, file.parts)
-            for row in index:
-                yield _index_row(row[0], path, *row[1:], kind=4)
+            for bucket, at, stats in index:
+                yield _index_row(bucket, path, at, stats, 4)
 
     return write
 
@@ -276,13 +359,11 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Where each bucket's arrays are, and the corpus-wide numbers; one entry per bucket of about 4 MB of text."""
+    """File and place of each bucket's tables, and the corpus-wide numbers; one entry per bucket of about 16 MB of text."""
 
     bits: int
-    triples: dict[int, tuple]
-    contexts: dict[int, tuple]
-    pairs: dict[int, tuple]
-    words: dict[int, tuple]
+    pairs: dict[int, tuple[str, int]]
+    words: dict[int, tuple[str, int]]
     triple_discounts: np.ndarray
     discounts: np.ndarray
     word_discounts: np.ndarray
@@ -303,44 +384,17 @@ def _mapped(path: str) -> memoryview:
     return _open[path]
 
 
-def _arrays(entry: tuple, layout: list[tuple[type, str]]) -> list[np.ndarray]:
-    path, at, n, m, k = entry
-    out = []
-    for kind, length in layout:
-        count = {"n": n, "m": m, "k": k}[length]
-        out.append(np.frombuffer(_mapped(path), kind, count, at))
-        at += -(-out[-1].nbytes // 8) * 8
+def _arrays(path: str, at: int) -> list[np.ndarray]:
+    data = _mapped(path)
+    n = int(np.frombuffer(data, np.int64, 1, at)[0])
+    shapes = np.frombuffer(data, np.int64, 2 * n, at + 8).reshape(-1, 2).tolist()
+    at, out = at + 8 + 16 * n, []
+    for length, width in shapes:
+        out.append(np.frombuffer(data, f"u{width}", length, at))
+        at += -(-length * width // 8) * 8
     return out
 
 
-_PAIRS = [(np.uint64, "n"), (np.uint8, "n"), (np.int64, "m"), (np.int64, "m"), (np.uint32, "k"), (np.int64, "k"), (np.uint32, "k"), (np.uint32, "k"), (np.uint32, "k")]
-_TRIPLES = [(np.uint64, "n"), (np.uint8, "n"), (np.int64, "m"), (np.int64, "m")]
-_CONTEXTS = [(np.uint64, "n"), (np.uint64, "k"), (np.int64, "k"), (np.uint32, "k"), (np.uint32, "k"), (np.uint32, "k")]
-_WORDS = [(np.uint64, "n"), (np.int64, "n"), (np.int64, "n")]
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-
-
-def _triple_chances(model: Model, bucket: int, keys: np.ndarray, earlier: np.ndarray, pair: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The discounted share of each triple in its context, and the weight that is left for its pair."""
-    once, more, total, *types = _arrays(model.contexts[bucket], _CONTEXTS)
-    context = context_keys(keys, earlier)
-    all_of, back = np.ones(len(keys)), np.where(_find(once, context)[1], model.triple_discounts[1], 1.0)
-    at, known = _find(more, context)
-    at = at[known]
-    all_of[known] = total[at]
-    back[known] = sum(d * t[at] for d, t in zip(model.triple_discounts[1:], types)) / all_of[known]
-    triples, small, places, values = _arrays(model.triples[bucket], _TRIPLES)
-    at, found = _find(triples, pair.astype(np.uint64) << _U64(32) | earlier)
-    n = np.where(found & seen, small[at], 0).astype(np.int64)
-    large = np.flatnonzero(n == 255)
-    n[large] = values[np.searchsorted(places, at[large])]
-    return (n - model.triple_discounts[np.minimum(n, 3)]) / all_of, back
-
-
 def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
     edges = np.concatenate([[0], np.flatnonzero(buckets[1:] != buckets[:-1]) + 1, [len(buckets)]])
     for a, b in zip(edges, edges[1:]):
@@ -353,35 +407,31 @@ def token_scores(model: Model, tokens: np.ndarray, first: np.ndarray) -> tuple[n
     counts, follows = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
     for bucket, part in _by_bucket((words >> _U64(64 - model.bits)).astype(np.int64)):
         if bucket in model.words:
-            keys, n, f = _arrays(model.words[bucket], _WORDS)
-            at, known = _find(keys, words[part])
-            counts[part], follows[part] = np.where(known, n[at], 0), np.where(known, f[at], 0)
+            keys, *columns = _arrays(*model.words[bucket])
+            at = np.minimum(np.searchsorted(keys, words[part]), len(keys) - 1)
+            known = keys[at] == words[part]
+            counts[part], follows[part] = (np.where(known, _count_at(*columns[i : i + 3], at), 0) for i in (0, 3))
     low = (follows - model.word_discounts[np.minimum(follows, 3)]) / max(1, model.continuations) + model.rest / (model.vocabulary + 1)
     before = contexts_of(tokens, first)
     bucket, keys = pair_keys(before, tokens, model.bits)
     order = np.lexsort([keys, bucket])
     bucket, keys, earlier = bucket[order], keys[order], _short(contexts_of(before, first))[order]
     new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (bucket[1:] != bucket[:-1])])
-    heads = np.flatnonzero(new)
-    bucket, keys = bucket[heads], keys[heads]
+    pair, heads = np.cumsum(new) - 1, np.flatnonzero(new)
     high, back = np.zeros(len(heads)), np.ones(len(heads))
     top, rest = np.zeros(len(tokens)), np.ones(len(tokens))
-    ends = np.append(heads, len(tokens))
-    for b, part in _by_bucket(bucket):
+    share = lambda n, discounts, total: (n - discounts[np.minimum(n, 3)]) / total
+    for b, own in _by_bucket(bucket):
         if b not in model.pairs:
             continue
-        known_keys, small, places, values, contexts, total, *types = _arrays(model.pairs[b], _PAIRS)
-        at, known = _find(contexts, (keys[part] >> _SPLIT).astype(np.uint32))
-        all_of = np.where(known, total[at], 1)
-        back[part] = np.where(known, sum(d * t[at] for d, t in zip(model.discounts[1:], types)) / all_of, 1.0)
-        at, seen = _find(known_keys, keys[part])
-        n = np.where(seen, small[at], 0).astype(np.int64)
-        large = np.flatnonzero(n == 255)
-        n[large] = values[np.searchsorted(places, at[large])]
-        high[part] = (n - model.discounts[np.minimum(n, 3)]) / all_of
-        own, times = slice(ends[part.start], ends[part.stop]), np.diff(ends[part.start : part.stop + 1])
-        top[own], rest[own] = _triple_chances(model, b, np.repeat(keys[part], times), earlier[own], np.repeat(at, times), np.repeat(seen, times))
-    pair = np.cumsum(new) - 1
+        arrays = _arrays(*model.pairs[b])
+        triples, contexts, pairs, middles = arrays[:7], arrays[7:23], arrays[23:30], arrays[30:]
+        total, rest[own] = _context_of(contexts, context_keys(keys[own], earlier[own]), model.triple_discounts)
+        top[own] = share(_counts_of(triples, _triple_hashes(keys[own], earlier[own])), model.triple_discounts, total)
+        part = slice(pair[own.start], pair[own.stop - 1] + 1)
+        once = keys[heads[part]]
+        total, back[part] = _context_of(middles, once >> _SPLIT, model.discounts)
+        high[part] = share(_counts_of(pairs, mix(once)), model.discounts, total)
     scores = np.empty(len(tokens))
     scores[order] = np.log10(top + rest * (high[pair] + back[pair] * low[word_of[order]]))
     return counts[word_of], scores
@@ -394,23 +444,23 @@ def train(docs: DataFrame) -> Model:
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(20, max(8, (size // BUCKET_BYTES).bit_length()))
+    bits = min(20, max(6, (size // BUCKET_BYTES).bit_length()))
     folder = shared_folder(spark, "language-model")
     partitions = min(1 << bits, max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (64 << 20)))
     near = (F.col("bucket") * partitions / F.lit(1 << bits)).cast("int")
     deal = lambda rows: rows.repartitionById(partitions, near).sortWithinPartitions("bucket")
     counted = docs.select("text").mapInArrow(_count(bits), _ROW)
     first = stored(deal(counted).mapInArrow(_write_pairs(folder, bits), _INDEX), "language-model-pairs")
-    second = stored(deal(first.where("kind < 3").select("kind", "bucket", "keys", "counts")).mapInArrow(_write_words(folder), _INDEX), "language-model-words")
-    index = lambda rows, kind: {r["bucket"]: (tuple(r[c] for c in ("path", "at", "n", "m", "k")), r["stats"]) for r in rows.where(F.col("kind") == kind).select("bucket", "path", "at", "n", "m", "k", "stats").collect()}
-    pairs, words, triples, contexts = index(first, 3), index(second, 4), index(first, 5), index(first, 6)
+    second = stored(deal(first.where("kind < 3").select("kind", "bucket", "data")).mapInArrow(_write_words(folder), _INDEX), "language-model-words")
+    index = lambda rows, kind: {r["bucket"]: ((r["path"], r["at"]), r["stats"]) for r in rows.where(F.col("kind") == kind).select("bucket", "path", "at", "stats").collect()}
+    pairs, words = index(first, 3), index(second, 4)
     total = lambda found, width: np.array([s for _, s in found.values()] or [[0] * width], np.int64).sum(axis=0).tolist()
-    t, p, w = total(triples, 4), total(pairs, 4), total(words, 7)
+    p, w = total(pairs, 8), total(words, 7)
     places = lambda found: {b: e for b, (e, _) in found.items()}
     word_discounts = _discounts(*w[:4])
     types = [w[0], w[1], w[6] - w[0] - w[1]]
     rest = sum(d * n for d, n in zip(word_discounts[1:], types)) / w[4] if w[4] else 1.0
-    return Model(bits, *map(places, (triples, contexts, pairs, words)), _discounts(*t), _discounts(*p), word_discounts, w[5], w[6], w[4], rest)
+    return Model(bits, places(pairs), places(words), _discounts(*p[:4]), _discounts(*p[4:]), word_discounts, w[5], w[6], w[4], rest)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
