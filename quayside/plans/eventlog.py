@@ -103,11 +103,16 @@ def decoded_booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_booking_events(rec: DataFrame) -> DataFrame:
     """Valid booking events of landed records, one per eventId (first by partition, offset)."""
+    return first_per(valid_booking_events(rec), "event_id", ["partition", "offset"], ["event_id", "partition", "offset", "booking_id", "type", "ts", "reason"])
+
+
+def valid_booking_events(rec: DataFrame) -> DataFrame:
+    """Landed records that hold a valid booking event, decoded; copies of an event all stay."""
     v = F.from_json("value", schemas.BOOKING_EVENT_VALUE)
     d = rec.select("partition", "offset", v.alias("v")).where(
         F.col("v.eventId").isNotNull() & F.col("v.bookingId").isNotNull() & F.col("v.type").isin(SAGA_STATES)
     )
-    d = d.select(
+    return d.select(
         "partition",
         "offset",
         F.col("v.eventId").alias("event_id"),
@@ -116,7 +121,6 @@ def first_booking_events(rec: DataFrame) -> DataFrame:
         F.col("v.ts").try_cast("timestamp").alias("ts"),
         F.col("v.reason").alias("reason"),
     )
-    return first_per(d, "event_id", ["partition", "offset"], ["event_id", "partition", "offset", "booking_id", "type", "ts", "reason"])
 
 
 SAGA_SCHEMA = StructType(
@@ -142,6 +146,14 @@ def _saga_update(state, row):
     return cur, last_ts, reason, illegal
 
 
+def saga_after(events: list[tuple]) -> tuple:
+    """State, time of the last legal event, failure reason and illegal events after (type, ts, reason) events in order."""
+    state = None
+    for event in events:
+        state = _saga_update(state, event)
+    return state
+
+
 def saga_fold(events: DataFrame) -> DataFrame:
     """Final saga state per booking from its events in (ts, event_id) order."""
     rows = events.select("booking_id", "ts", "event_id", "type", "reason")

@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import compare
 
-MODULES = ["tracking", "bookings", "eventlog", "pricing", "notifications", "documents"]
+MODULES = ["tracking", "bookings", "eventlog", "pricing", "notifications", "documents", "vessels", "trips"]
 
 
 def _cases():
@@ -17,7 +17,8 @@ def _cases():
     for m in MODULES:
         mod = importlib.import_module(f"quayside.plans.{m}")
         for attr in sorted(dir(mod)):
-            if attr.endswith("_SQL") and not attr.startswith("_"):
+            job = getattr(mod, attr[:-4].lower(), None)
+            if attr.endswith("_SQL") and getattr(job, "__module__", None) == mod.__name__:  # not what it imports
                 out.append((m, attr[:-4].lower(), attr))
     return out
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.plans import eventlog as el
 from quayside.plans import tracking as tr
 from quayside.streaming import eventlog as sel
+from quayside.streaming import saga
 from quayside.streaming import tracking as st
 from quayside.streaming.recompute import read_results
 from tests.compare import same_rows
@@ -54,7 +55,6 @@ def test_order_consumer_and_decoder_equal_batch(spark, data_root, tmp_path, shuf
     [
         (st.start_rate_limit, tr.device_rate_limit),
         (st.start_ingest_metrics, tr.ingest_window_metrics),
-        (sel.start_saga_state, el.booking_saga_state),
         (sel.start_status_audit, el.booking_status_audit),
     ],
 )
@@ -64,6 +64,35 @@ def test_keyed_results_equal_batch(spark, data_root, tmp_path, shuffled, start,
     _equal(read_results(spark, out), batch(spark, f"{data_root}/odd"))
 
 
+def test_saga_stream_goes_on_after_a_stop(spark, data_root, tmp_path, shuffled):
+    """Half of the files, newest events first, then a new start with all of them."""
+    out, early = str(tmp_path / "out"), tmp_path / "landed"
+    early.mkdir()
+    parts = [f"event_log-{i}.parquet" for i in range(4)]
+    for added in (parts[:2], parts[2:], []):
+        for name in added:
+            os.link(f"{shuffled}/{name}", early / name)
+        saga.start_booking_saga(spark, str(early), out, str(tmp_path / "ck"), files_per_batch=1).awaitTermination()
+    assert len([d for d in os.listdir(f"{out}/states") if d.startswith("batch=")]) == 4
+    _equal(saga.read_states(spark, out), el.booking_saga_state(spark, f"{data_root}/odd"))
+
+
+def test_saga_batches_write_touched_bookings_alone(spark, tmp_path):
+    """Bookings made up for the test: one event arrives late and makes the next one legal."""
+    event = lambda i, booking, kind, minute: '{"eventId": %d, "bookingId": %d, "type": "%s", "ts": "2025-10-01T10:%02d:00Z"}' % (i, booking, kind, minute)
+    files = [[event(1, 7, "CREATED", 0), event(3, 7, "PAID", 2), event(4, 8, "CREATED", 0)], [event(2, 7, "INVENTORY_RESERVED", 1), event(3, 7, "PAID", 2)]]
+    out, n = str(tmp_path / "out"), 0
+    for i, values in enumerate(files):
+        rows = [("booking-events", 0, n + j, "k", v, None) for j, v in enumerate(values)]
+        n += len(rows)
+        frame = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, ts timestamp")
+        frame.coalesce(1).write.parquet(f"{tmp_path}/in/event_log-{i}.parquet")
+        saga.start_booking_saga(spark, f"{tmp_path}/in", out, f"{tmp_path}/ck").awaitTermination()
+        found = {r.booking_id: (r.state, r.illegal_events) for r in saga.read_states(spark, out).collect()}
+        assert found == {7: ("CREATED", 1) if i == 0 else ("PAID", 0), 8: ("CREATED", 0)}
+    assert spark.read.parquet(f"{out}/states/batch=1").count() == 1
+
+
 def test_geofence_entries_stream_equals_batch(spark, data_root, tmp_path, shuffled):
     out, data_dir = str(tmp_path / "out"), f"{data_root}/odd"
     st.start_geofence_entries(spark, shuffled, data_dir, out, str(tmp_path / "ck"), files_per_batch=1).awaitTermination()
