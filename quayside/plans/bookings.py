@@ -383,15 +383,13 @@ def _replay_step(cols, new_key, state):
     return out, (stored_id, expiry)
 
 
-def booking_request_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replayed requests answered by the first booking under the same key within 24 hours.
+def request_replays(requests: DataFrame) -> DataFrame:
+    """Requests (booking_id, request_key, created_at) with the booking that answers each; null keys are left out.
 
     Expiry runs from the stored request and is not extended by replays, so this is a fold in
     created_at order per key rather than a session window.
     """
-    b = bookings(spark, data_dir, ["booking_id", "request_key", "created_at"]).where(
-        F.col("request_key").isNotNull()
-    )
+    b = requests.where(F.col("request_key").isNotNull())
     rows = b.select("request_key", "created_at", "booking_id", F.unix_micros("created_at").alias("_us"))
     schema = StructType(
         [
@@ -404,6 +402,11 @@ def booking_request_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_fold(rows, ["request_key"], ["created_at", "booking_id"], _replay_step, schema)
 
 
+def booking_request_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replayed requests answered by the first booking under the same key within 24 hours."""
+    return request_replays(bookings(spark, data_dir, ["booking_id", "request_key", "created_at"]))
+
+
 # --- reference SQL (DuckDB) over the landed tables, used to test the jobs above -------------
 
 NTH_HIGHEST_BOOKING_TOTAL_SQL = """
