@@ -108,12 +108,14 @@ class OwnerTrie:
         if not sizes:
             return
         key = max(sizes, key=sizes.get)
-        out = top.below[key]
-        held = list(_entries(out, b""))
-        out.file = tempfile.TemporaryFile()
-        for text, owner in held:
-            pickle.dump((text, owner), out.file)
-        out.below, out.owner = {}, None
+        out, file = top.below[key], tempfile.TemporaryFile()
+        for path, node in _paths(out):
+            if node.owner is not None:
+                pickle.dump((path, node.owner), file)
+            if node.file:  # spilled before a fork grew above it
+                for text, owner in _spilled(node.file):
+                    pickle.dump((path + text, owner), file)
+        out.below, out.owner, out.file = {}, None, file
         self.size -= sizes[key]
 
     def owners(self) -> Iterator[tuple[bytes, list]]:
@@ -122,17 +124,22 @@ class OwnerTrie:
         files = [(path, node) for path, node in _paths(self.root) if node.file]
         self.root = _Node(b"")
         for path, node in files:
-            size = node.file.tell()
-            node.file.seek(0)
             rest = OwnerTrie(self.limit)
-            while node.file.tell() < size:
-                text, owner = pickle.load(node.file)
+            for text, owner in _spilled(node.file):
                 rest.insert(text, *owner)
-            node.file.close()
             for text, owner in rest.owners():
                 yield path + text, owner
 
 
+def _spilled(file) -> Iterator[tuple[bytes, list]]:
+    """Read a file of spilled texts to its end and close it."""
+    size = file.tell()
+    file.seek(0)
+    while file.tell() < size:
+        yield pickle.load(file)
+    file.close()
+
+
 def _nodes(node: _Node) -> Iterator[_Node]:
     stack = [node]
     while stack:

@@ -5,6 +5,8 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from quayside.llm import exact_copies
 
 SCHEMA = "doc_id long, text string, row long, first string, kept int"
@@ -42,10 +44,12 @@ def test_groups_equal_those_of_a_dictionary(spark, monkeypatch):
     assert found_groups(spark, rows, 2)[:2] == (want, len(groups))
 
 
-def test_tries_spill_subtrees_without_loss():
+@pytest.mark.parametrize("front, limit", [("", 30_000), ("common start ", 30_000), ("common start ", 3_000)])
+def test_tries_spill_subtrees_without_loss(front, limit):
     random.seed(4)
-    texts = ["".join(random.choices("ab", k=random.randint(0, 14))).encode() * 9 for _ in range(3000)]
-    trie = exact_copies.OwnerTrie(limit=30_000)
+    texts = [(front + "".join(random.choices("ab", k=random.randint(0, 14)))).encode() * 9 for _ in range(3000)]
+    texts += ["".join(random.choices("co", k=random.randint(0, 6))).encode() for _ in range(300)]  # forks above what was spilled
+    trie = exact_copies.OwnerTrie(limit)
     want = defaultdict(list)
     for i, text in enumerate(texts):
         trie.insert(text, (-i,), 1, [i])
