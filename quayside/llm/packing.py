@@ -21,6 +21,7 @@ from quayside.llm.storage import stored
 from quayside.llm.token_ids import encoder, read_definition, tokenizer_path
 
 MAX_QUEUES = 256
+CACHED_WORDS = 500_000  # per worker; packing shares its executors with the stages before it
 _FINE = 256  # credit is counted in parts of a token
 
 
@@ -76,7 +77,7 @@ def _tokens(docs: DataFrame, queues: dict, definition: str, end_id: int) -> Data
     """Token ids of each document, its queue, and how many of the queue's tokens this partition had before."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(definition)
+        tokens = encoder(definition, "packing", CACHED_WORDS)
         part = TaskContext.get().partitionId()
         before = np.zeros(MAX_QUEUES, np.int64)
         for batch in batches:

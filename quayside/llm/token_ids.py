@@ -15,16 +15,16 @@ _encoders: dict[tuple[str, str], "TokenEncoder"] = {}
 
 
 class TokenEncoder:
-    """Encodes Arrow text columns; equal words are encoded once per worker process."""
+    """Encodes Arrow text columns; equal words are encoded once while the cache holds them (``units`` of them at most)."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, units: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.keep_space = json.loads(definition).get("normalizer") is None
         self.width = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.cache = UnitCache(self._encode, self.width)
+        self.cache = UnitCache(self._encode, self.width, units)
 
     def _encode(self, texts: list[str]) -> list:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -41,11 +41,11 @@ class TokenEncoder:
             yield row, ids, np.diff(total)
 
 
-def encoder(definition: str, key: str = "ids") -> TokenEncoder:
+def encoder(definition: str, key: str = "ids", units: int = 1_500_000) -> TokenEncoder:
     """The encoder of this worker process for a tokenizer file's contents."""
     if (key, definition) not in _encoders:
         _encoders.clear()
-        _encoders[key, definition] = TokenEncoder(definition)
+        _encoders[key, definition] = TokenEncoder(definition, units)
     return _encoders[key, definition]
 
 
