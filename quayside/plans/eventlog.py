@@ -275,18 +275,19 @@ def event_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = topic_records(spark, data_dir, BOOKING_COMMANDS)
     v = F.from_json("value", schemas.BOOKING_COMMAND_VALUE)
-    d = rec.select("partition", "offset", v.alias("v")).where(
+    new_status = text_field(v, F.col("value"), "newStatus")  # a number there makes the command invalid
+    d = rec.select("partition", "offset", v.alias("v"), new_status.alias("new_status")).where(
         F.col("v.commandId").isNotNull()
         & F.col("v.bookingId").isNotNull()
         & F.col("v.expectedVersion").isNotNull()
-        & F.col("v.newStatus").isNotNull()
+        & F.col("new_status").isNotNull()
     ).select(
         "partition",
         "offset",
         F.col("v.commandId").alias("command_id"),
         F.col("v.bookingId").alias("booking_id"),
         F.col("v.expectedVersion").alias("expected_version"),
-        F.col("v.newStatus").alias("new_status"),
+        "new_status",
         F.col("v.requestedAt").try_cast("timestamp").alias("requested_at"),
     )
     return first_per(

@@ -21,6 +21,7 @@ from quayside.sources.tables import read_table
 
 UTC = dt.timezone.utc
 RULE_SCOPE = ["kind", "origin", "dest", "container_type", "port", "tier"]
+YEARS = (1970, 2100)
 QUOTE_TTL = dt.timedelta(hours=24)
 
 # Upper edges of the quote latency histogram in ms; the last bucket is open.
@@ -54,9 +55,31 @@ def loaded_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return maybe_broadcast(rule_segments(spark, data_dir).checkpoint(eager=True))
 
 
+def surcharges_by_day(q: DataFrame, segs: DataFrame, kinds: list[str], day: str) -> DataFrame:
+    """One row per day that occurs in ``q``, with the rule of each kind in force then.
+
+    These rules hold for all quotes of a day, so they are worked out once per day; quotes then meet them on the day itself.
+    """
+    days = q.select(day).distinct()
+    for kind in kinds:
+        days = _lookup(days, segs, kind, {}, day, kind.lower())
+    return days
+
+
+def _year(day) -> F.Column:
+    """The year of a day; all earlier and all later years count as the first and the last of ``YEARS``."""
+    return F.when(F.col(day).isNotNull() if isinstance(day, str) else day.isNotNull(), F.least(F.greatest(F.year(day), F.lit(YEARS[0])), F.lit(YEARS[1])))
+
+
 def _lookup(q: DataFrame, segs: DataFrame, kind: str, on: dict, day: str, prefix: str) -> DataFrame:
-    """Left-join the rule of ``kind`` in force on ``day`` whose scope matches ``on``."""
+    """Left-join the rule of ``kind`` in force on ``day`` whose scope matches ``on``.
+
+    Both sides are cut into calendar years, which gives the join an equality key whatever ``on`` holds; a segment counts for
+    every year that it touches.
+    """
+    years = F.sequence(_year("seg_from"), F.coalesce(_year(F.date_sub("seg_to", 1)), F.lit(YEARS[1])))
     s = segs.where(F.col("kind") == kind).select(
+        F.explode(years).alias(f"{prefix}_year"),
         *[F.col(c).alias(f"{prefix}_{c}") for c in ["origin", "dest", "container_type", "port", "tier"]],
         F.col("seg_from").alias(f"{prefix}_from"),
         F.col("seg_to").alias(f"{prefix}_to"),
@@ -65,12 +88,13 @@ def _lookup(q: DataFrame, segs: DataFrame, kind: str, on: dict, day: str, prefix
         F.col("amount").alias(f"{prefix}_amount"),
         F.col("pct").alias(f"{prefix}_pct"),
     )
-    cond = in_segment(F.col(day), F.col(f"{prefix}_from"), F.col(f"{prefix}_to"))
+    cond = (_year(day) == F.col(f"{prefix}_year")) & in_segment(F.col(day), F.col(f"{prefix}_from"), F.col(f"{prefix}_to"))
     for scope_col, quote_col in on.items():
         cond = cond & (F.col(f"{prefix}_{scope_col}") == quote_col)
     drop = [f"{prefix}_{c}" for c in ["origin", "dest", "container_type", "port", "tier"]] + [
         f"{prefix}_from",
         f"{prefix}_to",
+        f"{prefix}_year",
     ]
     return q.join(s, cond, "left").drop(*drop)
 
@@ -112,8 +136,7 @@ def price_quotes(q: DataFrame, segs: DataFrame) -> DataFrame:
     has no total and an empty breakdown.
     """
     d = base_rule_in_force(q, segs, "sailing_date", "base")
-    for kind in ["BAF", "CAF", "PSS", "HAZ"]:
-        d = _lookup(d, segs, kind, {}, "sailing_date", kind.lower())
+    d = d.join(surcharges_by_day(q, segs, ["BAF", "CAF", "PSS", "HAZ"], "sailing_date"), "sailing_date", "left")
     d = _lookup(d, segs, "PORT", {"port": F.col("origin")}, "sailing_date", "porto")
     d = _lookup(d, segs, "PORT", {"port": F.col("dest")}, "sailing_date", "portd")
     d = _lookup(d, segs, "DISCOUNT", {"tier": F.col("customer_tier")}, "sailing_date", "disc")

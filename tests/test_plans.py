@@ -6,6 +6,7 @@ import importlib
 import pytest
 
 from quayside.plans import bookings as bk
+from quayside.plans import pricing as pr
 from quayside.plans import tracking as tr
 
 MODULES = ["tracking", "bookings", "eventlog", "pricing", "notifications", "documents"]
@@ -52,5 +53,8 @@ def test_no_cartesian_product(spark, data_root, module, name):
     fn = getattr(importlib.import_module(f"quayside.plans.{module}"), name)
     plan = _plan(fn(spark, f"{data_root}/sf0.001"))
     assert "CartesianProduct" not in plan
-    if name != "freight_quote":  # global surcharges: a range join against a few rule segments
-        assert "BroadcastNestedLoopJoin" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_quotes_meet_surcharges_without_nested_loops(spark, data_root):
+    assert "NestedLoop" not in _plan(pr.freight_quote(spark, f"{data_root}/sf0.001"))
