@@ -21,7 +21,7 @@ from quayside.llm.storage import stored
 from quayside.llm.token_ids import encoder, read_definition, tokenizer_path
 
 MAX_QUEUES = 256
-CACHED_WORDS = 500_000  # per worker; packing shares its executors with the stages before it
+CACHED_WORDS = 1_500_000
 _FINE = 256  # credit is counted in parts of a token
 
 
@@ -73,11 +73,11 @@ class Schedule:
         return np.stack([sequence, start - begin]), np.minimum(length, end - start)
 
 
-def _tokens(docs: DataFrame, queues: dict, definition: str, end_id: int) -> DataFrame:
+def _tokens(docs: DataFrame, queues: dict, definition: str, end_id: int, cached_words: int) -> DataFrame:
     """Token ids of each document, its queue, and how many of the queue's tokens this partition had before."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(definition, "packing", CACHED_WORDS)
+        tokens = encoder(definition, "packing", cached_words)
         part = TaskContext.get().partitionId()
         before = np.zeros(MAX_QUEUES, np.int64)
         for batch in batches:
@@ -160,6 +160,7 @@ def pack_documents(
     window: int = 2048,
     grain: int = 256,
     targets: dict[str | None, float] | None = None,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Lay all documents' tokens into sequences of ``window`` tokens.
 
@@ -170,11 +171,12 @@ def pack_documents(
     one.  Takes doc_id, text and source, and ignores other columns; null and empty texts
     hold the end id alone, a null source is a source, and repeated rows are packed as often as they come.
     Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids (little-endian, 4 bytes each).
-    ``window`` and ``grain`` are powers of two.
+    ``window`` and ``grain`` are powers of two.  Each worker keeps the ids of ``cached_words`` words at most: fewer take less memory
+    and more time.
     """
     ranked = docs.groupBy(F.col("source").cast("string").alias("source")).count().orderBy(F.desc("count"), "source")
     names = [r["source"] for r in ranked.limit(MAX_QUEUES - 1).collect()]
-    tokens = stored(_tokens(docs, {s: i for i, s in enumerate(names)}, definition, end_id), "packing-tokens")
+    tokens = stored(_tokens(docs, {s: i for i, s in enumerate(names)}, definition, end_id, cached_words), "packing-tokens")
     sums = tokens.groupBy("queue", "part").agg(F.sum("n").alias("tokens"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = stored(sums.withColumn("base", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))), "packing-bases")
@@ -190,10 +192,10 @@ def pack_documents(
     return begun.select("doc_id", "queue", "begin", "n", "ids").mapInArrow(_pieces(schedule, width), schema)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
+def packed_pieces(docs: DataFrame, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The pieces of all documents in windows of 2048 tokens, with a checksum of their ids."""
     definition = read_definition(tokenizer_path("byte_bpe_50k.json"))
-    pieces = pack_documents(docs, definition, end_id=1)
+    pieces = pack_documents(docs, definition, end_id=1, cached_words=cached_words)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
