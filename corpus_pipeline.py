@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the documents' tokens into training sequences."""
-    return packing.packed_pieces(docs)
+    """Lay the documents' tokens into training sequences; workers still hold what earlier stages left, so they cache fewer words."""
+    return packing.packed_pieces(docs, cached_words=500_000)
 
 
 STAGES = [

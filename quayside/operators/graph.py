@@ -28,6 +28,7 @@ def hierarchy_levels(df: DataFrame, id_col: str, parent_col: str, max_rounds: in
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         F.when(F.col("parent").isNull(), F.lit(1)).alias("level"),
     ).checkpoint(eager=True)
+    left = None
     for _ in range(max_rounds):
         pending = state.where(F.col("level").isNull())
         target = state.select(
@@ -47,11 +48,10 @@ def hierarchy_levels(df: DataFrame, id_col: str, parent_col: str, max_rounds: in
         # rows pointing at a missing id can never resolve: drop them from the frontier
         stepped = stepped.where(~F.col("dead")).drop("dead")
         resolved = state.where(F.col("level").isNotNull())
-        new_state = resolved.unionByName(stepped).checkpoint(eager=True)
-        newly = stepped.where(F.col("level").isNotNull()).count()
-        still = new_state.where(F.col("level").isNull()).count()
-        state = new_state
-        if still == 0 or newly == 0:
+        before = resolved.count() if left is None else done
+        state = resolved.unionByName(stepped).checkpoint(eager=True)
+        done, left = state.agg(F.count("level"), F.count_if(F.col("level").isNull())).first()
+        if left == 0 or done == before:
             break
     return state.where(F.col("level").isNotNull()).select(
         F.col("id").alias(id_col), F.col("parent").alias(parent_col), F.col("level").cast("int").alias("level")
