@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quayside.llm.storage import stored
 from quayside.llm.token_ids import encoder, read_definition, tokenizer_path
 
-MAX_QUEUES = 256
+OWN_QUEUES = 255
 CACHED_WORDS = 1_500_000
 _FINE = 256  # credit is counted in parts of a token
 
@@ -51,7 +51,8 @@ class Schedule:
 
     def positions(self, queue: np.ndarray, grain: np.ndarray) -> np.ndarray:
         """Where each queue's grain begins in the line of all tokens; partial grains come last."""
-        parts = [self._positions(queue[i : i + 4096], grain[i : i + 4096]) for i in range(0, len(queue), 4096)]
+        rows = max(1, (1 << 20) // len(self.totals))  # each row is compared with every queue
+        parts = [self._positions(queue[i : i + rows], grain[i : i + rows]) for i in range(0, len(queue), rows)]
         return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
     def _positions(self, queue: np.ndarray, grain: np.ndarray) -> np.ndarray:
@@ -79,9 +80,9 @@ def _tokens(docs: DataFrame, queues: dict, definition: str, end_id: int, cached_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(definition, "packing", cached_words)
         part = TaskContext.get().partitionId()
-        before = np.zeros(MAX_QUEUES, np.int64)
+        before = np.zeros(len(queues) + 1, np.int64)
         for batch in batches:
-            sources = np.array([queues.get(s, MAX_QUEUES - 1) for s in batch.column("source").to_pylist()], np.int64)
+            sources = np.array([queues.get(s, len(queues)) for s in batch.column("source").to_pylist()], np.int64)
             for row, ids, counts in tokens.batches(batch.column("text"), end_id):
                 own = sources[row : row + len(counts)]
                 at = np.zeros(len(counts), np.int64)
@@ -164,27 +165,30 @@ def pack_documents(
 ) -> DataFrame:
     """Lay all documents' tokens into sequences of ``window`` tokens.
 
-    ``targets`` weighs the sources; by default each weighs as much as it has tokens, so that all
-    queues end together.  Every token lies in exactly one piece.  The rest behind the last full
-    window forms sequences whose lengths are powers of two, so nothing is padded.  The
-    ``MAX_QUEUES`` - 1 sources with most documents have queues of their own and all others share
-    one.  Takes doc_id, text and source, and ignores other columns; null and empty texts
+    ``targets`` weighs the sources: each that it names has a queue of its own, however many there are,
+    and all others share one that is served last.  By default each source weighs as much as it has
+    tokens, so that all queues end together; the ``OWN_QUEUES`` sources with most documents then have
+    queues of their own and the rest share one.  Every token lies in exactly one piece.  The rest behind
+    the last full window forms sequences whose lengths are powers of two, so nothing is padded.  Takes doc_id, text and source, and ignores other columns; null and empty texts
     hold the end id alone, a null source is a source, and repeated rows are packed as often as they come.
     Returns doc_id, start, length, doc_tokens, sequence_id, offset and ids (little-endian, 4 bytes each).
     ``window`` and ``grain`` are powers of two.  Each worker keeps the ids of ``cached_words`` words at most: fewer take less memory
     and more time.
     """
-    ranked = docs.groupBy(F.col("source").cast("string").alias("source")).count().orderBy(F.desc("count"), "source")
-    names = [r["source"] for r in ranked.limit(MAX_QUEUES - 1).collect()]
+    if targets:
+        names = list(targets)
+    else:
+        ranked = docs.groupBy(F.col("source").cast("string").alias("source")).count().orderBy(F.desc("count"), "source")
+        names = [r["source"] for r in ranked.limit(OWN_QUEUES).collect()]
     tokens = stored(_tokens(docs, {s: i for i, s in enumerate(names)}, definition, end_id, cached_words), "packing-tokens")
     sums = tokens.groupBy("queue", "part").agg(F.sum("n").alias("tokens"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = stored(sums.withColumn("base", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))), "packing-bases")
-    totals = [0] * MAX_QUEUES
+    totals = [0] * (len(names) + 1)
     for r in bases.groupBy("queue").agg(F.sum("tokens").alias("n")).collect():
         totals[r["queue"]] = r["n"]
     totals = totals[: max((i + 1 for i, n in enumerate(totals) if n), default=1)]
-    weights = [float(targets.get(names[i], 0) if i < len(names) else 0) for i in range(len(totals))] if targets else totals
+    weights = [*map(float, targets.values()), 0.0][: len(totals)] if targets else totals
     schedule = Schedule(totals, weights, window, grain)
     begun = tokens.join(bases, ["queue", "part"]).withColumn("begin", F.col("base") + F.col("before"))
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"

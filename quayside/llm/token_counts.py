@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.scan import UnitCache, chunks, token_units
+from quayside.llm.storage import stored
 from quayside.llm.token_ids import read_definition, tokenizer_path
 
 _SPACE = r"[\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
@@ -161,12 +162,13 @@ def longest_fit(steps: bytes, budget: int) -> int:
     return int(fits[-1]) + 1 if len(fits) else 0
 
 
-def count_prefix_tokens(docs: DataFrame, definition: str, budget: int, keep_steps: bool = True) -> DataFrame:
+def count_prefix_tokens(docs: DataFrame, definition: str, budget: int) -> DataFrame:
     """Token counts of whole texts, the longest prefix within ``budget`` tokens, and the prefix steps.
 
     Takes ``doc_id`` and ``text`` and ignores other columns.  One row per input row, repeated
     rows and null ids included; a null or empty text has 0 bytes and 0 tokens.
-    Returns doc_id, n_bytes, n_tokens, fit_chars and, with ``keep_steps``, prefix_steps.
+    Returns doc_id, n_bytes, n_tokens, fit_chars and prefix_steps, which :func:`tokens_in_prefix` and
+    :func:`longest_fit` read.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,24 +183,27 @@ def count_prefix_tokens(docs: DataFrame, definition: str, budget: int, keep_step
                 fit = np.diff(bounds)
                 for i in np.flatnonzero(tokens >= budget):
                     fit[i] = longest_fit(steps[bounds[i] : bounds[i + 1]], budget)
+                raw = steps.tobytes()
                 out = {
                     "doc_id": batch.column("doc_id").slice(row, len(tokens)),
                     "n_bytes": pa.array(np.diff(offsets)),
                     "n_tokens": pa.array(tokens),
                     "fit_chars": pa.array(fit),
+                    "prefix_steps": pa.array([raw[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary()),
                 }
-                if keep_steps:
-                    raw = steps.tobytes()
-                    out["prefix_steps"] = pa.array([raw[a:b] for a, b in zip(bounds, bounds[1:])], pa.binary())
                 yield pa.RecordBatch.from_pydict(out)
 
-    schema = "doc_id long, n_bytes long, n_tokens long, fit_chars long" + ", prefix_steps binary" * keep_steps
+    schema = "doc_id long, n_bytes long, n_tokens long, fit_chars long, prefix_steps binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, schema)
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, budget: int = 1024) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds the token budget."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+def stored_prefix_counts(docs: DataFrame, budget: int = 1024) -> DataFrame:
+    """The table of :func:`count_prefix_tokens`, written once, so that later questions about any prefix read it instead of the texts."""
     definition = read_definition(tokenizer_path("byte_bpe_50k.json"))
-    counted = count_prefix_tokens(docs, definition, budget, keep_steps=False)
+    return stored(count_prefix_tokens(docs, definition, budget), "prefix-token-counts")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, budget: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the token budget, from the stored prefix counts."""
+    counted = stored_prefix_counts(spark.read.parquet(f"{data_dir}/documents.parquet"), budget)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > budget).alias("over_limit"), "fit_chars")
