@@ -23,6 +23,7 @@ TABLES = [
     "user_prefs",
     "templates",
     "bol_uploads",
+    "container_voyages",
 ]
 
 

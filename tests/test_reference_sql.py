@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import compare
 
-MODULES = ["tracking", "bookings", "eventlog", "pricing", "notifications", "documents", "vessels", "trips", "intake", "references", "errorlog", "outages", "reefers", "invoices"]
+MODULES = ["tracking", "bookings", "eventlog", "pricing", "notifications", "documents", "vessels", "trips", "intake", "references", "errorlog", "outages", "reefers", "invoices", "availability"]
 
 
 def _cases():
