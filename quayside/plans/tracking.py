@@ -623,29 +623,18 @@ def current_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- approximate distinct counts -----------------------------------------------------------
 
 
-def bottom_k_distinct(df: DataFrame, keys: list[str], item: str, k: int = 4096) -> DataFrame:
-    """Distinct-count estimate per group from a bottom-k (KMV) sketch of item hashes.
-
-    Each group keeps only its k smallest 64-bit hashes (a partial group limit runs before the
-    shuffle).  With fewer than k distinct hashes the count is exact; otherwise the estimate is
-    (k - 1) / (k-th smallest hash as a fraction of the hash range), with a relative standard
-    error of about 1 / sqrt(k - 2), 1.6% for k = 4096.
-    """
-    h = F.xxhash64(F.col(item))
-    u = (h.cast("double") / F.lit(2.0**64)) + F.lit(0.5)
-    hashes = df.select(*keys, h.alias("_h"), u.alias("_u")).dropDuplicates([*keys, "_h"])
-    kept = top_n(hashes, keys, [F.col("_h")], k, out="_r")
-    agg = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max("_u").alias("_kth"))
-    est = F.when(F.col("_n") < k, F.col("_n")).otherwise(F.round(F.lit(k - 1) / F.col("_kth")).cast("long"))
-    return agg.select(*keys, est.alias("estimate"))
+# Each sketch holds up to 2^14 hashes (128 KB): exact up to about that many containers, then 0.8% standard error.
+DISTINCT_SKETCH_LOG_SIZE = 14
 
 
 def distinct_containers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct containers reporting per vessel and UTC day."""
-    hist = history(spark, data_dir).where(F.col("vessel_id").isNotNull()).select(
-        "vessel_id", F.to_date("ts").alias("day"), "container_id"
-    )
-    return bottom_k_distinct(hist, ["vessel_id", "day"], "container_id").withColumnRenamed("estimate", "containers")
+    """Approximate distinct containers reporting per vessel and UTC day.
+
+    Every input partition sums up its rows in sketches, so only sketches are shuffled, however many rows a vessel has.
+    """
+    hist = history(spark, data_dir).where(F.col("vessel_id").isNotNull())
+    sketch = F.theta_sketch_agg("container_id", DISTINCT_SKETCH_LOG_SIZE)
+    return hist.groupBy("vessel_id", F.to_date("ts").alias("day")).agg(F.theta_sketch_estimate(sketch).alias("containers"))
 
 
 # --- keyed folds: token bucket and first unique --------------------------------------------
