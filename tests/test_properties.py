@@ -82,3 +82,11 @@ def test_snapshot_upsert_is_idempotent(spark, rows):
         F.lit(1).alias("partition"), F.lit(0).cast("long").alias("offset"),
     )
     assert sorted(tr.upsert_if_newer_replay(df.unionByName(again)).collect()) == sorted(snap.collect())
+
+
+def test_containers_needing_attention_are_listed_once(spark, data_root):
+    folder = f"{data_root}/odd"
+    ids = lambda df: [r.container_id for r in df.select("container_id").collect()]
+    parts = [ids(job(spark, folder)) for job in (tr.idle_containers, tr.hazmat_containers, tr.restricted_zone_alerts)]
+    found = ids(tr.attention_containers(spark, folder))
+    assert len(found) == len(set(found)) < sum(map(len, parts)) and set(found) == set().union(*parts)
