@@ -1,7 +1,7 @@
 """Quality rules as a short-circuit cascade of column expressions.
 
-Every rule is timed on a sample, where its share of rejected texts is measured too.  The rules
-then run in one CASE expression, those that reject most per second first, and a text that one
+Every rule is timed on a sample, where the texts it rejects are counted too.  The rules then run in one
+CASE expression, those first that reject most per second of what is left, and a text that one
 rule rejects costs the others nothing.  The order never changes the verdict.
 """
 
@@ -72,14 +72,39 @@ def measure(docs: DataFrame) -> DataFrame:
     return repeated.withColumn("n_repeat_words", F.coalesce(total, F.lit(0))).drop("placed")
 
 
+def best_order(costs: dict[str, float], groups: list[tuple[frozenset[str], int]]) -> list[str]:
+    """Names of the rules, each next one with the most rejected texts per cost among those that all before it let pass.
+
+    ``groups`` holds sets of rules and how many texts exactly these reject.
+    """
+    order, left = [], sorted(costs)
+    while left:
+        passed = [(failed, n) for failed, n in groups if not failed & set(order)]
+        order.append(max(left, key=lambda name: (sum(n for failed, n in passed if name in failed) / costs[name], -costs[name])))
+        left.remove(order[-1])
+    return order
+
+
+def rule_cost(sample: DataFrame, rejects: str, repeats: int = 20) -> float:
+    """Seconds to test the sample ``repeats`` times; the second of two runs counts, as its code is compiled."""
+    work = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).agg(F.count_if(F.expr(rejects)))
+    work.collect()
+    began = time.perf_counter()
+    work.collect()
+    return time.perf_counter() - began
+
+
 def order_rules(sample: DataFrame, rules: tuple[Rule, ...] = RULES) -> list[Rule]:
-    """The rules by rejected texts per second on a measured sample, best first."""
-    found = []
-    for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.agg(F.sum(F.expr(rule.rejects).cast("int"))).first()[0] or 0
-        found.append((-rejected / (time.perf_counter() - began), rule.name, rule))
-    return [rule for _, _, rule in sorted(found, key=lambda x: x[:2])]
+    """The rules in the order of the cascade, from their costs and rejections on a measured sample.
+
+    What a rule that rejects nothing takes is the job's own time, and is no cost of a rule.
+    """
+    idle = rule_cost(sample, "again < 0")
+    costs = {rule.name: max(1e-3, rule_cost(sample, rule.rejects) - idle) for rule in rules}
+    verdicts = sample.groupBy(*(F.coalesce(F.expr(r.rejects), F.lit(False)).alias(f"r{i}") for i, r in enumerate(rules))).count()
+    groups = [(frozenset(r.name for r, failed in zip(rules, row) if failed), row[-1]) for row in verdicts.collect()]
+    named = {rule.name: rule for rule in rules}
+    return [named[name] for name in best_order(costs, groups)]
 
 
 def sample_of(docs: DataFrame, size: int = 1000) -> DataFrame:
@@ -91,6 +116,7 @@ def apply_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Measures of every row, and whether the base limits and then the rules let it pass.
 
     Takes doc_id and text, and ignores other columns.  Null and empty texts have no words and fail.
+    Repeated rows each get their own.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     verdict = F.when(failed, False)

@@ -43,7 +43,10 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidates(text: str) -> list[tuple[int, int, str]]:
-    """All pattern findings, and other runs of 16 and more key characters with a digit (kind ``model``)."""
+    """All pattern findings, and other runs of 16 and more key characters with a digit (kind ``model``).
+
+    A run that goes beyond the hexadecimal string or access key inside it is a candidate of its own.
+    """
     base = base_spans(text)
     other = []
     at = 0
@@ -53,7 +56,7 @@ def candidates(text: str) -> list[tuple[int, int, str]]:
             continue
         while at < len(base) and base[at][1] <= a:
             at += 1
-        if not any(s < b and a < e for s, e, _ in base[at : at + 8]):
+        if not any(s < b and a < e and (kind == "assign" or (s <= a and b <= e)) for s, e, kind in base[at : at + 8]):
             other.append((a, b, "model"))
     return sorted(base + other, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -128,11 +131,11 @@ class CharacterNet:
                     p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
 
-def train(contexts: list[str], labels: list[int], recall: float = 0.98, least: float = 0.5, rounds: int = 12) -> CharacterNet:
+def train(contexts: list[str], labels: list[int], recall: float = 0.98, rounds: int = 12) -> CharacterNet:
     """Learn from findings labelled 1 (secret) or 0; every fourth calibrates the output and sets the threshold.
 
-    The threshold is the highest at which ``recall`` of the calibration secrets are found, but not
-    under ``least``.  Without findings of both labels the network accepts nothing.
+    The threshold is the highest at which ``recall`` of the calibration secrets are found, however low that
+    is.  Without findings of both labels the network accepts nothing.
     """
     net, y = CharacterNet.fresh(), np.asarray(labels, float)
     aside = np.arange(len(y)) % 4 == 3
@@ -147,7 +150,7 @@ def train(contexts: list[str], labels: list[int], recall: float = 0.98, least: f
         net.slope -= 0.1 * float((error * raw).mean() + 1e-3 * net.slope)
         net.shift -= 0.1 * float(error.mean())
     found = np.sort(net.score([c for c, s, t in zip(contexts, aside, y) if s and t == 1]))
-    net.threshold = max(least, float(found[int((1 - recall) * len(found))]))
+    net.threshold = float(found[int((1 - recall) * len(found))])
     return net
 
 
@@ -203,7 +206,10 @@ def judge(found: DataFrame, net: CharacterNet) -> DataFrame:
 
 
 def redact(docs: DataFrame, net: CharacterNet, mark: str = "[SECRET]") -> DataFrame:
-    """The rows with every secret in ``text`` replaced by ``mark``; ``n_chars``, if there, follows the text."""
+    """The rows with every secret in ``text`` replaced by ``mark``; ``n_chars``, if there, follows the text.
+
+    Null texts stay null, and repeated rows are treated alike.
+    """
 
     def clean(text: str) -> str:
         spans = candidates(text)
