@@ -8,6 +8,8 @@ the day of arrival; sailings of later days stand there as one row per next port,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from quayside.sources.tables import read_table
 START = ["origin", "sailing_date"]
 
 
-def departures(sailings: DataFrame, first_day) -> DataFrame:
+def departures(sailings: DataFrame, first_day: dt.date | None) -> DataFrame:
     """port, day, next port, and arrival there for whoever is in port on that day, until ``leaves``.
 
     A sailing that leaves no later than another of its lane and day and arrives no earlier is left out.  Rows without
