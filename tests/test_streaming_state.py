@@ -93,6 +93,22 @@ def test_saga_batches_write_touched_bookings_alone(spark, tmp_path):
     assert spark.read.parquet(f"{out}/states/batch=1").count() == 1
 
 
+def test_saga_states_come_from_one_aggregation(spark, tmp_path):
+    """Made-up bookings.  No Python call for each; the first copy by log position counts, though it arrives last."""
+    event = lambda i, booking, kind: '{"eventId": %d, "bookingId": %d, "type": "%s", "ts": "2025-10-01T10:00:00Z"}' % (i, booking, kind)
+    files = [[(9, event(0, 0, "PAID"))] + [(10 + i, event(i, i, "CREATED")) for i in range(1, 300)], [(1, event(0, 0, "CREATED")), (400, event(0, 0, "FAILED"))]]
+    out = str(tmp_path / "out")
+    for i, records in enumerate(files):
+        rows = [("booking-events", 0, offset, "k", value, None) for offset, value in records]
+        frame = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, ts timestamp")
+        frame.coalesce(1).write.parquet(f"{tmp_path}/in/event_log-{i}.parquet")
+        query = saga.start_booking_saga(spark, f"{tmp_path}/in", out, f"{tmp_path}/ck")
+        query.awaitTermination()
+        assert [o["operatorName"] for o in query.recentProgress[0]["stateOperators"]] == ["stateStoreSave"]
+        found = {r.booking_id: (r.state, r.illegal_events) for r in saga.read_states(spark, out).collect()}
+        assert found == {0: (None, 1) if i == 0 else ("CREATED", 0)} | {b: ("CREATED", 0) for b in range(1, 300)}
+
+
 def test_geofence_entries_stream_equals_batch(spark, data_root, tmp_path, shuffled):
     out, data_dir = str(tmp_path / "out"), f"{data_root}/odd"
     st.start_geofence_entries(spark, shuffled, data_dir, out, str(tmp_path / "ck"), files_per_batch=1).awaitTermination()
